@@ -1,0 +1,195 @@
+"""Just enough of the 7z container format to find a member's bytes and hand them to Python's own codecs.
+
+An archive is a series of compressed blocks followed by a directory. A block holds one or more members back to
+back. Blocks packed by a single LZMA, LZMA2, BZip2 or copy step are supported, as used for text files.
+"""
+
+import bz2
+import io
+import lzma
+import struct
+import zlib
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, field
+from typing import BinaryIO
+
+# Values laid down by the format: its signature, the ids of directory sections and the ids of methods.
+SIGNATURE = b"7z\xbc\xaf\x27\x1c"
+END, DIRECTORY, BLOCKS, FILES, PACKED, UNPACKED, MEMBERS, SIZES, CRCS = 0, 1, 4, 5, 6, 7, 8, 9, 10
+METHODS, UNPACKED_SIZES, MEMBER_COUNTS, WITHOUT_CONTENT, NAMES, PACKED_DIRECTORY = 11, 12, 13, 14, 17, 23
+COPY, LZMA, LZMA2, BZIP2 = b"\x00", b"\x03\x01\x01", b"\x21", b"\x04\x02\x02"
+START = struct.Struct("<6s6xQQI")
+
+OpenRange = Callable[[int, int], BinaryIO]
+
+
+class ArchiveError(ValueError):
+    """The archive is damaged or uses a feature that is not supported."""
+
+
+@dataclass
+class Member:
+    size: int
+    crc: int | None = None
+    name: str = ""
+
+
+@dataclass
+class Block:
+    offset: int
+    packed_size: int
+    method: bytes = COPY
+    settings: bytes = b""
+    members: list[Member] = field(default_factory=list)
+
+
+class _Cursor(io.BytesIO):
+    def take(self, count: int) -> bytes:
+        data = self.read(count)
+        if len(data) != count:
+            raise ArchiveError("the directory ends early")
+        return data
+
+    def byte(self) -> int:
+        return self.take(1)[0]
+
+    def at(self, section: int) -> bool:
+        """Step into ``section`` if it comes next."""
+        if self.byte() == section:
+            return True
+        self.seek(-1, io.SEEK_CUR)
+        return False
+
+    def expect(self, value: int) -> None:
+        if not self.at(value):
+            raise ArchiveError("unsupported layout, such as encryption or a chain of filters")
+
+    def number(self) -> int:
+        """As many further bytes follow as the first has leading ones; its other bits are the highest."""
+        first = self.byte()
+        more = 8 - (first ^ 0xFF).bit_length()
+        return int.from_bytes(self.take(more), "little") | (first & (0xFF >> more)) << (8 * more)
+
+    def flags(self, count: int) -> list[bool]:
+        bits = self.take((count + 7) // 8)
+        return [bool(bits[index // 8] & (0x80 >> index % 8)) for index in range(count)]
+
+    def crcs(self, count: int) -> list[int | None]:
+        if not self.at(CRCS):
+            return [None] * count
+        given = [True] * count if self.byte() else self.flags(count)
+        return [int.from_bytes(self.take(4), "little") if is_given else None for is_given in given]
+
+
+def _read_blocks(cursor: _Cursor) -> list[Block]:
+    cursor.expect(PACKED)
+    offset, count, blocks = START.size + cursor.number(), cursor.number(), []
+    cursor.expect(SIZES)
+    for _ in range(count):
+        blocks.append(Block(offset, cursor.number()))
+        offset += blocks[-1].packed_size
+    cursor.crcs(count)
+    for section in (END, UNPACKED, METHODS):
+        cursor.expect(section)
+    if cursor.number() != count or cursor.byte():
+        raise ArchiveError("blocks with several packed streams are not supported")
+    for block in blocks:
+        cursor.expect(1)
+        shape = cursor.byte()
+        block.method = cursor.take(shape & 0x0F)
+        block.settings = cursor.take(cursor.number()) if shape & 0x20 else b""
+    cursor.expect(UNPACKED_SIZES)
+    sizes = [cursor.number() for _ in blocks]
+    for block, size, crc in zip(blocks, sizes, cursor.crcs(count)):
+        block.members = [Member(size, crc)]
+    cursor.expect(END)
+    if cursor.at(MEMBERS):
+        _split_into_members(cursor, blocks)
+    cursor.expect(END)
+    return blocks
+
+
+def _split_into_members(cursor: _Cursor, blocks: list[Block]) -> None:
+    counts = [cursor.number() for _ in blocks] if cursor.at(MEMBER_COUNTS) else [1] * len(blocks)
+    cursor.at(SIZES)
+    for block, count in zip(blocks, counts):
+        if count != 1:
+            stated = [cursor.number() for _ in range(count - 1)]
+            block.members = [Member(size) for size in (*stated, block.members[0].size - sum(stated))][:count]
+    unchecked = [member for block in blocks for member in block.members if member.crc is None]
+    for member, crc in zip(unchecked, cursor.crcs(len(unchecked))):
+        member.crc = crc
+    cursor.expect(END)
+
+
+def _checked(data: bytes, crc: int | None) -> _Cursor:
+    if crc is not None and zlib.crc32(data) != crc:
+        raise ArchiveError("the directory's checksum is wrong")
+    return _Cursor(data)
+
+
+def read_directory(open_range: OpenRange) -> tuple[list[Block], list[str]]:
+    """The archive's blocks with their members, and the names of the entries that have no content."""
+    with open_range(0, START.size) as start:
+        signature, offset, size, crc = START.unpack(start.read())
+    if signature != SIGNATURE:
+        raise ArchiveError("not a 7z archive")
+    if not size:
+        return [], []
+    with open_range(START.size + offset, size) as stored:
+        cursor = _checked(stored.read(), crc)
+    if cursor.at(PACKED_DIRECTORY):
+        (block,) = _read_blocks(cursor)
+        with open_block(open_range, block) as unpacked:
+            cursor = _checked(unpacked.read(block.members[0].size), block.members[0].crc)
+
+    cursor.expect(DIRECTORY)
+    blocks = _read_blocks(cursor) if cursor.at(BLOCKS) else []
+    cursor.expect(FILES)
+    count, sections = cursor.number(), {}
+    while (section := cursor.byte()) != END:
+        sections[section] = cursor.take(cursor.number())
+    names = sections.get(NAMES, b"")[1:].decode("utf-16-le").split("\0")
+    is_empty = _Cursor(sections.get(WITHOUT_CONTENT, bytes(count))).flags(count)
+    members = (member for block in blocks for member in block.members)
+    for member, name in zip(members, (name for name, empty in zip(names, is_empty) if not empty)):
+        member.name = name
+    return blocks, [name for name, empty in zip(names, is_empty) if empty]
+
+
+def _lzma_filter(block: Block) -> dict:
+    first = block.settings[0]
+    if block.method == LZMA2:
+        return {"id": lzma.FILTER_LZMA2, "dict_size": min((2 + first % 2) << (first // 2 + 11), 2**32 - 1)}
+    dict_size = int.from_bytes(block.settings[1:5], "little")
+    return {"id": lzma.FILTER_LZMA1, "dict_size": dict_size, "lc": first % 9, "lp": first // 9 % 5, "pb": first // 45}
+
+
+@contextmanager
+def open_block(open_range: OpenRange, block: Block) -> Iterator[BinaryIO]:
+    """A stream of the block's unpacked bytes."""
+    if block.method not in (COPY, LZMA, LZMA2, BZIP2):
+        raise ArchiveError(f"packing method {block.method.hex()} is not supported")
+    with open_range(block.offset, block.packed_size) as packed:
+        if block.method == COPY:
+            yield packed
+        elif block.method == BZIP2:
+            yield bz2.BZ2File(packed)
+        else:
+            yield lzma.LZMAFile(packed, format=lzma.FORMAT_RAW, filters=[_lzma_filter(block)])
+
+
+def read_member(unpacked: BinaryIO, member: Member, run_bytes: int) -> Iterator[bytes]:
+    """The block's next member in runs of whole lines of about ``run_bytes``, checked against its checksum."""
+    left, crc = member.size, 0
+    while left:
+        run = unpacked.read(min(run_bytes, left))
+        if not run:
+            raise ArchiveError(f"{member.name} ends early")
+        if len(run) < left and not run.endswith(b"\n"):
+            run += unpacked.readline(left - len(run))
+        left, crc = left - len(run), zlib.crc32(run, crc)
+        yield run
+    if member.crc not in (None, crc):
+        raise ArchiveError(f"the checksum of {member.name} is wrong")
