@@ -1,0 +1,68 @@
+"""Small 7z archives for the tests."""
+
+import lzma
+import struct
+import zlib
+
+from threadmill.sources import sevenzip as z
+
+
+def _library(spark):
+    """Apache Commons Compress, which ships with Spark: an independent implementation of the format."""
+    return spark._jvm.org.apache.commons.compress.archivers.sevenz
+
+
+def write_archive(spark, path, members, method="LZMA2"):
+    """An archive with one block per member."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    library = _library(spark)
+    archive = library.SevenZOutputFile(spark._jvm.java.io.File(str(path)))
+    archive.setContentCompression(library.SevenZMethod.valueOf(method))
+    for name, content in members.items():
+        entry = library.SevenZArchiveEntry()
+        entry.setName(name)
+        archive.putArchiveEntry(entry)
+        archive.write(content)
+        archive.closeArchiveEntry()
+    archive.close()
+    return str(path)
+
+
+def read_with_library(spark, path):
+    archive, members = _library(spark).SevenZFile(spark._jvm.java.io.File(str(path))), {}
+    while entry := archive.getNextEntry():
+        members[entry.getName()] = bytes(archive.getInputStream(entry).readAllBytes())
+    archive.close()
+    return members
+
+
+def _number(value):
+    return b"\xff" + value.to_bytes(8, "little")
+
+
+def _one_block(offset, contents):
+    """``contents`` packed as one LZMA block, and the directory section that describes it."""
+    packed = lzma.compress(b"".join(contents), lzma.FORMAT_ALONE, preset=1)
+    settings, packed = packed[:5], packed[13:]
+    sections = [
+        bytes([z.PACKED]) + _number(offset) + bytes([1, z.SIZES]) + _number(len(packed)),
+        bytes([z.UNPACKED, z.METHODS, 1, 0, 1, 0x23, *z.LZMA, 5, *settings, z.UNPACKED_SIZES])
+        + _number(sum(map(len, contents))),
+        bytes([z.MEMBERS, z.MEMBER_COUNTS, len(contents), z.SIZES])
+        + b"".join(_number(len(content)) for content in contents[:-1])
+        + bytes([z.CRCS, 1])
+        + b"".join(struct.pack("<I", zlib.crc32(content)) for content in contents),
+    ]
+    return packed, b"".join(section + bytes([z.END]) for section in sections) + bytes([z.END])
+
+
+def write_solid_archive(path, members):
+    """An archive as 7-Zip lays it out by default: all members in one block, and the directory packed too."""
+    data, blocks = _one_block(0, list(members.values()))
+    names = b"\0" + "".join(f"{name}\0" for name in members).encode("utf-16-le")
+    files = bytes([z.FILES, len(members), z.NAMES]) + _number(len(names)) + names + bytes([z.END])
+    directory, its_block = _one_block(len(data), [bytes([z.DIRECTORY, z.BLOCKS]) + blocks + files + bytes([z.END])])
+    end = bytes([z.PACKED_DIRECTORY]) + its_block
+    pointer = struct.pack("<QQI", len(data) + len(directory), len(end), zlib.crc32(end))
+    path.write_bytes(z.SIGNATURE + b"\0\4" + struct.pack("<I", zlib.crc32(pointer)) + pointer + data + directory + end)
+    return str(path)

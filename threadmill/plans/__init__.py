@@ -4,3 +4,24 @@ A plan takes a session and that folder, fills in the parameters for the dump of
 result as a DataFrame. Whatever it writes goes to a new folder under ``spark.checkpoint.dir`` or to a scratch
 database. Beside most plans stands a DuckDB statement of the same result, against which the tests check it.
 """
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+Plan = Callable[[SparkSession, str], DataFrame]
+
+_AREAS = ("staging", "dumps", "users", "posts", "reports", "quality", "delivery", "refresh", "streams", "insights")
+
+
+def all_plans() -> dict[str, Plan]:
+    """Every plan by its name."""
+    modules = [import_module(f"{__name__}.{area}") for area in _AREAS]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -38,11 +38,29 @@ def user_authority_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.page_rank(graph.answer_links(read_table(spark, data_dir, "site_posts")), iterations=20)
 
 
+ANSWER_LINKS_SQL = """
+SELECT q.site, q.owner_id AS source, a.owner_id AS target, count(DISTINCT a.post_id) AS weight
+FROM site_posts q JOIN site_posts a ON a.site = q.site AND a.parent_id = q.post_id
+WHERE q.post_type = 1 AND a.post_type = 2 AND q.owner_id <> a.owner_id
+GROUP BY ALL
+"""
+
+
 def user_interaction_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of users who are connected through answers and comments."""
     return graph.connected_groups(graph.interaction_links(*read_tables(spark, data_dir, "site_posts", "site_comments")))
 
 
+INTERACTION_LINKS_SQL = """
+SELECT DISTINCT site, owner_id AS source, target
+FROM site_posts JOIN (
+    SELECT site, post_id, user_id AS target FROM site_comments
+    UNION SELECT site, parent_id, owner_id FROM site_posts WHERE post_type = 2
+) USING (site, post_id)
+WHERE owner_id <> target
+"""
+
+
 def predict_user_return(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance, as seen 120 days before the dump, that each owner would post again in those days."""
     return predict_returns(read_table(spark, data_dir, "site_posts"), RULES.cutoff, RULES.days)

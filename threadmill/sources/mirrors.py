@@ -58,7 +58,7 @@ _RUN = pa.schema(
 
 def _open_at(url: str, offset: int) -> BinaryIO:
     """A stream from ``offset`` on, over HTTP or from any file system that Arrow knows."""
-    if "://" in url:
+    if not url.startswith("/"):
         url = quote(url, safe="%/:=&?~+!$,;'@()*[]")
     if not url.startswith(("http://", "https://")):
         file_system, path = FileSystem.from_uri(url)
