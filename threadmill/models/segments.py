@@ -28,7 +28,8 @@ def activity_segments(posts: DataFrame, rules: MetricRules, segments: int = 5, s
     points = checkpoint(
         owners.groupBy(*counts).count().select(array_to_vector(F.array(*coordinates)).alias("features"), "count")
     )
-    if points.isEmpty():
+    segments = min(segments, points.count())
+    if segments < 2:
         return owners.withColumn("segment", F.lit(0))
 
     models = [KMeans(k=segments, weightCol="count", maxIter=100, seed=seed).fit(points) for seed in range(starts)]

@@ -19,7 +19,7 @@ SIGNATURE = b"7z\xbc\xaf\x27\x1c"
 END, DIRECTORY, BLOCKS, FILES, PACKED, UNPACKED, MEMBERS, SIZES, CRCS = 0, 1, 4, 5, 6, 7, 8, 9, 10
 METHODS, UNPACKED_SIZES, MEMBER_COUNTS, WITHOUT_CONTENT, NAMES, PACKED_DIRECTORY = 11, 12, 13, 14, 17, 23
 COPY, LZMA, LZMA2, BZIP2 = b"\x00", b"\x03\x01\x01", b"\x21", b"\x04\x02\x02"
-START = struct.Struct("<6s6xQQI")
+START_LAYOUT, START_SIZE = "<6s6xQQI", 32
 
 OpenRange = Callable[[int, int], BinaryIO]
 
@@ -84,7 +84,7 @@ class _Cursor(io.BytesIO):
 
 def _read_blocks(cursor: _Cursor) -> list[Block]:
     cursor.expect(PACKED)
-    offset, count, blocks = START.size + cursor.number(), cursor.number(), []
+    offset, count, blocks = START_SIZE + cursor.number(), cursor.number(), []
     cursor.expect(SIZES)
     for _ in range(count):
         blocks.append(Block(offset, cursor.number()))
@@ -131,13 +131,13 @@ def _checked(data: bytes, crc: int | None) -> _Cursor:
 
 def read_directory(open_range: OpenRange) -> tuple[list[Block], list[str]]:
     """The archive's blocks with their members, and the names of the entries that have no content."""
-    with open_range(0, START.size) as start:
-        signature, offset, size, crc = START.unpack(start.read())
+    with open_range(0, START_SIZE) as start:
+        signature, offset, size, crc = struct.unpack(START_LAYOUT, start.read())
     if signature != SIGNATURE:
         raise ArchiveError("not a 7z archive")
     if not size:
         return [], []
-    with open_range(START.size + offset, size) as stored:
+    with open_range(START_SIZE + offset, size) as stored:
         cursor = _checked(stored.read(), crc)
     if cursor.at(PACKED_DIRECTORY):
         (block,) = _read_blocks(cursor)

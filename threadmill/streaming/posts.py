@@ -19,6 +19,8 @@ from threadmill.sources.site_folders import SiteFolders
 from threadmill.storage import spool
 from threadmill.streaming.batches import event_time, for_each_batch, to_parquet
 
+_CLOCK_CHANGE = timedelta(hours=2)
+
 
 def ingest_xml_posts(
     folders: SiteFolders, checkpoint: str, path: str, max_bytes_per_batch: int | None = None
@@ -81,9 +83,12 @@ def link_early_comments(
     commented = _each_once(attached, "comment_id", "comment_time", max_disorder).select(
         "*", F.pmod(F.hash("comment_id"), F.lit(lanes)).alias("lane")
     )
-    in_time = F.col("comment_time").between(F.col("post_time"), F.col("post_time") + interval_literal(within))
+    posted_at, post_time = F.col("post.created_at"), F.col("post_time")
+    in_time = F.col("comment.created_at").between(posted_at, posted_at + interval_literal(within))
+    # This looser bound tells Spark when to forget rows. Days added to an event time follow the session's zone.
+    in_reach = F.col("comment_time").between(post_time, post_time + interval_literal(within + _CLOCK_CHANGE))
     same_post = [F.col(f"post.{name}") == F.col(f"comment.{name}") for name in (*POST_KEY, "lane")]
-    pairs = posted.alias("post").join(commented.alias("comment"), [*same_post, in_time]).select(
+    pairs = posted.alias("post").join(commented.alias("comment"), [*same_post, in_time, in_reach]).select(
         "post.site",
         "comment_id",
         "post.post_id",
@@ -112,14 +117,16 @@ class PostingSessions:
         self.closed = f"{path}/closed"
         self._checkpoint = f"{path}/checkpoint"
 
-    def writer(self, posts: DataFrame, gap: str = "30 minutes", max_disorder: str = "1 hour") -> DataStreamWriter:
+    def writer(
+        self, posts: DataFrame, gap: timedelta = timedelta(minutes=30), max_disorder: str = "1 hour"
+    ) -> DataStreamWriter:
         """``posts`` must come in order of creation, give or take ``max_disorder``."""
         # Each task merges its posts into sessions before the shuffle, so a busy owner's are few rows by then.
         self.spark.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
         owned = posts.select(*POST_KEY, "owner_id", "created_at", "comment_count").dropna(subset=["owner_id"])
         sessions = (
             _each_once(owned, "post_id", "post_time", max_disorder)
-            .groupBy(*OWNER_KEY, F.session_window("post_time", gap))
+            .groupBy(*OWNER_KEY, F.session_window("post_time", f"{gap.total_seconds()} seconds"))
             .agg(
                 F.min("created_at").alias("started_at"),
                 F.max("created_at").alias("ended_at"),
