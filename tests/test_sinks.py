@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.helpers import RULES, Stop, at, bag, frame, post, rows_of, stop, table, user
+from tests.helpers import RULES, Stop, at, bag, frame, physical_plan, post, rows_of, stop, table, user
 from threadmill.jobs.delivery import write_snapshot
+from threadmill.operators.keys import KeySet
 from threadmill.plans.shared import scratch_catalog_table
 from threadmill.sinks.database import Database
 from threadmill.sinks.tables import KeyedTable, TallyTable, VersionedTable
@@ -82,6 +83,26 @@ def test_upserts_read_the_same_before_and_after_compaction(spark, path, rows, co
     assert len(stored.head().change_folders) < compact_after
 
 
+def test_a_keyed_table_drops_unwanted_rows_before_it_shuffles(spark, path, rows, like_large_data):
+    stored = KeyedTable(spark, path, ["site", "id"])
+    stored.upsert(rows(("a", 1, 1), ("a", 2, 1), ("a", 3, 2)))
+    stored.upsert(rows(("a", 1, 2), ("a", 3, 1)))
+    narrowed = stored.read(around=KeySet(frame(spark, "value long", [(1,)])))
+    assert rows_of(narrowed) == bag(("a", 2, 1), ("a", 3, 1))
+    below_the_anti_join = physical_plan(narrowed).partition("LeftAnti")[2]
+    assert below_the_anti_join.index("BroadcastHashJoin") < below_the_anti_join.index("FileScan")
+
+
+def test_a_table_sees_the_commits_of_another_object_and_can_be_compacted(spark, path, rows):
+    writer, reader = VersionedTable(spark, path), VersionedTable(spark, path)
+    for count in (1, 2):
+        writer.append(rows(("a", 1, 1)), str(count))
+        assert reader.read().count() == count
+    reader.compact()
+    writer.append(rows(("a", 1, 1)), "2")
+    assert (writer.read().count(), len(writer.head().folders)) == (2, 1)
+
+
 def test_tallies_skip_a_repeated_delivery_also_after_compaction(spark, path, rows):
     def fold(part):
         return part.groupBy("site", "id").agg(F.sum("value").alias("value"))

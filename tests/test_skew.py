@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.helpers import bag, frame, rows_of
+from tests.helpers import bag, frame, physical_plan, rows_of
 from threadmill.operators import ordered
-from threadmill.operators.keys import narrowed
+from threadmill.operators.keys import KeySet
 from threadmill.operators.skew import HotKeys, balanced_join
 
 pytestmark = pytest.mark.usefixtures("like_large_data")
@@ -80,7 +80,11 @@ def test_a_list_of_another_length_is_refused(spark):
         ordered.attach_by_position(spark.range(3), spark.range(4).toDF("value"))
 
 
-def test_keys_are_broadcast_only_up_to_their_bound(spark, facts):
-    wanted = frame(spark, "key long", [(7,), (11,)])
-    assert narrowed(facts, wanted, max_keys=2).count() == facts.where("key IN (7, 11)").count()
-    assert narrowed(facts, wanted, max_keys=1) is facts
+@pytest.mark.parametrize("max_keys", [2, 3])
+def test_keys_are_broadcast_only_up_to_their_bound(spark, facts, max_keys):
+    wanted = KeySet(frame(spark, "key long", [(7,), (7,), (11,)]), max_keys)
+    is_wanted = F.col("key").isin(7, 11).eqNullSafe(True)
+    assert rows_of(wanted.keep(facts), "id") == rows_of(facts.where(is_wanted), "id")
+    assert rows_of(wanted.drop(facts), "id") == rows_of(facts.where(~is_wanted), "id")
+    assert rows_of(wanted.narrow(facts), "id") == rows_of(facts.where(is_wanted) if max_keys == 3 else facts, "id")
+    assert ("Broadcast" in physical_plan(wanted.keep(facts))) == (max_keys == 3)

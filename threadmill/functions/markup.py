@@ -7,8 +7,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A tag, or else an unclosed '<' with the rest of its line, captured so that it can be put back. Passing over
-# that rest in one step keeps the time linear for lines full of '<'.
-TAG_OR_UNCLOSED = r"<[^>\n]*>|(<[^>\n]*)"
+# that rest in one step keeps the time linear for lines full of '<'. The lookahead only speeds up the search.
+TAG_OR_UNCLOSED = r"(?=<)(?:<[^>\n]*+>|(<[^>\n]*+))"
 
 # Inside a tag, a quoted attribute value may hold '>'.
 _REST_OF_TAG = r"""(?:[^>=]++|=\s*"[^"]*"|=\s*'[^']*'|=)*+>"""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from threadmill.functions.times import time_literal
 from threadmill.operators import changes
-from threadmill.operators.keys import latest, narrowed, user_keys
+from threadmill.operators.keys import KeySet, latest, user_keys
 from threadmill.operators.metrics import metrics_per_user, owner_as_user, owner_totals
 from threadmill.rules import MetricRules
 from threadmill.schemas import OWNER_KEY, POST_FACTS, POST_KEY, USER_KEY
@@ -33,18 +33,22 @@ class FedTable:
     def seed(self, dump: DataFrame) -> None:
         self.stored.replace(changes.as_unchanged(dump, self.keys))
 
-    def read(self, winners: DataFrame | None = None) -> DataFrame:
-        """The rows that are not deleted; given ``winners``, as they will be once those are applied."""
-        rows = self.stored.read()
+    def read(self, winners: DataFrame | None = None, around: KeySet | None = None) -> DataFrame:
+        """The rows that are not deleted.
+
+        winners: show the rows as they will be once these are applied.
+        around: rows that do not match these keys may be left out.
+        """
+        rows = self.stored.read(around)
         if winners is not None:
-            rows = rows.join(winners, self.keys, "left_anti").unionByName(winners)
-        return rows.where(~changes.is_delete()).drop("op", "changed_at").withColumnRenamed("change_id", "last_change_id")
+            rows = rows.join(winners, self.keys, "left_anti").unionByName(winners.select(*rows.columns))
+        remaining = rows.where(~changes.is_delete())
+        return remaining.drop("op", "changed_at").withColumnRenamed("change_id", "last_change_id")
 
-    def winners(self, feed: DataFrame) -> DataFrame:
-        """The changes in ``feed`` that would alter the table, one per key."""
-        stored = self.stored.read()
-        newest = checkpoint(latest(feed.select(*stored.columns), self.keys, changes.VERSION))
-        return changes.newer_than(newest, narrowed(stored, newest.select(*self.keys)), self.keys)
+    def winners(self, feed: DataFrame, recall: Sequence[str] = ()) -> DataFrame:
+        """The changes in ``feed`` that would alter the table, one per key, with the ``recall`` values they replace."""
+        newest = checkpoint(latest(feed.select(*self.stored.columns()), self.keys, changes.VERSION))
+        return changes.newer_than(newest, self.stored.read(KeySet(newest.select(*self.keys))), self.keys, recall)
 
     def apply(self, winners: DataFrame) -> None:
         self.stored.upsert(winners)
@@ -53,11 +57,11 @@ class FedTable:
         self.apply(self.winners(feed))
 
 
-def _affected_owners(posts: FedTable, winners: DataFrame) -> DataFrame:
-    """Those who own a changed post before or after the change, possibly repeated."""
-    changed = winners.select(*POST_KEY)
-    before = narrowed(posts.read(), changed).join(changed, POST_KEY, "left_semi")
-    return before.select(*OWNER_KEY).union(winners.select(*OWNER_KEY)).dropna()
+def _post_changes(posts: FedTable, post_feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The winning changes, and those who own a changed post before or after them, possibly repeated."""
+    winners = checkpoint(posts.winners(post_feed, recall=["owner_id"]))
+    owners = winners.select("site", F.explode(F.array("owner_id", "previous_owner_id")).alias("owner_id"))
+    return winners, owners.dropna()
 
 
 class OwnerTotals:
@@ -73,9 +77,9 @@ class OwnerTotals:
 
     def refresh(self, post_feed: DataFrame) -> None:
         """Recount the affected owners. The posts are committed last: until then a rerun finds the same work."""
-        winners = checkpoint(self.posts.winners(post_feed))
-        owners = checkpoint(_affected_owners(self.posts, winners).distinct())
-        totals = owners.join(owner_totals(narrowed(self.posts.read(winners), owners)), OWNER_KEY, "left")
+        winners, affected = _post_changes(self.posts, post_feed)
+        owners = checkpoint(affected.distinct())
+        totals = owners.join(owner_totals(self.posts.read(winners, KeySet(owners))), OWNER_KEY, "left")
         self.totals.upsert(totals, remove_if=F.isnull("total_posts"))
         self.posts.apply(winners)
 
@@ -102,18 +106,15 @@ class UserStats:
         finds the same work.
         """
         user_winners = checkpoint(self.users.winners(user_feed))
-        post_winners = checkpoint(self.posts.winners(post_feed))
+        post_winners, changed_owners = _post_changes(self.posts, post_feed)
         cutoffs = sorted([datetime.fromisoformat(self.metrics.head().notes["cutoff"]), rules.cutoff])
         passed = self.posts.read().where(F.col("created_at").between(*map(time_literal, cutoffs)))
         owners = checkpoint(
-            _affected_owners(self.posts, post_winners)
-            .union(passed.select(*OWNER_KEY).dropna())
-            .union(user_winners.select(*USER_KEY))
-            .distinct()
+            changed_owners.union(passed.select(*OWNER_KEY).dropna()).union(user_winners.select(*USER_KEY)).distinct()
         )
         affected = owners.select(*owner_as_user())
         recounted = metrics_per_user(
-            narrowed(self.users.read(user_winners), affected), narrowed(self.posts.read(post_winners), owners), rules
+            self.users.read(user_winners, KeySet(affected)), self.posts.read(post_winners, KeySet(owners)), rules
         )
         rows = affected.join(recounted.withColumn("remains", F.lit(True)), USER_KEY, "left")
         self.metrics.upsert(rows, remove_if=F.isnull("remains"), notes={"cutoff": rules.cutoff.isoformat()})
@@ -134,9 +135,8 @@ class ProfileHistory:
         """Store the changes and rebuild their users' periods, so that a late change lands where it belongs."""
         arrived = user_feed.select(*USER_KEY, "op", *changes.VERSION, *self.TRACKED)
         self.changes.upsert(arrived.dropDuplicates(self.changes.keys))
-        users = checkpoint(user_keys(user_feed))
-        periods = changes.history(narrowed(self.changes.read(), users), USER_KEY, self.TRACKED)
+        users = KeySet(checkpoint(user_keys(user_feed)))
+        periods = changes.history(checkpoint(self.changes.read(users)), USER_KEY, self.TRACKED)
         if self.periods.exists():
-            stored = narrowed(self.periods.read(), users).select(*self.periods.keys)
-            periods = periods.join(stored, self.periods.keys, "full")
+            periods = periods.join(self.periods.read(users).select(*self.periods.keys), self.periods.keys, "full")
         self.periods.upsert(periods, remove_if=F.isnull("is_current"))

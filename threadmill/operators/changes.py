@@ -32,11 +32,15 @@ def as_unchanged(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.dropDuplicates(list(keys)).withColumns({name: F.lit(None).cast(to) for name, to in unset.items()})
 
 
-def newer_than(changes: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Those ``changes``, one per key, that beat the ``stored`` row of their key or have none."""
+def newer_than(changes: DataFrame, stored: DataFrame, keys: Sequence[str], recall: Sequence[str] = ()) -> DataFrame:
+    """Those ``changes``, one per key, that beat the ``stored`` row of their key or have none.
+
+    The stored row's ``recall`` columns are added as ``previous_<name>``.
+    """
     version = F.struct(*VERSION)
+    previous = (F.col(name).alias(f"previous_{name}") for name in recall)
     return (
-        changes.join(stored.select(*keys, version.alias("_stored")), list(keys), "left")
+        changes.join(stored.select(*keys, version.alias("_stored"), *previous), list(keys), "left")
         .where(F.col("_stored").isNull() | (version > F.col("_stored")))
         .drop("_stored")
     )

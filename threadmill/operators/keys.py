@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadmill.operators.skew import balanced_join
 from threadmill.schemas import USER_KEY
 
 # Up to this many keys (a site and an id each, some 100 MB in memory) may be sent to every executor.
@@ -27,12 +28,30 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *extra: C
     return best.select(*unpacked, *best.columns[len(keys) + 1 :])
 
 
-def narrowed(rows: DataFrame, wanted: DataFrame, max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
-    """At least those ``rows`` whose key is in ``wanted``, a stored frame of key columns.
+class KeySet:
+    """A stored frame of key columns, by which larger tables are filtered.
 
-    A few keys are broadcast, so the other rows are dropped during the scan and never shuffled. With more
-    keys than that all rows are returned; callers apply the exact filter after they have aggregated.
+    The keys are counted once. Up to ``max_keys`` of them are broadcast, so that the other rows of a table are
+    dropped while it is scanned and never shuffled.
     """
-    if wanted.count() > max_keys:
-        return rows
-    return rows.join(F.broadcast(wanted), wanted.columns, "left_semi")
+
+    def __init__(self, keys: DataFrame, max_keys: int = MAX_BROADCAST_KEYS):
+        self.keys = keys
+        self.is_small = keys.count() <= max_keys
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Those ``rows`` whose key is in the set."""
+        return self._filter(rows, "left_semi")
+
+    def drop(self, rows: DataFrame) -> DataFrame:
+        """Those ``rows`` whose key is not in the set."""
+        return self._filter(rows, "left_anti")
+
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """Like ``keep``, but only where that needs no shuffle. For rows that are joined to the keys later on."""
+        return self.keep(rows) if self.is_small else rows
+
+    def _filter(self, rows: DataFrame, how: str) -> DataFrame:
+        if self.is_small:
+            return rows.join(F.broadcast(self.keys), self.keys.columns, how)
+        return balanced_join(rows, self.keys.distinct(), self.keys.columns, how)

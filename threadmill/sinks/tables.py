@@ -14,13 +14,16 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from threadmill.operators.keys import latest
+from threadmill.operators.keys import KeySet, latest
 from threadmill.storage import Location, escape_glob
 
 Notes = Mapping[str, Any]
 
+# What an upsert adds to its rows: whether the key is removed, and the version of the table that it changed.
+_CHANGE_MARKS = (StructField("_gone", BooleanType()), StructField("_version", LongType()))
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -42,14 +45,21 @@ class VersionedTable:
         self.partition_by = partition_by
         self._data = Location(spark, path) / "data"
         self._commits = Location(spark, path) / "commits"
+        self._known = Commit()
 
     def head(self) -> Commit:
-        last = self._commits.last("[0-9]*.json")
-        return Commit(**json.loads(last.read_text())) if last else Commit()
+        """The newest commit. The commits are listed only if there is one that this object has not seen."""
+        if not self._known.version or self._commit_file(self._known.version + 1).exists():
+            last = self._commits.last("[0-9]*.json")
+            self._known = Commit(**json.loads(last.read_text())) if last else Commit()
+        return self._known
 
     def exists(self) -> bool:
         return self.head().version > 0
 
+    def columns(self) -> list[str]:
+        return self._schema(self.head()).names
+
     def read(self) -> DataFrame:
         head = self.head()
         return self._scan(head.folders, self._schema(head))
@@ -75,6 +85,10 @@ class VersionedTable:
         kept = [folder for folder in head.folders if value_of(folder) not in replaced]
         self._commit(head, rows, notes, folders=kept + written)
 
+    def compact(self) -> None:
+        """Write the same rows anew in one folder, for a table that has grown by many small writes."""
+        self.replace(self.read())
+
     def unused_folders(self) -> list[str]:
         """Writes that were superseded or never finished, for the storage's retention job to clear."""
         head = self.head()
@@ -104,7 +118,11 @@ class VersionedTable:
         commit = replace(head, version=head.version + 1, schema=rows.schema.jsonValue(), notes=notes, **folders)
         draft = self._commits / f"_draft-{uuid.uuid4().hex}"
         draft.write_text(json.dumps(asdict(commit)))
-        draft.move_to(self._commits / f"{commit.version:010d}.json")
+        draft.move_to(self._commit_file(commit.version))
+        self._known = commit
+
+    def _commit_file(self, version: int) -> Location:
+        return self._commits / f"{version:010d}.json"
 
 
 class KeyedTable(VersionedTable):
@@ -119,14 +137,16 @@ class KeyedTable(VersionedTable):
         self.keys = list(keys)
         self.compact_after = compact_after
 
-    def read(self) -> DataFrame:
-        head = self.head()
-        stored = self._scan(head.folders, self._schema(head))
-        if not head.change_folders:
-            return stored
-        changes = self._scan(head.change_folders, self._schema(head).add("_gone", "boolean").add("_version", "long"))
-        current = latest(changes, self.keys, ["_version"]).where(~F.col("_gone")).select(*stored.columns)
-        return current.unionByName(stored.join(changes, self.keys, "left_anti"))
+    def read(self, around: KeySet | None = None) -> DataFrame:
+        """The current rows; given ``around``, at least those that match it, with the rest dropped at the scan."""
+        head, narrow = self.head(), around.narrow if around else lambda rows: rows
+        schema = self._schema(head)
+        rows = narrow(self._scan(head.folders, schema))
+        if head.change_folders:
+            changes = self._scan(head.change_folders, StructType([*schema, *_CHANGE_MARKS]))
+            current = latest(changes, self.keys, ["_version"]).where(~F.col("_gone")).select(*schema.names)
+            rows = narrow(current).unionByName(rows.join(changes.select(*self.keys), self.keys, "left_anti"))
+        return rows.select(*schema.names)
 
     def upsert(self, rows: DataFrame, remove_if: Column | None = None, notes: Notes | None = None) -> None:
         """Insert or replace ``rows``, one per key. Where ``remove_if`` holds, the key is taken out instead."""
@@ -135,11 +155,11 @@ class KeyedTable(VersionedTable):
         if head.schema is None:
             self.replace(rows.where(~gone), notes)
             return
-        columns = self._schema(head).names
+        columns = self.columns()
         changes = rows.select(*columns, gone.alias("_gone"), F.lit(head.version).cast("long").alias("_version"))
         self._commit(head, rows.select(*columns), notes, change_folders=[*head.change_folders, *self._write(changes)])
         if len(head.change_folders) + 1 >= self.compact_after:
-            self.replace(self.read())
+            self.compact()
 
 
 class TallyTable(VersionedTable):
@@ -165,4 +185,4 @@ class TallyTable(VersionedTable):
     def append(self, rows: DataFrame, delivery_id: str | None = None, notes: Notes | None = None) -> None:
         super().append(self.fold(rows), delivery_id, notes)
         if len(self.head().folders) > self.compact_after:
-            self.replace(self.read())
+            self.compact()

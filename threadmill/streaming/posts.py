@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from threadmill.functions.times import interval_literal
 from threadmill.operators.changes import is_new_owned_post
 from threadmill.operators.cleaning import clean_posts
-from threadmill.operators.keys import latest, narrowed
+from threadmill.operators.keys import KeySet, latest
 from threadmill.operators.metrics import has_comments
 from threadmill.operators.skew import balanced_join
 from threadmill.schemas import OWNER_KEY, POST_KEY, POSTS_XML
@@ -42,7 +42,7 @@ def new_posts_with_authors(
     authors = spool(freshest.select(*OWNER_KEY, F.lit(True).alias("author_known"), "display_name"))
 
     def deliver(posts: DataFrame, delivery_id: str) -> None:
-        their_authors = narrowed(authors, posts.select(*OWNER_KEY))
+        their_authors = KeySet(posts.select(*OWNER_KEY).distinct()).narrow(authors)
         joined = balanced_join(posts, their_authors, OWNER_KEY, "left", spread_by=["change_id"])
         table.append(joined.fillna(False, ["author_known"]), delivery_id)
 
