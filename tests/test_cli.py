@@ -5,7 +5,8 @@ import pytest
 from tests.archives import write_archive
 from tests.helpers import bag, rows_of
 from threadmill.cli import main
-from threadmill.sinks.tables import VersionedTable
+from threadmill.schemas import USER_KEY
+from threadmill.sinks.tables import KeyedTable, VersionedTable
 
 SITE = {
     "Users.xml": b'<users>\n<row Id="1" DisplayName="Ann" />\n<row Id="2" />\n</users>',
@@ -49,6 +50,36 @@ def test_stage_then_load_sites_then_reload(spark, run, tmp_path, path):
     assert rows_of(users, "site", "user_id", "load_no") == bag(("mirror-a", 1, 2), ("mirror-a", 2, 2))
 
 
+def test_stage_unpacks_the_members_that_are_asked_for(spark, run, tmp_path):
+    write_archive(spark, tmp_path / "mirror-a.7z", {**SITE, "Votes.xml": b"<votes>"})
+    (tmp_path / "mirror-").write_text("<td></td>" * 3 + "<td>a.7z</td>")
+    run("stage", tmp_path / "mirror-", "--staging-root", tmp_path, "--member", "Votes.xml", "--workers", 1)
+    assert [file.name for file in (tmp_path / "data/mirror-a").iterdir()] == ["Votes.xml"]
+
+
+def test_audit_names_the_faulty_files(run, staged, caplog):
+    assert run("audit", *staged) == 1
+    assert sorted(caplog.messages) == ["a/Comments.xml is missing", "a/Posts.xml is cut short"]
+
+
+def test_stream_takes_up_the_files_that_landed_since_its_last_run(spark, run, staged, tmp_path, path):
+    run("stream", *staged, "--output", path, *RULE_OPTIONS)
+    (tmp_path / "data/b").mkdir()
+    (tmp_path / "data/b/Users.xml").write_text('<row Id="1" />')
+    run("stream", *staged, "--output", path, *RULE_OPTIONS, "--max-bytes-per-batch", 1000)
+    users = KeyedTable(spark, f"{path}/users", USER_KEY).read()
+    assert rows_of(users, *USER_KEY, "posts_last_n_days") == bag(("a", 1, 1), ("a", 2, 0), ("b", 1, 0))
+
+
+def test_tables_made_from_xml_serve_the_plans(spark, run, staged, tmp_path, path):
+    (tmp_path / "data/a/Comments.xml").write_text('<row Id="1" PostId="7" UserId="2" />\n<row PostId="7" />')
+    run("tables", *staged, "--output", tmp_path / "tables")
+    run("plan", "user_activity_profile", "--tables", tmp_path / "tables", "--output", path)
+    profiles = spark.read.parquet(path)
+    assert rows_of(profiles, "user_id", "comments_written", "comments_received") == bag((1, 0, 1), (2, 1, 0))
+    assert spark.read.parquet(str(tmp_path / "tables/site_votes.parquet")).isEmpty()
+
+
 def test_enrich(run, staged, database, table_name, to_database):
     run("enrich", *staged, *to_database, *RULE_OPTIONS, "--missing", "null")
     assert rows_of(database.read(table_name, "user_id"), "Total_number_of_posts_created") == bag((1,), (None,))

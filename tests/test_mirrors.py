@@ -9,7 +9,7 @@ from urllib.error import HTTPError
 import pytest
 
 from tests.archives import read_with_library, write_archive, write_solid_archive
-from tests.helpers import RULES, bag, rows_of, table
+from tests.helpers import RULES, at, bag, rows_of, table
 from threadmill.jobs import enrichment, staging
 from threadmill.operators import listings
 from threadmill.sinks.tables import VersionedTable
@@ -150,6 +150,21 @@ def test_only_changed_sites_are_reloaded(spark, tmp_path, folders, path):
     )
 
 
+def test_the_newest_usable_copy_of_a_site_is_chosen(spark):
+    may, june, july = (f"01-{month}-2024 00:00" for month in ("May", "Jun", "Jul"))
+    pages = [
+        page(1, 1, listing(("a.7z", may, "1K"), ("b.7z", "unknown", "-")), "http://1/"),
+        page(2, 1, listing(("a.7z", june, "2K"), ("c.7z", june, "1K")), "http://2/"),
+        page(3, 2, None, "http://2/"),
+        page(4, 1, listing(("a.7z", july, "3K")), "http://3/"),
+    ]
+    members = [{"archive_url": f"http://{name}", "member_name": "Posts.xml"} for name in ("3/a.7z", "2/c.7z")]
+    best = listings.best_archives(table(spark, "listing_pages", pages), table(spark, "archive_members", members))
+    assert rows_of(best, "site", "archive_url", "n_mirrors", "oldest_at") == bag(
+        ("a", "http://2/a.7z", 2, at("2024-05-01")), ("b", "http://1/b.7z", 1, None)
+    )
+
+
 def test_changes_skip_failed_fetches_and_count_a_repeated_name_once(spark, tmp_path):
     pages = [
         page(9, 1, listing(("a.7z", "d1", "1K"), ("a.7z", "d0", "1K"), ("b.7z", "d1", "1K"), ("c.7Z", "", ""))),

@@ -1,5 +1,6 @@
 """Tables, databases and topics: what is delivered arrives whole and once, also after a stop."""
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -151,6 +152,13 @@ def test_a_database_upsert_can_be_repeated_and_is_undone_if_it_fails(database, t
     assert rows_of(database.read(table_name, "id")) == bag(("a", 1, None), ("a", 2, 2), ("b", 1, 1))
 
 
+def test_a_named_jdbc_class_is_used_for_every_connection(database, table_name, rows):
+    replace(database, options={"driver": "org.apache.derby.jdbc.EmbeddedDriver"}).append(rows(("a", 1, 1)), table_name)
+    assert rows_of(database.read(table_name, "id")) == bag(("a", 1, 1))
+    with pytest.raises(Exception, match="not callable"):
+        replace(database, options={"driver": "com.example.Absent"}).append(rows(), table_name)
+
+
 def test_credentials_are_not_shown(spark):
     # The password is made up for the test.
     assert "sesame" not in repr(Database(spark, "jdbc:x://host?password=sesame", "loader", "sesame"))

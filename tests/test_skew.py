@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.helpers import bag, frame, physical_plan, rows_of
 from threadmill.operators import ordered
 from threadmill.operators.keys import KeySet
-from threadmill.operators.skew import HotKeys, balanced_join
+from threadmill.operators.skew import HotKeys, balanced_join, many_to_many_join
 
 pytestmark = pytest.mark.usefixtures("like_large_data")
 
@@ -42,6 +42,17 @@ def test_a_balanced_join_spreads_the_hot_key(spark, facts):
     assert max(per_task) < 0.4 * 4500
 
 
+def test_a_join_with_hot_keys_on_both_sides_equals_a_plain_one(spark, facts):
+    copies = spark.range(0, 1200, 1, 12).select(F.lit(11).cast("long").alias("key"), F.lit("copy").alias("name"))
+    right = copies.union(frame(spark, "key long, name string", [(7, "x"), (7, "y"), (13, "z"), (None, "null")]))
+    joined = many_to_many_join(facts, right, ["key"], ["id"])
+    assert rows_of(joined) == rows_of(facts.join(right, "key"))
+    assert joined.where("key = 11").select(F.spark_partition_id()).distinct().count() > 1
+
+    both_hot = many_to_many_join(copies, copies.withColumnRenamed("name", "other"), ["key"])
+    assert both_hot.count() == 1200 * 1200
+
+
 def test_joins_that_keep_unmatched_lookup_rows_are_refused(facts):
     with pytest.raises(ValueError):
         balanced_join(facts, facts, ["key"], "full")

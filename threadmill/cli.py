@@ -8,8 +8,11 @@ from datetime import UTC, datetime
 from typing import get_args
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
+from threadmill.functions.urls import WANTED_MEMBERS, exactly
 from threadmill.jobs import delivery, enrichment, loading, staging
+from threadmill.operators.dump_lines import audit_files
 from threadmill.plans import all_plans
 from threadmill.rules import LastPost, MetricRules, Missing, WindowStart
 from threadmill.schemas import LAYOUTS, DumpLayout, Field, Kind
@@ -19,6 +22,7 @@ from threadmill.sinks.database import PASSWORD_VARIABLE, Database
 from threadmill.sinks.tables import VersionedTable
 from threadmill.sinks.topics import DEFAULT_TOPIC, FolderTopic, KafkaTopic, Topic
 from threadmill.sources.site_folders import SiteFolders
+from threadmill.streaming.metrics import EnrichedUsers
 from threadmill.streaming.topics import subscribe_database
 
 log = logging.getLogger("threadmill")
@@ -26,15 +30,26 @@ log = logging.getLogger("threadmill")
 
 def _stage(spark: SparkSession, args: Namespace) -> int:
     """Download every archive on the given mirror listings and unpack it into the site folders."""
-    folders = SiteFolders.under(spark, args.staging_root)
-    return _report(staging.stage_mirrors(staging.url_table(spark, args.urls, "url"), folders, args.workers))
+    listing_urls, folders = staging.url_table(spark, args.urls, "url"), SiteFolders.under(spark, args.staging_root)
+    wanted = exactly(args.member) if args.member else WANTED_MEMBERS
+    return _report(staging.stage_mirrors(listing_urls, folders, args.workers, wanted))
+
+
+def _audit(spark: SparkSession, args: Namespace) -> int:
+    """Check that every staged site has its three files, complete and not empty."""
+    folders, status = SiteFolders(spark, args.data_folder), 0
+    for file in audit_files(folders.read_lines(folders.files())).where("status <> 'ok'").toLocalIterator():
+        log.error("%s/%s is %s", file.site, file.file_name, file.status.replace("_", " "))
+        status = 1
+    return status
 
 
 def _launch(spark: SparkSession, args: Namespace) -> int:
     """Stage the given archives, enrich their users and append them to a SQL table."""
     archives, folders = staging.url_table(spark, args.urls), SiteFolders.under(spark, args.staging_root)
     database, rules = _database(spark, args), _rules(args)
-    return _report(enrichment.archives_to_database(archives, folders, database, rules, args.table, workers=args.workers))
+    staged = enrichment.archives_to_database(archives, folders, database, rules, args.table, workers=args.workers)
+    return _report(staged)
 
 
 def _reload(spark: SparkSession, args: Namespace) -> int:
@@ -51,23 +66,29 @@ def _enrich(spark: SparkSession, args: Namespace) -> None:
 
 def _catalog(spark: SparkSession, args: Namespace) -> None:
     """Enrich the users of all staged sites and append them to a catalog table."""
-    enriched = enrichment.enrich_from_xml(SiteFolders(spark, args.data_folder), _rules(args))
-    delivery.append_run(enriched, CatalogTable(spark, args.database, args.table, args.location), _rules(args))
+    rules = _rules(args)
+    enriched = enrichment.enrich_from_xml(SiteFolders(spark, args.data_folder), rules)
+    delivery.append_run(enriched, CatalogTable(spark, args.database, args.table, args.location), rules)
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Enrich the users of all staged sites and send them to a topic."""
-    enriched = enrichment.enrich_from_xml(SiteFolders(spark, args.data_folder), _rules(args))
-    delivery.publish_users(enriched, _topic(spark, args), _rules(args))
+    rules = _rules(args)
+    enriched = enrichment.enrich_from_xml(SiteFolders(spark, args.data_folder), rules)
+    delivery.publish_users(enriched, _topic(spark, args), rules)
 
 
 def _subscribe(spark: SparkSession, args: Namespace) -> None:
     """Append the topic's valid new messages to a SQL table, and keep the others as rejects."""
     rejects = VersionedTable(spark, f"{args.output}/rejects")
     received, checkpoint = _topic(spark, args).read_stream(), f"{args.output}/checkpoint"
-    writer = subscribe_database(received, checkpoint, _database(spark, args), args.table, rejects)
-    trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
-    writer.trigger(**trigger).start().awaitTermination()
+    _follow(subscribe_database(received, checkpoint, _database(spark, args), args.table, rejects), args)
+
+
+def _stream(spark: SparkSession, args: Namespace) -> None:
+    """Keep a table of enriched users current while new Users and Posts files land in the site folders."""
+    enriched = EnrichedUsers(spark, args.output, lambda: MetricRules(args.as_of or datetime.now(UTC), args.days))
+    _follow(enriched.writer_from_xml(SiteFolders(spark, args.data_folder), args.max_bytes_per_batch), args)
 
 
 def _load_sites(spark: SparkSession, args: Namespace) -> None:
@@ -87,6 +108,11 @@ def _append(spark: SparkSession, args: Namespace) -> None:
     loading.append_dump(folders, layout, _database(spark, args), args.table, all_attributes=not layout.fields)
 
 
+def _tables(spark: SparkSession, args: Namespace) -> None:
+    """Write the posts, users, comments and votes of all staged sites as the typed tables that plans read."""
+    loading.write_typed_tables(SiteFolders(spark, args.data_folder), args.output)
+
+
 def _plan(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made plan over a folder of typed tables; show its first rows or write it as Parquet."""
     result = all_plans()[args.name](spark, args.tables)
@@ -96,8 +122,13 @@ def _plan(spark: SparkSession, args: Namespace) -> None:
         result.show()
 
 
+def _follow(writer: DataStreamWriter, args: Namespace) -> None:
+    trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
+    writer.trigger(**trigger).start().awaitTermination()
+
+
 def _rules(args: Namespace) -> MetricRules:
-    return MetricRules(args.as_of, args.days, args.window_start, args.last_post, args.missing)
+    return MetricRules(args.as_of or datetime.now(UTC), args.days, args.window_start, args.last_post, args.missing)
 
 
 def _database(spark: SparkSession, args: Namespace) -> Database:
@@ -140,6 +171,10 @@ def _mirror_options(command: ArgumentParser) -> None:
     command.add_argument("--workers", type=int, help="simultaneous downloads; by default one per core")
 
 
+def _member_options(command: ArgumentParser) -> None:
+    command.add_argument("--member", action="append", metavar="NAME", help="default: Posts, Users and Comments")
+
+
 def _folder_options(command: ArgumentParser) -> None:
     command.add_argument("--data-folder", required=True, help="holds one folder of XML files per site")
 
@@ -148,9 +183,13 @@ def _output_options(command: ArgumentParser) -> None:
     command.add_argument("--output", required=True, help="folder for the job's tables")
 
 
-def _rule_options(command: ArgumentParser) -> None:
-    command.add_argument("--as-of", type=datetime.fromisoformat, default=datetime.now(UTC), help="default: now")
+def _window_options(command: ArgumentParser) -> None:
+    command.add_argument("--as-of", type=datetime.fromisoformat, help="where the recent window ends; default: now")
     command.add_argument("--days", type=int, default=MetricRules.days, help="length of the recent window")
+
+
+def _rule_options(command: ArgumentParser) -> None:
+    _window_options(command)
     command.add_argument("--window-start", choices=get_args(WindowStart), default=MetricRules.window_start)
     command.add_argument("--last-post", choices=get_args(LastPost), default=MetricRules.last_post)
     command.add_argument("--missing", choices=get_args(Missing), default=MetricRules.missing)
@@ -181,6 +220,10 @@ def _trigger_options(command: ArgumentParser) -> None:
     command.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every '30 seconds', say")
 
 
+def _batch_options(command: ArgumentParser) -> None:
+    command.add_argument("--max-bytes-per-batch", type=int, help="default: all files that have landed")
+
+
 def _layout_options(command: ArgumentParser) -> None:
     command.add_argument("file_name", help="the columns of a file that is not known are inferred")
     command.add_argument("--field", action="append", default=[], type=_field, metavar="ATTRIBUTE:COLUMN:KIND")
@@ -193,16 +236,19 @@ def _plan_options(command: ArgumentParser) -> None:
 
 
 _COMMANDS: dict[str, tuple[Callable, ...]] = {
-    "stage": (_stage, _mirror_options),
+    "stage": (_stage, _mirror_options, _member_options),
+    "audit": (_audit, _folder_options),
     "launch": (_launch, _mirror_options, _database_options, _rule_options),
     "reload": (_reload, _mirror_options, _output_options, _rule_options),
     "enrich": (_enrich, _folder_options, _database_options, _rule_options),
     "catalog": (_catalog, _folder_options, _catalog_options, _rule_options),
     "publish": (_publish, _folder_options, _topic_options, _rule_options),
     "subscribe": (_subscribe, _topic_options, _database_options, _output_options, _trigger_options),
+    "stream": (_stream, _folder_options, _output_options, _window_options, _trigger_options, _batch_options),
     "load-sites": (_load_sites, _folder_options, _output_options, _rule_options),
     "load": (_load, _layout_options, _folder_options, _output_options),
     "append": (_append, _layout_options, _folder_options, _database_options),
+    "tables": (_tables, _folder_options, _output_options),
     "plan": (_plan, _plan_options),
 }
 

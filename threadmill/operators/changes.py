@@ -4,16 +4,17 @@ Feeds deliver at least once and out of order. Only changed_at and change_id deci
 """
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.functions.times import MICROS_PER_SECOND, interval_literal, micros_between
-from threadmill.operators.keys import latest
-from threadmill.operators.ordered import running_max, running_min, with_running
+from threadmill.functions.times import MICROS_PER_SECOND, interval_literal, micros_between, time_literal
+from threadmill.operators.keys import KeySet, latest
+from threadmill.operators.ordered import number_rows, running_max, running_min, with_running
 from threadmill.operators.skew import HotKeys
 from threadmill.schemas import POST_KEY
+from threadmill.storage import checkpoint
 
 VERSION = ["changed_at", "change_id"]
 
@@ -46,6 +47,37 @@ def newer_than(changes: DataFrame, stored: DataFrame, keys: Sequence[str], recal
     )
 
 
+def feed_between(
+    old: DataFrame, new: DataFrame, keys: Sequence[str], changed_at: datetime, first_change_id: int = 1
+) -> DataFrame:
+    """The feed that turns the ``old`` edition of a table into the ``new``, for sources that publish only dumps.
+
+    Rows of one edition with equal keys are taken for copies. The editions are compared by a 64-bit fingerprint
+    per row, so only rows that differ are shuffled whole. Changes are numbered in the order of their keys.
+    """
+    # The hash passes over nulls, so their places are hashed too.
+    values = [name for name in new.columns if name not in keys]
+    fingerprint = F.xxhash64(*values, *map(F.isnull, values))
+    before, after = F.max("before"), F.max("after")
+    op = F.when(before.isNull(), "insert").when(after.isNull(), "delete").when(before != after, "update")
+    differing = checkpoint(
+        old.select(*keys, fingerprint.alias("before"))
+        .unionByName(new.select(*keys, fingerprint.alias("after")), allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg(op.alias("op"))
+        .dropna()
+    )
+    numbered, _ = number_rows(differing.orderBy(*keys), "position")
+    changed_rows = KeySet(differing.select(*keys)).narrow(new).dropDuplicates(list(keys))
+    return numbered.join(changed_rows, list(keys), "left").select(
+        (F.col("position") + (first_change_id - 1)).alias("change_id"),
+        "op",
+        time_literal(changed_at).alias("changed_at"),
+        time_literal(changed_at).alias("received_at"),
+        *new.columns,
+    )
+
+
 def history(feed: DataFrame, keys: Sequence[str], tracked: Sequence[str]) -> DataFrame:
     """The periods in which each key's ``tracked`` columns stayed the same: valid_from, valid_to, is_current.
 

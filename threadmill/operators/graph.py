@@ -82,7 +82,7 @@ def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
 
     transfers = checkpoint(_transfers(checkpoint(links), damping).select("site", *node("source"), "target", "share"))
     sources = HotKeys.of(transfers, [*USER_KEY, "is_pool"])
-    scattered = sources.scatter(transfers, F.col("target"))
+    scattered = sources.scatter(transfers, ["target"])
 
     # Spreading a pool of 1 gives the even start.
     values = transfers.where("is_pool").select("site", *node("target"), F.col("share").alias("value"))

@@ -15,7 +15,7 @@ from threadmill.functions.values import evaluated_once, to_listed_size, to_liste
 from threadmill.operators.keys import latest
 from threadmill.operators.ordered import running_min, with_running
 from threadmill.operators.skew import HotKeys
-from threadmill.schemas import NEEDED_FILES
+from threadmill.schemas import NEEDED_FILES, POSTS_XML, USERS_XML
 
 CELLS_PER_ROW = 3
 
@@ -69,6 +69,19 @@ def current_archives(pages: DataFrame) -> DataFrame:
     )
 
 
+def best_archives(pages: DataFrame, members: DataFrame | None = None) -> DataFrame:
+    """For each listed site the archive to fetch, its latest, with ``n_mirrors`` on offer and ``oldest_at``.
+
+    Given the archives' directories as ``members``, those known to lack their posts or users are passed over.
+    """
+    offered = current_archives(pages)
+    if members is not None:
+        unusable = incomplete_archives(members, [POSTS_XML.file_name, USERS_XML.file_name])
+        offered = offered.join(unusable, "archive_url", "left_anti")
+    on_offer = F.count("*").alias("n_mirrors"), F.min("modified_at").alias("oldest_at")
+    return latest(offered, ["site"], ["modified_at", "archive_url"], *on_offer)
+
+
 def staging_work(archives: DataFrame, members: DataFrame, wanted: str = urls.WANTED_MEMBERS) -> DataFrame:
     """Each wanted member of ``archives`` once, with its site and the path at which it is to be staged."""
     site, name = urls.archive_site(F.col("archive_url")), F.col("member_name")

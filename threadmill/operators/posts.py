@@ -9,7 +9,7 @@ from threadmill.operators.cleaning import drop_ownerless
 from threadmill.operators.keys import latest
 from threadmill.operators.metrics import has_comments, is_recent
 from threadmill.operators.ordered import running_max, running_sum, with_running
-from threadmill.operators.skew import HotKeys, balanced_join
+from threadmill.operators.skew import HotKeys, many_to_many_join
 from threadmill.rules import MetricRules
 from threadmill.schemas import OWNER_KEY, POST_KEY, USER_KEY
 
@@ -30,7 +30,7 @@ def posts_of_user(posts: DataFrame, site: str, user_id: int) -> DataFrame:
 def with_authors(posts: DataFrame, users: DataFrame) -> DataFrame:
     """Join posts to the users who own them; ``owner_id`` becomes ``user_id``. Other columns must not clash."""
     owned = drop_ownerless(posts).withColumnRenamed("owner_id", "user_id")
-    return balanced_join(owned, users, USER_KEY, spread_by=["post_id"])
+    return many_to_many_join(owned, users, USER_KEY, spread_by=["post_id"])
 
 
 def with_recency(posts: DataFrame, rules: MetricRules) -> DataFrame:

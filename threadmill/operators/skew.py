@@ -5,7 +5,7 @@ That is not so when one side is an aggregate on the join key, the usual case her
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,6 @@ from threadmill.session import shuffle_partitions
 HOT_SHARE = 0.001
 MIN_HOT_ROWS = 1_000
 
-_SALT = "_salt"
 _MIN_SALTS = 64
 _SKETCH_MERGERS = 256
 
@@ -50,6 +49,7 @@ class HotKeys:
     keys: tuple[str, ...]
     hashes: tuple[int, ...]
     salts: int
+    salt_column: str = "_salt"
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
@@ -66,31 +66,49 @@ class HotKeys:
     def is_hot(self) -> Column:
         return F.xxhash64(*self.keys).isin(*self.hashes)
 
-    def scatter(self, facts: DataFrame, spread_by: Column) -> DataFrame:
-        """Prepare ``facts`` for ``join``: the rows of each hot key are dealt out by ``spread_by``."""
+    @property
+    def added_keys(self) -> list[str]:
+        """The columns that ``scatter`` and ``replicate`` add, and on which their results must also be joined."""
+        return [self.salt_column] if self else []
+
+    def scatter(self, facts: DataFrame, spread_by: Sequence[str] = ()) -> DataFrame:
+        """Deal the rows of each hot key out over the salts.
+
+        They go by ``spread_by`` and by the partition that they come from, which also separates exact copies.
+        Unlike a random number, both are the same when a lost task is run again.
+        """
         if not self:
             return facts
-        salt = F.pmod(F.xxhash64(spread_by), F.lit(self.salts)).cast("int")
-        return facts.withColumn(_SALT, F.when(self.is_hot, salt).otherwise(0))
+        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *spread_by), F.lit(self.salts)).cast("int")
+        return facts.withColumn(self.salt_column, F.when(self.is_hot, salt).otherwise(0))
+
+    def replicate(self, lookup: DataFrame) -> DataFrame:
+        """Copy the rows of each hot key once per salt."""
+        if not self:
+            return lookup
+        last_salt = F.when(self.is_hot, self.salts - 1).otherwise(0)
+        return lookup.withColumn(self.salt_column, F.explode(F.sequence(F.lit(0), last_salt)))
 
     def join(self, scattered: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
-        """Join scattered facts to ``lookup``, whose rows for hot keys are copied once per salt."""
+        """Join the result of ``scatter`` to ``lookup``."""
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a {how} join would repeat the copied lookup rows")
-        if not self:
-            return scattered.join(lookup, list(self.keys), how)
-        last_salt = F.when(self.is_hot, self.salts - 1).otherwise(0)
-        copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
-        return scattered.join(copied, [*self.keys, _SALT], how).drop(_SALT)
+        return scattered.join(self.replicate(lookup), [*self.keys, *self.added_keys], how).drop(self.salt_column)
 
 
 def balanced_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", spread_by: Sequence[str] = ()
 ) -> DataFrame:
-    """The same rows as ``facts.join(lookup, keys, how)``, with each hot key of ``facts`` split over many tasks.
-
-    Rows are dealt out by ``spread_by`` and by the partition that they come from, which also separates exact
-    copies. Unlike a random number, both are the same when a lost task is run again.
-    """
+    """The same rows as ``facts.join(lookup, keys, how)``, with each hot key of ``facts`` split over many tasks."""
     hot = HotKeys.of(facts, keys)
-    return hot.join(hot.scatter(facts, F.struct(F.spark_partition_id(), *spread_by)), lookup, how)
+    return hot.join(hot.scatter(facts, spread_by), lookup, how)
+
+
+def many_to_many_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], spread_by: Sequence[str] = ()
+) -> DataFrame:
+    """An inner join in which either side or both may have hot keys. ``spread_by`` names columns of ``left``."""
+    in_left, in_right = HotKeys.of(left, keys), replace(HotKeys.of(right, keys), salt_column="_right_salt")
+    salts = [*in_left.added_keys, *in_right.added_keys]
+    left, right = in_right.replicate(in_left.scatter(left, spread_by)), in_left.replicate(in_right.scatter(right))
+    return left.join(right, [*keys, *salts]).drop(*salts)

@@ -1,16 +1,12 @@
-"""Plans whose rows are posts, and the attaching of columns by position."""
+"""Plans whose rows are posts."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.operators import cleaning, posts
-from threadmill.operators.keys import user_keys
-from threadmill.operators.metrics import COUNTS, metrics_per_user
-from threadmill.operators.ordered import attach_by_position
-from threadmill.plans.shared import KNOWN_USERS_SQL, OWNER_METRICS_SQL, RULES, scratch_table
+from threadmill.plans.shared import RULES, scratch_table
 from threadmill.schemas import OWNER_KEY, POST_KEY, USER_KEY
 from threadmill.sources.tables import read_table, read_tables
-from threadmill.storage import checkpoint
 
 
 def clean_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,18 +98,3 @@ SELECT site, post_id, owner_id, created_at,
            RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS previous_commented_at
 FROM (SELECT DISTINCT * FROM site_posts WHERE owner_id IS NOT NULL AND created_at IS NOT NULL)
 """
-
-
-def attach_columns_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number the users and give them their two counts from lists that have the same order but no keys."""
-    users, all_posts = read_tables(spark, data_dir, "site_users", "site_posts")
-    counts = checkpoint(metrics_per_user(users, all_posts, RULES).orderBy(*USER_KEY))
-    return attach_by_position(user_keys(users).orderBy(*USER_KEY), *(counts.select(name) for name in COUNTS))
-
-
-ATTACH_COLUMNS_BY_POSITION_SQL = f"""
-WITH {KNOWN_USERS_SQL}, {OWNER_METRICS_SQL}
-SELECT row_number() OVER (ORDER BY site, user_id) AS row_idx, site, user_id,
-       coalesce(total, 0) AS total_posts, coalesce(recent, 0) AS posts_last_n_days
-FROM known_users LEFT JOIN owner_metrics USING (site, user_id)
-"""

@@ -11,6 +11,7 @@ from threadmill.functions.urls import exactly
 from threadmill.jobs.staging import stage_lines
 from threadmill.rules import MetricRules
 from threadmill.schemas import DumpLayout
+from threadmill.session import runs_in_one_process
 from threadmill.sinks.catalog import CatalogTable
 from threadmill.sinks.database import PASSWORD_VARIABLE, Database
 from threadmill.sinks.tables import VersionedTable
@@ -40,6 +41,8 @@ def scratch_sql_table(spark: SparkSession, name: str) -> tuple[Database, str]:
     if url := spark.conf.get("spark.threadmill.scratch.url", None):
         user = spark.conf.get("spark.threadmill.scratch.user", None)
         return Database(spark, url, user, os.environ.get(PASSWORD_VARIABLE)), table
+    if not runs_in_one_process(spark):
+        raise ValueError("set spark.threadmill.scratch.url to a database that every executor can reach")
     # Keeps Derby from writing a log file into the working directory.
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     return Database(spark, "jdbc:derby:memory:threadmill;create=true", max_connections=4), table

@@ -91,6 +91,25 @@ WHERE regexp_matches(member_name, '^(Comments|Posts|Users).xml')
 """
 
 
+def choose_mirrors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every site, the newest usable archive among the mirrors, and how far behind the oldest one is."""
+    best = listings.best_archives(*read_tables(spark, data_dir, "listing_pages", "archive_members"))
+    return best.select("site", "archive_url", "modified_at", "size_bytes", "n_mirrors", "oldest_at")
+
+
+CHOOSE_MIRRORS_SQL = f"""
+WITH {CURRENT_ARCHIVES_SQL}, unusable AS (
+    SELECT archive_url FROM archive_members GROUP BY archive_url
+    HAVING count(DISTINCT member_name) FILTER (
+        member_name IN ('Posts.xml', 'Users.xml') AND coalesce(size_bytes, 1) > 0) < 2
+)
+SELECT site, archive_url, modified_at, size_bytes, count(*) OVER (PARTITION BY site) AS n_mirrors,
+       min(modified_at) OVER (PARTITION BY site) AS oldest_at
+FROM current_archives ANTI JOIN unusable USING (archive_url)
+QUALIFY row_number() OVER (PARTITION BY site ORDER BY modified_at DESC NULLS LAST, archive_url DESC) = 1
+"""
+
+
 def detect_archive_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the work that follows from the listings, and return every new, changed and removed archive."""
     changes = scratch_table(spark)

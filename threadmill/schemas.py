@@ -41,6 +41,10 @@ class DumpLayout:
     def columns(self) -> list[str]:
         return [field.column for field in self.fields]
 
+    @property
+    def id_column(self) -> str:
+        return self.columns[self.attributes.index("Id")]
+
 
 POSTS_XML = DumpLayout(
     "Posts.xml",
@@ -101,6 +105,14 @@ VOTES_XML = DumpLayout(
 
 LAYOUTS = {layout.file_name: layout for layout in (POSTS_XML, USERS_XML, COMMENTS_XML, VOTES_XML)}
 
+# The typed table that each file is the source of.
+TABLE_LAYOUTS = {
+    "site_posts": POSTS_XML,
+    "site_users": USERS_XML,
+    "site_comments": COMMENTS_XML,
+    "site_votes": VOTES_XML,
+}
+
 # The files that every site is expected to have.
 NEEDED_FILES = ("Comments.xml", "Posts.xml", "Users.xml")
 

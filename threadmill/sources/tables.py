@@ -5,9 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from threadmill.schemas import TABLES
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema, which spares Spark a look at the files before planning."""
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

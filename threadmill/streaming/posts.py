@@ -17,7 +17,7 @@ from threadmill.sinks.tables import VersionedTable
 from threadmill.sources.dumps import stream_dump
 from threadmill.sources.site_folders import SiteFolders
 from threadmill.storage import spool
-from threadmill.streaming.batches import event_time, for_each_batch, to_parquet
+from threadmill.streaming.batches import event_time, for_each_batch, thin_repeats, to_parquet
 
 _CLOCK_CHANGE = timedelta(hours=2)
 
@@ -46,14 +46,20 @@ def new_posts_with_authors(
         joined = balanced_join(posts, their_authors, OWNER_KEY, "left", spread_by=["change_id"])
         table.append(joined.fillna(False, ["author_known"]), delivery_id)
 
-    inserted = post_feed.where(is_new_owned_post()).select("change_id", *POST_KEY, "owner_id", "created_at", "body")
-    return for_each_batch(clean_posts(inserted).dropDuplicates(["change_id"]), checkpoint, deliver)
+    new_posts = (
+        post_feed.where(is_new_owned_post())
+        .select("change_id", *POST_KEY, "owner_id", "created_at", "body")
+        .transform(thin_repeats, ["change_id"])
+        .dropDuplicates(["change_id"])
+    )
+    return for_each_batch(clean_posts(new_posts), checkpoint, deliver)
 
 
 def _each_once(stream: DataFrame, row_id: str, time_name: str, max_disorder: str) -> DataFrame:
     """The dated rows without repeats, with their creation as the watermarked event time ``time_name``."""
     return (
         stream.dropna(subset=["created_at"])
+        .transform(thin_repeats, ["site", row_id])
         .withColumn(time_name, event_time(F.col("created_at")))
         .withWatermark(time_name, max_disorder)
         .dropDuplicates(["site", row_id, time_name])
