@@ -15,10 +15,11 @@ from threadmill.operators.skew import balanced_join
 from threadmill.schemas import POST_KEY, QUESTION
 from threadmill.storage import checkpoint
 
-# A clue speaks for a tag if they meet at least twice, on at least this share of the clue's questions, and
-# this many standard deviations more often than by chance.
+# A clue speaks for a tag if they meet on at least this share of the clue's questions, this many times as often
+# as by chance, and with this G statistic (Dunning, 1993), which unlike a z-score is not fooled by rare pairs.
 MIN_SHARE = 0.02
-MIN_DEVIATIONS = 3.0
+MIN_LIFT = 2.0
+MIN_EVIDENCE = 15.0
 # Every clue counts as seen on this many further questions, which keeps rare ones from weighing too much.
 SMOOTHING = 10
 
@@ -54,9 +55,10 @@ def _clue_weights(training: DataFrame, tag_shares: DataFrame) -> DataFrame:
         .where(together >= MIN_SHARE * seen)
     )
     expected = seen * F.col("share")
+    evidence = 2 * (together * F.log(together / expected) - (together - expected))
     return (
         balanced_join(frequent_pairs, tag_shares, ["tag"], spread_by=["clue"])
-        .where(together - expected > MIN_DEVIATIONS * F.sqrt(expected * (1 - F.col("share"))))
+        .where((together > MIN_LIFT * expected) & (evidence > MIN_EVIDENCE))
         .select("clue", "tag", ((together - expected) / (seen + SMOOTHING)).alias("weight"))
     )
 
