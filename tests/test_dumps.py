@@ -98,6 +98,15 @@ def test_the_main_job_keeps_every_attribute_and_appends(spark, folders, tmp_path
     assert rows_of(database.read(table_name, "user_id"), *columns) == bag(*once, *once)
 
 
+@pytest.mark.parametrize("prefix, site_attribute", [("_", "_Site"), ("", "site_")])
+def test_columns_can_be_named_after_their_attributes(folders, tmp_path, prefix, site_attribute):
+    write_plain(tmp_path, "a", "Users.xml", ['<row Id="1" />', """<row Id="2" Site = 'x' OldId="3" />"""])
+    enriched = enrichment.enrich_from_xml(folders, RULES, attribute_prefix=prefix)
+    assert rows_of(enriched, "site", f"{prefix}Id", site_attribute, f"{prefix}OldId") == bag(
+        ("a", 1, None, None), ("a", 2, "x", 3)
+    )
+
+
 def test_loading_again_adds_no_rows_and_a_site_is_read_alone(spark, folders, tmp_path, path):
     for site in "ab":
         write_plain(tmp_path, site, "Tags.xml", ['<row Id="1" TagName="x" />'])

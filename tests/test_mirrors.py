@@ -7,13 +7,14 @@ from pathlib import Path
 from urllib.error import HTTPError
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.archives import read_with_library, write_archive, write_solid_archive
 from tests.helpers import RULES, at, bag, rows_of, table
 from threadmill.jobs import enrichment, staging
 from threadmill.operators import listings
 from threadmill.sinks.tables import VersionedTable
-from threadmill.sources import mirrors, sevenzip
+from threadmill.sources import archives, mirrors, sevenzip
 
 NUMBERS = random.Random(5).sample(range(10**9), 20_000)
 MEMBERS = {
@@ -97,6 +98,28 @@ def test_http_downloads_survive_refusals_and_broken_connections(spark, tmp_path,
     monkeypatch.setattr(mirrors, "RETRY_PAUSES", (0, 0))
     assert unpack("https://mirror.example/q&a ü.7z") == MEMBERS
     assert set(requests) == {"https://mirror.example/q&a%20%C3%BC.7z"}
+    assert mirrors.takes_ranges("https://mirror.example/a.7z") == honours_ranges
+
+
+@pytest.mark.parametrize("takes_ranges, busy_workers", [(True, 4), (False, 1)])
+def test_all_workers_share_the_download_of_one_large_block(spark, tmp_path, takes_ranges, busy_workers):
+    members = archives.read_directories(staging.url_table(spark, [write_solid_archive(tmp_path / "a.7z", MEMBERS)]))
+    wanted = members.where(F.col("member_name").isin("Posts.xml", "Votes.xml"))
+    blocks = archives.blocks_of(wanted.withColumn("takes_ranges", F.lit(takes_ranges)))
+    pieces = archives.download_blocks(blocks, workers=4, range_bytes=20_001)
+    assert pieces.select(F.spark_partition_id()).distinct().count() == busy_workers
+
+    runs = archives.unpack_blocks(blocks, pieces).orderBy("file_name", "line_no").collect()
+    assert "\n".join(run.line_text for run in runs).encode() == MEMBERS["Posts.xml"] + MEMBERS["Votes.xml"]
+
+
+def test_staging_in_waves_leaves_no_downloaded_bytes_behind(spark, tmp_path, folders):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("threadmill-*/**/part-*"))
+    urls = [write_solid_archive(tmp_path / f"{site}.7z", MEMBERS) for site in "abc"]
+    staged = staging.stage_archives(staging.url_table(spark, urls), folders, archives_per_wave=2)
+    assert {file.site for file in staged.files} == set("abc")
+    assert sum(file.stat().st_size for file in set(shared.glob("threadmill-*/**/part-*")) - before) < 20_000
 
 
 def test_a_mirror_is_staged_and_a_rerun_fetches_only_what_failed(spark, tmp_path, folders):
@@ -121,8 +144,8 @@ def test_a_mirror_is_staged_and_a_rerun_fetches_only_what_failed(spark, tmp_path
 def test_a_site_runs_once_and_falls_back_to_another_mirror(spark, tmp_path, folders, database, table_name):
     urls = [write_archive(spark, tmp_path / mirror / "a.7z", MEMBERS) for mirror in ("m1", "m2", "m3")]
     damage(urls[2], 0)
-    archives = staging.url_table(spark, [*urls, urls[0], "http://x/notes.txt"])
-    staged = enrichment.archives_to_database(archives, folders, database, RULES, table_name)
+    given = staging.url_table(spark, [*urls, urls[0], "http://x/notes.txt"])
+    staged = enrichment.archives_to_database(given, folders, database, RULES, table_name)
     assert rows_of(staged.failures, "archive_url") == bag((urls[2],))
     assert rows_of(database.read(table_name, "user_id"), "site", "Total_number_of_posts_created") == bag(("a", 20_000))
 

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -11,7 +12,7 @@ from tests.helpers import RULES, Stop, at, bag, frame, physical_plan, post, rows
 from threadmill.jobs.delivery import write_snapshot
 from threadmill.operators.keys import KeySet
 from threadmill.plans.shared import scratch_catalog_table
-from threadmill.sinks.database import Database
+from threadmill.sinks.database import Database, _Connection
 from threadmill.sinks.tables import KeyedTable, TallyTable, VersionedTable
 from threadmill.sinks.topics import FolderTopic, KafkaTopic
 
@@ -152,6 +153,33 @@ def test_a_database_upsert_can_be_repeated_and_is_undone_if_it_fails(database, t
     assert rows_of(database.read(table_name, "id")) == bag(("a", 1, None), ("a", 2, 2), ("b", 1, 1))
 
 
+def test_a_database_that_cannot_rename_gets_its_new_tables_by_copy(database, table_name, rows, monkeypatch):
+    monkeypatch.setattr(_Connection, "rename", lambda *_: False)
+    for value in (1, 2):
+        database.append(rows(("a", 1, value)), f"{table_name}_all")
+        database.upsert(rows(("a", 1, value)), table_name, ["site", "id"])
+    assert rows_of(database.read(f"{table_name}_all", "id"), "value") == bag((1,), (2,))
+    assert rows_of(database.read(table_name, "id"), "value") == bag((2,))
+
+
+def test_a_first_load_is_not_copied_and_leaves_no_stored_rows(spark, database, table_name, rows, monkeypatch):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("threadmill-*"))
+    monkeypatch.setattr(_Connection, "copy_rows", stop)
+    database.append(rows(("a", 1, 1)), table_name)
+    assert rows_of(database.read(table_name, "id")) == bag(("a", 1, 1))
+    assert set(shared.glob("threadmill-*")) == before
+
+
+def test_appended_rows_may_bring_new_columns_and_lack_old_ones(spark, database, table_name, rows):
+    in_catalog = scratch_catalog_table(spark, "users")
+    for part in (rows(("a", 1, 1)), frame(spark, "note string, id long, site string", [("new", 2, "b")])):
+        database.append(part, table_name)
+        in_catalog.append(part, partition_by=["site"])
+    for stored in (database.read(table_name, "id"), in_catalog.read()):
+        assert rows_of(stored, "site", "id", "value", "note") == bag(("a", 1, 1, None), ("b", 2, None, "new"))
+
+
 def test_a_named_jdbc_class_is_used_for_every_connection(database, table_name, rows):
     replace(database, options={"driver": "org.apache.derby.jdbc.EmbeddedDriver"}).append(rows(("a", 1, 1)), table_name)
     assert rows_of(database.read(table_name, "id")) == bag(("a", 1, 1))

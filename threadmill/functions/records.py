@@ -1,5 +1,6 @@
 """Dump records. A record is a line that, apart from outer white space, is one well-formed <row> element."""
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -37,6 +38,12 @@ def attribute(parsed: Column, name: str) -> Column:
     return parsed.getField(_PREFIX + name)
 
 
+def may_have_other_attributes(line: Column, known: Iterable[str]) -> Column:
+    """A cheap test that is false only for lines in which no name but the ``known`` stands before an '="' or "='"."""
+    after_no_known_name = "".join(f"(?<! {re.escape(name)}=)" for name in known)
+    return line.rlike(rf"""=(?=\s*["']){after_no_known_name}""")
+
+
 def written_attributes(record_line: Column) -> Column:
     """Every name="value" of a record, as written. For files whose attributes are not known beforehand."""
     return F.regexp_extract_all(record_line, F.lit(_NEXT_ATTRIBUTE), 1)

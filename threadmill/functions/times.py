@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 MICROS_PER_SECOND = 1_000_000
 
+_EPOCH = datetime(1970, 1, 1)
+
 
 def time_literal(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
@@ -22,7 +24,7 @@ def interval_literal(length: timedelta) -> Column:
 
 def in_utc(instant: Column) -> Column:
     """A timestamp with a zone as a dump time."""
-    return time_literal(datetime(1970, 1, 1)) + F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(instant)
+    return time_literal(_EPOCH) + F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(instant)
 
 
 def utc_now() -> Column:
@@ -33,6 +35,10 @@ def micros_between(start: Column, end: Column) -> Column:
     return ((end - start).cast("decimal(18, 6)") * MICROS_PER_SECOND).cast("bigint")
 
 
+def epoch_micros(moment: Column) -> Column:
+    return micros_between(time_literal(_EPOCH), moment)
+
+
 def month_start(moment: Column) -> Column:
     return F.trunc(moment.cast("date"), "month")
 

@@ -135,7 +135,7 @@ def extend_layout(layout: DumpLayout, lines: DataFrame) -> DumpLayout:
     """
     folded = F.lower("attribute_name")
     found = (
-        _attribute_kinds(lines)
+        _attribute_kinds(lines.where(records.may_have_other_attributes(F.col("line_text"), layout.attributes)))
         .where(folded.isNotNull() & ~folded.isin([name.lower() for name in layout.attributes]))
         .groupBy(folded)
         .agg(F.min("attribute_name").alias("attribute"), _inferred_type().alias("kind"))

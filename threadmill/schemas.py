@@ -45,6 +45,11 @@ class DumpLayout:
     def id_column(self) -> str:
         return self.columns[self.attributes.index("Id")]
 
+    def attribute_names(self, prefix: str = "") -> dict[str, str]:
+        """For each column the name of its attribute after ``prefix``, unless that would clash with ``site``."""
+        names = {field.column: prefix + field.attribute for field in self.fields}
+        return {column: name for column, name in names.items() if name.lower() != "site"}
+
 
 POSTS_XML = DumpLayout(
     "Posts.xml",

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from threadmill.operators.keys import latest
 
@@ -39,8 +40,13 @@ class CatalogTable:
         return self.spark.table(self.name).drop(_BUCKET)
 
     def append(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Add ``rows``, creating the table if it is missing. Earlier rows are not touched."""
+        """Add ``rows``. The table is created, or given further columns, as needed; earlier rows are not touched."""
         self._create_database()
+        if self.spark.catalog.tableExists(self.name):
+            stored = self.spark.table(self.name)
+            rows = stored.limit(0).unionByName(rows, allowMissingColumns=True)
+            if added := rows.schema.fields[len(stored.columns) :]:
+                self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({StructType(added).toDDL()})")
         rows.write.mode("append").partitionBy(*partition_by).saveAsTable(self.name)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], version: Sequence[str], buckets: int = 256) -> None:

@@ -1,0 +1,135 @@
+"""From 7z archives on mirrors to the lines of their members, in three steps that each run on the executors.
+
+    read_directories    where in its archive each member lies
+    download_blocks     the compressed blocks that hold the wanted members, fetched in ranges of equal size
+    unpack_blocks       the lines of those members
+
+Mirrors limit the speed of each request, so downloading takes far longer than unpacking. Fetching by ranges
+shares it evenly among the workers, even if a single archive holds most of the bytes.
+"""
+
+import io
+from collections import deque
+from collections.abc import Iterator
+from functools import partial
+from itertools import accumulate
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from threadmill.operators.keys import latest
+from threadmill.session import shuffle_partitions
+from threadmill.sources import sevenzip
+from threadmill.sources.mirrors import map_runs, open_range, request_each, takes_ranges
+
+# About two minutes' worth at 250 kB/s: all that a lost executor's task has to fetch again.
+RANGE_BYTES = 32 * 1024 * 1024
+
+_ROW_BYTES = 16 * 1024
+_BLOCK_KEY = ["archive_url", "block_offset"]
+
+_MEMBER = {
+    "member_name": pa.string(),
+    "size_bytes": pa.int64(),
+    "crc": pa.int64(),
+    "start": pa.int64(),
+    "block_offset": pa.int64(),
+    "packed_size": pa.int64(),
+    "method": pa.binary(),
+    "settings": pa.binary(),
+    "takes_ranges": pa.bool_(),
+}
+_PIECE = {"block_offset": pa.int64(), "offset": pa.int64(), "packed": pa.binary()}
+_LINES = {"file_name": pa.string(), "line_no": pa.int64(), "line_text": pa.binary()}
+
+
+def _members(archive_url: str) -> Iterator[dict]:
+    blocks, without_content = sevenzip.read_directory(partial(open_range, archive_url))
+    in_ranges = takes_ranges(archive_url)
+    for block in blocks:
+        place = {"block_offset": block.offset, "packed_size": block.packed_size, "takes_ranges": in_ranges}
+        packing = {"method": block.method, "settings": block.settings}
+        for member, start in zip(block.members, accumulate((member.size for member in block.members), initial=0)):
+            own = {"member_name": member.name, "size_bytes": member.size, "crc": member.crc, "start": start}
+            yield own | place | packing
+    yield from ({"member_name": name, "size_bytes": 0} for name in without_content)
+
+
+def read_directories(archives: DataFrame, workers: int | None = None) -> DataFrame:
+    """The members of the archive at each ``archive_url``: member_name, size_bytes, where they lie, and error."""
+    return request_each(archives.select("archive_url").distinct(), _members, _MEMBER, workers)
+
+
+def blocks_of(members: DataFrame) -> DataFrame:
+    """The blocks that hold ``members``, rows of ``read_directories``. Of a name given twice the last counts."""
+    return (
+        latest(members.dropna(subset=["block_offset"]), ["archive_url", "member_name"], ["block_offset", "start"])
+        .groupBy(*_BLOCK_KEY, "packed_size", "method", "settings", "takes_ranges")
+        .agg(F.sort_array(F.collect_list(F.struct("start", "size_bytes", "crc", "member_name"))).alias("members"))
+    )
+
+
+def _pieces(archive_url: str, block_offset: int, offset: int, length: int) -> Iterator[dict]:
+    with open_range(archive_url, offset, length) as stream:
+        for piece_offset in range(offset, offset + length, _ROW_BYTES):
+            yield {"block_offset": block_offset, "offset": piece_offset, "packed": stream.read(_ROW_BYTES)}
+
+
+def download_blocks(blocks: DataFrame, workers: int | None = None, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """The bytes of ``blocks`` in small pieces: archive_url, block_offset, offset, packed and error.
+
+    A mirror that ignores ranges would send the archive from its start for each, so it is asked once per block.
+    """
+    start, offset = F.col("block_offset"), F.col("offset")
+    end = start + F.col("packed_size")
+    step = F.when(F.col("takes_ranges"), range_bytes).otherwise(F.col("packed_size"))
+    ranges = blocks.where(end > start).withColumn("offset", F.explode(F.sequence(start, end - 1, step)))
+    requests = ranges.select(*_BLOCK_KEY, offset, F.least(step, end - offset).alias("length"))
+    return request_each(requests, _pieces, _PIECE, workers)
+
+
+class _Joined(io.RawIOBase):
+    """Pieces of bytes as one stream."""
+
+    def __init__(self, pieces: Iterator[bytes]):
+        self._pieces, self._rest = pieces, b""
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer) -> int:
+        piece = self._rest or next(self._pieces, b"")
+        data, self._rest = piece[: len(buffer)], piece[len(buffer) :]
+        buffer[: len(data)] = data
+        return len(data)
+
+
+def _lines(block_and_pieces: Iterator[dict]) -> Iterator[dict]:
+    first = next(block_and_pieces)
+    block = sevenzip.Block(first["block_offset"], first["packed_size"], first["method"], first["settings"])
+    packed = io.BufferedReader(_Joined(piece["packed"] for piece in block_and_pieces))
+    with sevenzip.open_block(lambda *_: packed, block) as unpacked:
+        position = 0
+        for wanted in first["members"]:
+            member = sevenzip.Member(wanted["size_bytes"], wanted["crc"], wanted["member_name"])
+            unwanted = sevenzip.Member(wanted["start"] - position, name="the block")
+            deque(sevenzip.read_member(unpacked, unwanted, _ROW_BYTES), maxlen=0)
+            line_no, position = 1, wanted["start"] + member.size
+            for run in sevenzip.read_member(unpacked, member, _ROW_BYTES):
+                yield {"file_name": member.name, "line_no": line_no, "line_text": run.removesuffix(b"\n")}
+                line_no += run.count(b"\n")
+
+
+def unpack_blocks(blocks: DataFrame, pieces: DataFrame) -> DataFrame:
+    """The members of downloaded ``blocks``: archive_url, file_name, line_no, line_text and error.
+
+    A block is the least that can be unpacked on its own, so its pieces are streamed through one task in order.
+    For speed a row holds a run of whole lines, numbered by the first of them.
+    """
+    in_order = (
+        blocks.unionByName(pieces.dropna(subset=["packed"]), allowMissingColumns=True)
+        .repartition(shuffle_partitions(blocks.sparkSession), *_BLOCK_KEY)
+        .sortWithinPartitions(*_BLOCK_KEY, F.asc_nulls_first("offset"))
+    )
+    return map_runs(in_order, _BLOCK_KEY, _lines, _LINES).withColumn("line_text", F.col("line_text").cast("string"))

@@ -1,17 +1,15 @@
 """Fetching from download mirrors, with the requests spread over the executors.
 
-An archive is never stored. Its directory and the blocks with wanted members are read by range requests and
-unpacked as they arrive, so no worker needs room for it and nothing is left to clean up. A URL that fails gives
-a row with an ``error`` rather than a failed job.
+A request is tried several times. A URL that still fails gives a row with an ``error`` rather than a failed job.
 """
 
 import io
 import time
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import partial
 from http import HTTPStatus
 from http.client import HTTPException
-from itertools import batched
+from itertools import batched, groupby
 from lzma import LZMAError
 from typing import BinaryIO
 from urllib import request
@@ -25,42 +23,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from threadmill.functions.times import utc_now
-from threadmill.sources import sevenzip
 
 TIMEOUT_SECONDS = 60
 # Seconds to wait before each further attempt at a request.
 RETRY_PAUSES = (1, 5, 30)
 
-_RUN_BYTES = 32 * 1024
+_WEB = ("http://", "https://")
+_BUFFER_BYTES = 1024 * 1024
 _ROWS_PER_BATCH = 256
 _FAILURES = (OSError, HTTPException, EOFError, LZMAError, ValueError)
 
-_PAGE = pa.schema({"url": pa.string(), "html": pa.string(), "error": pa.string()})
-_MEMBER = pa.schema(
-    {
-        "archive_url": pa.string(),
-        "member_name": pa.string(),
-        "size_bytes": pa.int64(),
-        "block_no": pa.int32(),
-        "error": pa.string(),
-    }
-)
-_RUN = pa.schema(
-    {
-        "archive_url": pa.string(),
-        "file_name": pa.string(),
-        "line_no": pa.int64(),
-        "line_text": pa.binary(),
-        "error": pa.string(),
-    }
-)
-
 
 def _open_at(url: str, offset: int) -> BinaryIO:
     """A stream from ``offset`` on, over HTTP or from any file system that Arrow knows."""
     if not url.startswith("/"):
         url = quote(url, safe="%/:=&?~+!$,;'@()*[]")
-    if not url.startswith(("http://", "https://")):
+    if not url.startswith(_WEB):
         file_system, path = FileSystem.from_uri(url)
         stream = file_system.open_input_file(path)
         stream.seek(offset)
@@ -68,12 +46,12 @@ def _open_at(url: str, offset: int) -> BinaryIO:
     headers = {"Range": f"bytes={offset}-"} if offset else {}
     response = request.urlopen(request.Request(url, headers=headers), timeout=TIMEOUT_SECONDS)
     to_skip = 0 if response.status == HTTPStatus.PARTIAL_CONTENT else offset
-    while to_skip and (skipped := response.read(min(to_skip, _RUN_BYTES))):
+    while to_skip and (skipped := response.read(min(to_skip, _BUFFER_BYTES))):
         to_skip -= len(skipped)
     return response
 
 
-def _with_retries(attempt: Callable[[], bytes]) -> bytes:
+def _with_retries[T](attempt: Callable[[], T]) -> T:
     for pause in RETRY_PAUSES:
         try:
             return attempt()
@@ -118,79 +96,65 @@ class _Range(io.RawIOBase):
 
 
 def open_range(url: str, offset: int, length: int) -> BinaryIO:
-    return io.BufferedReader(_Range(url, offset, length), buffer_size=1024 * 1024)
+    return io.BufferedReader(_Range(url, offset, length), _BUFFER_BYTES)
 
 
-def _page(url: str) -> Iterator[dict]:
-    def download() -> bytes:
-        with _open_at(url, 0) as stream:
-            return stream.read()
+def takes_ranges(url: str) -> bool:
+    """Whether ``url`` can be read from the middle without receiving all that comes before."""
 
-    yield {"html": _with_retries(download).decode(errors="replace")}
+    def ask() -> bool:
+        with _open_at(url, 1) as response:
+            return response.status == HTTPStatus.PARTIAL_CONTENT
 
+    return not url.startswith(_WEB) or _with_retries(ask)
 
-def _members(archive_url: str) -> Iterator[dict]:
-    blocks, without_content = sevenzip.read_directory(partial(open_range, archive_url))
-    for block_no, block in enumerate(blocks):
-        yield from ({"member_name": m.name, "size_bytes": m.size, "block_no": block_no} for m in block.members)
-    yield from ({"member_name": name, "size_bytes": 0} for name in without_content)
 
+def map_runs(
+    rows: DataFrame,
+    keys: Sequence[str],
+    work: Callable[[Iterator[dict]], Iterable[dict]],
+    columns: Mapping[str, pa.DataType],
+) -> DataFrame:
+    """Stream each run of rows with equal ``keys`` through ``work``. The first key is a URL.
 
-def _runs(archive_url: str, block_no: int, names: list[str]) -> Iterator[dict]:
-    source, pending = partial(open_range, archive_url), set(names)
-    for block in sevenzip.read_directory(source)[0][block_no : block_no + 1]:
-        with sevenzip.open_block(source, block) as unpacked:
-            for member in block.members:
-                line_no = 1
-                for run in sevenzip.read_member(unpacked, member, _RUN_BYTES):
-                    if member.name in pending:
-                        yield {"file_name": member.name, "line_no": line_no, "line_text": run.removesuffix(b"\n")}
-                        line_no += run.count(b"\n")
-                pending.discard(member.name)
-                if not pending:
-                    return
-    raise sevenzip.ArchiveError("the archive changed after its directory was read")
+    The result has that URL, the ``columns`` that ``work`` yields, and ``error``, set in a last row if it failed.
+    """
+    url_column = keys[0]
+    schema = pa.schema({url_column: pa.string(), **columns, "error": pa.string()})
+
+    def results(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+        given = (row for batch in batches for row in batch.to_pylist())
+        for (url, *_), run in groupby(given, lambda row: [row[key] for key in keys]):
+            try:
+                yield from ({url_column: url, **row} for row in work(run))
+            except _FAILURES as error:
+                yield {url_column: url, "error": f"{type(error).__name__}: {error}"}
+
+    def in_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in batched(results(batches), _ROWS_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(list(some), schema)
+
+    return rows.mapInArrow(in_batches, from_arrow_schema(schema))
 
 
-def _request_each(
-    requests: DataFrame, fetch: Callable[..., Iterable[dict]], schema: pa.Schema, workers: int | None
+def request_each(
+    requests: DataFrame, fetch: Callable[..., Iterable[dict]], columns: Mapping[str, pa.DataType], workers: int | None
 ) -> DataFrame:
-    """Call ``fetch`` with the columns of each row, in ``workers`` tasks. The first column is the URL."""
-    url_column = schema.names[0]
+    """Call ``fetch`` with the columns of each of the distinct ``requests``, dealt out over ``workers`` tasks."""
+    tasks = workers or requests.sparkSession.sparkContext.defaultParallelism
+    return map_runs(requests.repartition(tasks), requests.columns, lambda run: fetch(**next(run)), columns)
 
-    def results(arguments: dict) -> Iterator[dict]:
-        origin = {url_column: arguments[url_column]}
-        try:
-            yield from (origin | row for row in fetch(**arguments))
-        except _FAILURES as error:
-            yield origin | {"error": f"{type(error).__name__}: {error}"}
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for arguments in batch.to_pylist() for row in results(arguments))
-        for some in batched(rows, _ROWS_PER_BATCH):
-            yield pa.RecordBatch.from_pylist(list(some), schema)
+def _page(url: str) -> Iterator[dict]:
+    def download() -> bytes:
+        with _open_at(url, 0) as stream:
+            return stream.read()
 
-    tasks = workers or requests.sparkSession.sparkContext.defaultParallelism
-    return requests.repartition(tasks).mapInArrow(run, from_arrow_schema(schema))
+    yield {"html": _with_retries(download).decode(errors="replace")}
 
 
 def fetch_listings(folders: DataFrame, workers: int | None = None) -> DataFrame:
     """Fetch the listing at each ``url``: page_id, url, fetched_at, html and error."""
-    pages = _request_each(folders.select("url").distinct(), _page, _PAGE, workers).withColumn("fetched_at", utc_now())
+    fetched = request_each(folders.select("url").distinct(), _page, {"html": pa.string()}, workers)
+    pages = fetched.withColumn("fetched_at", utc_now())
     return pages.select(F.xxhash64("url", "fetched_at").alias("page_id"), "url", "fetched_at", "html", "error")
-
-
-def read_directories(archives: DataFrame, workers: int | None = None) -> DataFrame:
-    """The members of the archive at each ``archive_url``: member_name, size_bytes, block_no and error."""
-    return _request_each(archives.select("archive_url").distinct(), _members, _MEMBER, workers)
-
-
-def unpack_members(members: DataFrame, workers: int | None = None) -> DataFrame:
-    """The content of ``members``, rows of ``read_directories``: archive_url, file_name, line_no, line_text, error.
-
-    The unit of work is a block, the least that can be unpacked on its own. For speed a row holds a run of
-    whole lines, numbered by the first of them.
-    """
-    blocks = members.dropna(subset=["block_no"]).groupBy("archive_url", "block_no")
-    runs = _request_each(blocks.agg(F.collect_set("member_name").alias("names")), _runs, _RUN, workers)
-    return runs.withColumn("line_text", F.col("line_text").cast("string"))

@@ -4,7 +4,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -120,14 +120,31 @@ def work_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark).rstrip('/')}/threadmill-{uuid.uuid4().hex}"
 
 
+def work_area(spark: SparkSession) -> AbstractContextManager[Location]:
+    """A new folder in the shared one, for data that is needed only during a block and is removed after it."""
+    return Location(spark, shared_folder(spark)).new_subfolder("threadmill-")
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them, partitioned as they are, where a lost executor cannot take them."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def spool(rows: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but as Parquet: readers can skip columns, and the planner knows the true size."""
-    folder = work_folder(rows.sparkSession)
+def spool(rows: DataFrame, area: Location | None = None) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet: readers can skip columns, and the planner knows the true size.
+
+    Rows that are kept in a work ``area`` go when it does.
+    """
+    folder = (area / uuid.uuid4().hex).uri if area else work_folder(rows.sparkSession)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for the length of a block. What a lost one held is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

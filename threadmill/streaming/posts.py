@@ -1,4 +1,4 @@
-"""Streams of single posts: cleaned, with their authors, with their first comments, and grouped into sessions."""
+"""Streams of single posts: cleaned, with their authors, and grouped into sessions."""
 
 from datetime import timedelta
 
@@ -6,21 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from threadmill.functions.times import interval_literal
 from threadmill.operators.changes import is_new_owned_post
 from threadmill.operators.cleaning import clean_posts
 from threadmill.operators.keys import KeySet, latest
 from threadmill.operators.metrics import has_comments
 from threadmill.operators.skew import balanced_join
-from threadmill.schemas import OWNER_KEY, POST_KEY, POSTS_XML
+from threadmill.schemas import OWNER_KEY, POST_FACTS, POST_KEY, POSTS_XML
 from threadmill.sinks.tables import VersionedTable
 from threadmill.sources.dumps import stream_dump
 from threadmill.sources.site_folders import SiteFolders
 from threadmill.storage import spool
 from threadmill.streaming.batches import event_time, for_each_batch, thin_repeats, to_parquet
 
-_CLOCK_CHANGE = timedelta(hours=2)
-
 
 def ingest_xml_posts(
     folders: SiteFolders, checkpoint: str, path: str, max_bytes_per_batch: int | None = None
@@ -55,57 +52,6 @@ def new_posts_with_authors(
     return for_each_batch(clean_posts(new_posts), checkpoint, deliver)
 
 
-def _each_once(stream: DataFrame, row_id: str, time_name: str, max_disorder: str) -> DataFrame:
-    """The dated rows without repeats, with their creation as the watermarked event time ``time_name``."""
-    return (
-        stream.dropna(subset=["created_at"])
-        .transform(thin_repeats, ["site", row_id])
-        .withColumn(time_name, event_time(F.col("created_at")))
-        .withWatermark(time_name, max_disorder)
-        .dropDuplicates(["site", row_id, time_name])
-    )
-
-
-def link_early_comments(
-    posts: DataFrame,
-    comments: DataFrame,
-    checkpoint: str,
-    path: str,
-    within: timedelta = timedelta(hours=24),
-    max_disorder: str = "1 hour",
-    lanes: int = 4,
-) -> DataStreamWriter:
-    """Append each comment written ``within`` of its post, with that post, to a Parquet folder.
-
-    Each stream must come in order of creation, give or take ``max_disorder``. Either may run ahead: rows are
-    forgotten only when the slower one has passed them. A post's comments are dealt out over ``lanes`` join
-    keys, each with a copy of the post, so that a flood of them on one post is shared by several tasks.
-    """
-    owned = posts.select(*POST_KEY, "owner_id", "created_at").dropna()
-    posted = _each_once(owned, "post_id", "post_time", max_disorder).select(
-        "*", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("lane")
-    )
-    attached = comments.select(*POST_KEY, "comment_id", "user_id", "created_at").dropna(subset=["post_id"])
-    commented = _each_once(attached, "comment_id", "comment_time", max_disorder).select(
-        "*", F.pmod(F.hash("comment_id"), F.lit(lanes)).alias("lane")
-    )
-    posted_at, post_time = F.col("post.created_at"), F.col("post_time")
-    in_time = F.col("comment.created_at").between(posted_at, posted_at + interval_literal(within))
-    # This looser bound tells Spark when to forget rows. Days added to an event time follow the session's zone.
-    in_reach = F.col("comment_time").between(post_time, post_time + interval_literal(within + _CLOCK_CHANGE))
-    same_post = [F.col(f"post.{name}") == F.col(f"comment.{name}") for name in (*POST_KEY, "lane")]
-    pairs = posted.alias("post").join(commented.alias("comment"), [*same_post, in_time, in_reach]).select(
-        "post.site",
-        "comment_id",
-        "post.post_id",
-        "owner_id",
-        F.col("user_id").alias("commenter_id"),
-        F.col("post.created_at").alias("posted_at"),
-        F.col("comment.created_at").alias("commented_at"),
-    )
-    return to_parquet(pairs, checkpoint, path)
-
-
 class PostingSessions:
     """Each owner's runs of posts that are at most ``gap`` apart.
 
@@ -129,9 +75,13 @@ class PostingSessions:
         """``posts`` must come in order of creation, give or take ``max_disorder``."""
         # Each task merges its posts into sessions before the shuffle, so a busy owner's are few rows by then.
         self.spark.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
-        owned = posts.select(*POST_KEY, "owner_id", "created_at", "comment_count").dropna(subset=["owner_id"])
         sessions = (
-            _each_once(owned, "post_id", "post_time", max_disorder)
+            posts.select(*POST_FACTS)
+            .dropna(subset=["owner_id", "created_at"])
+            .transform(thin_repeats, POST_KEY)
+            .withColumn("post_time", event_time(F.col("created_at")))
+            .withWatermark("post_time", max_disorder)
+            .dropDuplicates([*POST_KEY, "post_time"])
             .groupBy(*OWNER_KEY, F.session_window("post_time", f"{gap.total_seconds()} seconds"))
             .agg(
                 F.min("created_at").alias("started_at"),
