@@ -7,21 +7,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A tag, or else an unclosed '<' with the rest of its line, captured so that it can be put back. Passing over
-# that rest in one step keeps the time linear for lines full of '<'. The lookahead only speeds up the search.
-TAG_OR_UNCLOSED = r"(?=<)(?:<[^>\n]*+>|(<[^>\n]*+))"
+# that rest in one step keeps the time linear for lines full of '<'. The '<' is captured by looking back, so
+# that the pattern starts with a plain character, which is far quicker to search for.
+TAG_OR_UNCLOSED = r"<(?:[^>\n]*>|(?<=(<))([^\n]*))"
 
 # Inside a tag, a quoted attribute value may hold '>'.
 _REST_OF_TAG = r"""(?:[^>=]++|=\s*"[^"]*"|=\s*'[^']*'|=)*+>"""
 _CELL_START = rf"(?is)<td(?=[\s/>]){_REST_OF_TAG}"
 # HTML lets a cell go without its end tag; then the next cell, row or the end of the table closes it.
-_CELL = rf"{_CELL_START}(.*?)(?=</?(?:td|th|tr|table)[\s/>]|\z)"
+_CELL = rf"{_CELL_START}((?:[^<]+|<(?!/?(?:td|th|tr|table)[\s/>]))*+)"
 _COMMENT = r"(?s)<!--.*?-->"
 _NAMED_CHARACTERS = json.dumps({f"&{name}": text for name, text in html5.items() if name.endswith(";")})
 
 
 def strip_tags(text: Column) -> Column:
     """Delete each '<' through the nearest '>' unless a line feed lies between. Entities and all else stay."""
-    return F.regexp_replace(text, TAG_OR_UNCLOSED, "$1")
+    return F.regexp_replace(text, TAG_OR_UNCLOSED, "$1$2")
 
 
 def decode_characters(text: Column, *, named: bool = True) -> Column:

@@ -15,18 +15,26 @@ _NEXT_ATTRIBUTE = r"""\G(?:\s*<row)?\s+([^\s=/>]+\s*=\s*(?:"[^"]*"|'[^']*'))"""
 
 
 def parse_record(line: Column, attributes: Iterable[str]) -> Column:
-    """Parse a line into a struct to be read with ``is_record`` and ``attribute``.
+    """Parse a line into a struct to be read with ``is_record`` and ``attribute``."""
+    opens_row = F.substring_index(line, "=", 1).rlike(f"^[{_WHITE_SPACE}]*<row[{_WHITE_SPACE}/>]")
+    schema = StructType([StructField(_PREFIX + name, StringType()) for name in (*attributes, _END_MARK)])
+    return F.from_xml(F.when(opens_row, _with_end_mark(line)), schema, _OPTIONS)
+
 
-    Spark's XML parser stops at the end of the first element and overlooks whatever follows. So a mark is
-    put just before the line's last closing: the parser meets it only if that element fills the line.
+def _with_end_mark(line: Column) -> Column:
+    """The line with a mark just before its final '/>' or '</row>'; null if it ends in neither.
+
+    Spark's XML parser stops at the end of the first element and overlooks whatever follows, so it meets the
+    mark only if that element fills the line. The line is cut by bytes: counting or trimming its characters
+    would take longer than parsing it.
     """
-    text = F.btrim(line, F.lit(_WHITE_SPACE))
-    marked = F.when(
-        text.endswith("/>"), F.concat(F.left(text, F.length(text) - 2), F.lit(f' {_END_MARK}="1"/>'))
-    ).otherwise(F.regexp_replace(text, r"</row\s*>\z", f"<{_PREFIX}{_END_MARK}>1</{_PREFIX}{_END_MARK}></row>"))
-    opens_row = F.left(text, F.lit(5)).isin([f"<row{after}" for after in _WHITE_SPACE + "/>"])
-    schema = StructType([StructField(_PREFIX + name, StringType()) for name in (*attributes, _END_MARK)])
-    return F.from_xml(F.when(opens_row, marked), schema, _OPTIONS)
+    after_slash = F.substring_index(line, "/", -1)
+    bytes_before = F.octet_length(line) - F.octet_length(after_slash) - 1
+    marked_end = F.when(after_slash.rlike(rf"^>[{_WHITE_SPACE}]*\z"), f' {_END_MARK}="1"/>').when(
+        after_slash.rlike(rf"^row[{_WHITE_SPACE}]*>[{_WHITE_SPACE}]*\z"),
+        f"{_PREFIX}{_END_MARK}>1</{_PREFIX}{_END_MARK}></row>",
+    )
+    return F.concat(F.substr(line.cast("binary"), F.lit(1), bytes_before).cast("string"), marked_end)
 
 
 def is_record(parsed: Column) -> Column:
@@ -39,7 +47,7 @@ def attribute(parsed: Column, name: str) -> Column:
 
 
 def may_have_other_attributes(line: Column, known: Iterable[str]) -> Column:
-    """A cheap test that is false only for lines in which no name but the ``known`` stands before an '="' or "='"."""
+    """A cheap test that is false only if every quoted value on the line follows one of the ``known`` names."""
     after_no_known_name = "".join(f"(?<! {re.escape(name)}=)" for name in known)
     return line.rlike(rf"""=(?=\s*["']){after_no_known_name}""")
 

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from threadmill.functions.markup import TAG_OR_UNCLOSED, strip_tags
 
-# The escapes that the sites write into bodies.
-_ESCAPES = {"&lt;": "<", "&gt;": ">", "&amp;": "&", "&quot;": '"', "&#39;": "'"}
-_ESCAPE = re.compile("|".join(_ESCAPES))
+# The escapes that the sites write into bodies. With the ampersand's undone last, none is undone twice.
+_ESCAPES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&amp;": "&"}
+_REPLACEMENTS = _ESCAPES | dict.fromkeys("\t\r\n", " ")
 _TAG = re.compile(TAG_OR_UNCLOSED)
-_BLANKS = re.compile(r"[ \t\r\n]{2,}|[\t\r\n]")
+_SPACES = re.compile("  +")
 
 
 def drop_ownerless(posts: DataFrame) -> DataFrame:
@@ -39,5 +39,7 @@ def apply_cleaner(
 
 def readable_text(body: str) -> str:
     """A cleaner for ``apply_cleaner``: strips tags, undoes the common escapes and collapses white space."""
-    unescaped = _ESCAPE.sub(lambda escape: _ESCAPES[escape[0]], _TAG.sub(r"\1", body))
-    return _BLANKS.sub(" ", unescaped).strip(" ")
+    text = _TAG.sub(r"\1\2", body)
+    for old, new in _REPLACEMENTS.items():
+        text = text.replace(old, new)
+    return _SPACES.sub(" ", text).strip(" ")

@@ -57,8 +57,9 @@ def _transfers(links: DataFrame, damping: float) -> DataFrame:
     given something, the pool is given the part of it that this user will not pass on.
     """
     handed_out = links.groupBy("site", "source").agg(F.sum("weight").alias("total"))
+    both_ends = F.stack(F.lit(2), "source", F.lit(True), "target", F.lit(False))
     users = checkpoint(
-        links.select("site", F.stack(F.lit(2), "source", F.lit(True), "target", F.lit(False)).alias("target", "hands_on"))
+        links.select("site", both_ends.alias("target", "hands_on"))
         .groupBy("site", "target")
         .agg(F.when(F.bool_or("hands_on"), 1 - damping).otherwise(1.0).alias("to_pool"))
     )

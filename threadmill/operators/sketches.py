@@ -81,6 +81,6 @@ def heavy_posters(posts: DataFrame, share: float = 0.002) -> DataFrame:
     """All owners with at least ``share`` of the owned posts, and none with less than half of that."""
     owner = F.concat(F.col("owner_id").cast("string"), F.lit(":"), "site")
     parts = F.split("value", ":", 2)
-    return frequent_values(drop_ownerless(posts), owner, 0.75 * share).select(
+    return frequent_values(drop_ownerless(posts), owner, 0.75 * share, error=share / 27).select(
         parts[1].alias("site"), parts[0].cast("bigint").alias("owner_id"), F.col("n_rows").alias("approx_posts")
     )

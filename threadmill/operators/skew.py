@@ -20,13 +20,13 @@ _MIN_SALTS = 64
 _SKETCH_MERGERS = 256
 
 
-def frequent_values(rows: DataFrame, value: Column, share: float) -> DataFrame:
+def frequent_values(rows: DataFrame, value: Column, share: float, error: float) -> DataFrame:
     """The values that fill at least ``share`` of the rows by a frequent-items sketch, with ``n_rows``.
 
-    Counts are off by at most a twentieth of that share of all rows. Only sketches are shuffled, and they are
+    Counts are too high by at most the share ``error`` of all rows. Only sketches are shuffled, and they are
     merged in two steps so that no task receives one from every input split.
     """
-    tracked = F.lit(int(60 / share))
+    tracked = F.lit(int(3 / error))
     sketches = rows.groupBy(F.spark_partition_id() % _SKETCH_MERGERS).agg(
         F.call_function("approx_top_k_accumulate", value, tracked).alias("sketch"), F.count("*").alias("total")
     )
@@ -54,7 +54,7 @@ class HotKeys:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
         """Find the hot keys in one scan of the key columns."""
-        frequent = frequent_values(rows.select(*keys), F.xxhash64(*keys), HOT_SHARE)
+        frequent = frequent_values(rows.select(*keys), F.xxhash64(*keys), HOT_SHARE, error=HOT_SHARE / 2)
         hot = frequent.where(F.col("n_rows") >= MIN_HOT_ROWS).collect()
         salts = max(_MIN_SALTS, shuffle_partitions(rows.sparkSession))
         return cls(tuple(keys), tuple(sorted(row.value for row in hot)), salts)
