@@ -16,6 +16,9 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "4",
         # A zone with summer time shows any result that depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
+        # With so few rows the JVM's optimizing compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.memory": "3g",
     }
     session = get_session("local[4]", settings)
     session.sparkContext.setLogLevel("ERROR")

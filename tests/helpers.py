@@ -29,7 +29,7 @@ def table(spark, name, rows):
     """One of the typed tables. Rows are on site 'a' unless they say otherwise, and times may be text."""
 
     def typed(row):
-        return {key: at(value) if key.endswith("_at") and isinstance(value, str) else value for key, value in row.items()}
+        return row | {key: at(value) for key, value in row.items() if key.endswith("_at") and isinstance(value, str)}
 
     return frame(spark, TABLES[name], [{"site": "a", **typed(row)} for row in rows])
 
@@ -56,6 +56,10 @@ def dump_lines(spark, files):
     return frame(spark, TABLES["dump_lines"], rows[::-1])
 
 
+def staged_content(file):
+    return b"".join(piece.read_bytes() for piece in sorted(Path(file.path.removeprefix("file:")).glob("part-*")))
+
+
 def rows_of(result, *columns):
     """The rows as a multiset of tuples, so that order does not matter but repeats do."""
     return bag(*(result.select(*columns) if columns else result).collect())

@@ -1,12 +1,21 @@
 """The commands, run end to end on one small site."""
 
+from datetime import date
+from pathlib import Path
+
 import pytest
 
 from tests.archives import write_archive
-from tests.helpers import bag, rows_of
-from threadmill.cli import main
-from threadmill.schemas import USER_KEY
+from tests.helpers import at, bag, change, comment, post, rows_of, table, user
+from threadmill.cli import COMMANDS, main
+from threadmill.jobs.refresh import FedTable, OwnerTotals, ProfileHistory, UserStats
+from threadmill.schemas import POST_KEY, USER_KEY
 from threadmill.sinks.tables import KeyedTable, VersionedTable
+from threadmill.sinks.topics import FolderTopic
+from threadmill.sources.tables import table_path
+from threadmill.streaming.comments import EarlyComments
+from threadmill.streaming.metrics import DailyPostCounts, RecentPostCounts
+from threadmill.streaming.posts import PostingSessions
 
 SITE = {
     "Users.xml": b'<users>\n<row Id="1" DisplayName="Ann" />\n<row Id="2" />\n</users>',
@@ -28,12 +37,33 @@ def staged(tmp_path):
     return ["--data-folder", tmp_path / "data"]
 
 
+@pytest.fixture(scope="module")
+def tables(spark, tmp_path_factory):
+    """User 1 has a post in the dump. The feeds delete it, give user 2 a post, and add user 3."""
+    content = {
+        "site_users": [user(1, last_access_at="2024-05-30"), user(2)],
+        "site_posts": [post(7, 1, "2024-05-20 10:00", 1)],
+        "site_comments": [comment(1, 7, 2, "2024-05-20 11:00")],
+        "post_feed": [
+            change(1, "delete", "2024-06-02", post(7, None)),
+            change(2, "insert", "2024-06-03", post(8, 2, "2024-06-03")),
+        ],
+        "user_feed": [change(1, "insert", "2024-06-02", user(3))],
+    }
+    folder = str(tmp_path_factory.mktemp("tables"))
+    for name, rows in content.items():
+        table(spark, name, rows).coalesce(1).write.parquet(table_path(folder, name))
+    return ["--tables", folder]
+
+
 @pytest.fixture
 def to_database(database, table_name):
     return ["--jdbc-url", database.url, "--table", table_name, "--connections", 2]
 
 
-def test_launch_reports_a_missing_archive_and_delivers_the_others(spark, run, tmp_path, database, table_name, to_database):
+def test_launch_reports_a_missing_archive_and_delivers_the_others(
+    spark, run, tmp_path, database, table_name, to_database
+):
     urls = [write_archive(spark, tmp_path / "a.7z", SITE), tmp_path / "missing.7z"]
     assert run("launch", *urls, "--staging-root", tmp_path, *to_database, *RULE_OPTIONS) == 1
     delivered = database.read(table_name, "user_id")
@@ -107,3 +137,87 @@ def test_load_and_append(spark, run, staged, path, database, table_name, to_data
 def test_plan(spark, run, data_dir, path):
     run("plan", "post_totals", "--tables", data_dir, "--output", path)
     assert spark.read.parquet(path).where("scope = 'all'").count() == 1
+
+
+def test_a_report_takes_another_time_and_a_replay_refuses_it(spark, run, tables, path):
+    run("plan", "user_post_stats", *tables, "--as-of", "2025-01-01", "--output", path)
+    assert rows_of(spark.read.parquet(path), "total_posts", "posts_last_n_days") == bag((1, 0), (0, 0))
+    with pytest.raises(SystemExit, match="--as-of"):
+        run("plan", "upsert_user_stats", *tables, "--days", 3)
+
+
+def test_schema_and_quarantine(spark, run, staged, tmp_path, path):
+    # The faulty line is made up for the test.
+    (tmp_path / "data/a/Votes.xml").write_text('<row Id="x" />')
+    run("schema", *staged, "--output", f"{path}/schema")
+    assert rows_of(spark.read.parquet(f"{path}/schema").where("attribute_name = 'Id'"), "inferred_type") == bag(
+        ("bigint",), ("bigint",), ("string",)
+    )
+    run("quarantine", *staged, "--output", path)
+    assert rows_of(VersionedTable(spark, path).read().dropna(), "file_name", "reason") == bag(("Votes.xml", "bad_id"))
+
+
+@pytest.mark.parametrize("words", [["posts-of", "a", 1], ["sql", "SELECT post_id FROM cleaned_posts"]])
+def test_lookups(spark, run, tables, path, words):
+    run(*words, *tables, "--output", path)
+    assert rows_of(spark.read.parquet(path), "post_id") == bag((7,))
+
+
+def test_snapshot_and_backfill_share_a_table(spark, run, tables, path):
+    run("snapshot", *tables, "--output", path, *RULE_OPTIONS)
+    run("backfill", "2024-05-01", "2024-05-21", *tables, "--output", path)
+    assert rows_of(VersionedTable(spark, path).read(), "run_date", "user_id", "total_posts") == bag(
+        (date(2024, 5, 21), 1, 1), (date(2024, 6, 1), 1, 1), (date(2024, 6, 1), 2, 0)
+    )
+
+
+def test_upsert(run, tables, database, table_name, to_database):
+    run("upsert", *tables, *to_database, *RULE_OPTIONS, "--seen-since", "2024-05-01")
+    assert rows_of(database.read(table_name, "user_id"), "user_id", "total_posts") == bag((1, 1))
+
+
+def test_the_commands_that_apply_feeds(spark, run, tables, path):
+    run("refresh", *tables, "--output", f"{path}/stats", *RULE_OPTIONS)
+    stats = UserStats(spark, f"{path}/stats").metrics.read()
+    assert rows_of(stats, "user_id", "total_posts") == bag((1, 0), (2, 1), (3, 0))
+    run("merge-posts", *tables, "--output", f"{path}/posts")
+    assert rows_of(FedTable(spark, f"{path}/posts", POST_KEY).read(), "post_id") == bag((8,))
+    run("profile-history", *tables, "--output", path)
+    assert rows_of(ProfileHistory(spark, path).periods.read(), "user_id", "valid_from") == bag((3, at("2024-06-02")))
+
+
+@pytest.mark.parametrize(
+    "command, result, owner_id",
+    [
+        ("stream-sessions", PostingSessions, 1),
+        ("stream-early-comments", lambda spark, path: EarlyComments(spark, path).pairs, 1),
+        ("stream-changes", lambda spark, path: OwnerTotals(spark, path).totals, 2),
+        ("stream-new-posts", lambda spark, path: VersionedTable(spark, f"{path}/posts"), 2),
+        ("stream-daily-counts", lambda spark, path: DailyPostCounts(spark, path).counts, 2),
+        ("stream-recent-counts", lambda spark, path: RecentPostCounts(spark, path, 30), 2),
+    ],
+)
+def test_streams_over_typed_tables(spark, run, tables, path, command, result, owner_id):
+    run(command, *tables, "--output", path)
+    assert rows_of(result(spark, path).read(), "owner_id") == bag((owner_id,))
+
+
+def test_streamed_totals_reach_a_database_and_a_topic(spark, run, tables, path, database, table_name, to_database):
+    run("stream-totals", *tables, *to_database, "--output", f"{path}/totals")
+    assert rows_of(database.read(table_name, "owner_id"), "owner_id", "total_posts") == bag((1, 1))
+    run("stream-publish", *tables, "--topic-folder", path, "--output", f"{path}/publish")
+    assert rows_of(FolderTopic(spark, path).read(), "msg_key") == bag(("a:1",))
+
+
+def test_streams_from_xml_and_from_a_topic(spark, run, staged, path, table_name):
+    run("stream-xml-posts", *staged, "--output", f"{path}/xml")
+    assert rows_of(spark.read.parquet(f"{path}/xml/posts"), "post_id") == bag((7,))
+    run("publish", *staged, "--topic-folder", path, *RULE_OPTIONS)
+    to_catalog = ["--database", table_name, "--table", "users", "--location", f"{path}/database"]
+    run("subscribe-catalog", "--topic-folder", path, *to_catalog, "--output", f"{path}/subscriber")
+    assert rows_of(spark.table(f"{table_name}.users"), "user_id", "total_posts") == bag((1, 1), (2, 0))
+
+
+def test_every_command_is_documented():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert [name for name in COMMANDS if f"`{name}`" not in readme] == []

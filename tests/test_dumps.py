@@ -1,12 +1,11 @@
 """Staging, reading and checking dump files. The broken XML in here is made up for the tests."""
 
 from dataclasses import replace
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import RULES, Stop, at, bag, dump_lines, rows_of, stop
+from tests.helpers import RULES, Stop, at, bag, dump_lines, rows_of, staged_content, stop
 from threadmill.jobs import enrichment, loading
 from threadmill.jobs.staging import stage_lines
 from threadmill.operators.dump_lines import audit_files, judge_lines, profile_attributes
@@ -18,7 +17,7 @@ from threadmill.storage import Location
 
 
 def stored_text(file):
-    return b"".join(piece.read_bytes() for piece in sorted(Path(file.path.removeprefix("file:")).glob("part-*"))).decode()
+    return staged_content(file).decode()
 
 
 def write_plain(tmp_path, site, name, lines):
@@ -63,9 +62,10 @@ def test_a_restart_completes_only_the_unfinished_files(spark, folders, monkeypat
 
 
 def test_a_file_staged_again_supersedes_its_earlier_delivery(spark, folders):
-    stage_lines(dump_lines(spark, {("a", "Posts.xml"): ["old"]}), folders)
+    (old,) = stage_lines(dump_lines(spark, {("a", "Posts.xml"): ["old"]}), folders)
     stage_lines(dump_lines(spark, {("a", "Posts.xml"): ["new"]}), folders, again=True)
     assert [stored_text(file) for file in folders.files()] == ["new\n"]
+    assert folders.unused_folders() == [f"file:{old.path}"]
 
 
 def test_a_large_plain_file_is_split_and_keeps_its_order(spark, folders, tmp_path):

@@ -91,7 +91,8 @@ def test_readable_text():
 def test_registering_views_again_replaces_them(spark):
     people = table(spark, "site_users", [user(1)])
     register_views(people, table(spark, "site_posts", []), RULES)
-    register_views(people, table(spark, "site_posts", [post(1, 1, "2024-05-30", body="<p>x</p>"), post(2, None)]), RULES)
+    written = [post(1, 1, "2024-05-30", body="<p>x</p>"), post(2, None)]
+    register_views(people, table(spark, "site_posts", written), RULES)
     assert rows_of(spark.sql("SELECT Number_of_posts_in_the_last_10_days FROM enriched_users")) == bag((1,))
     assert rows_of(spark.sql("SELECT body_text FROM cleaned_posts JOIN users ON owner_id = user_id")) == bag(("x",))
 
@@ -131,7 +132,9 @@ def test_rolling_activity_equals_brute_force_for_quiet_and_busy_owners(spark, li
     def moment():
         return at("2024-03-01") + timedelta(days=rng.choice([10, rng.randrange(40)]), microseconds=rng.randrange(2))
 
-    written = [post(n, rng.choice([1, 1, 1, rng.randrange(50)]), moment(), rng.choice([None, 0, 1])) for n in range(1600)]
+    written = [
+        post(n, rng.choice([1, 1, 1, rng.randrange(50)]), moment(), rng.choice([None, 0, 1])) for n in range(1600)
+    ]
     ignored = [post(-1, None, "2024-03-01", 1), post(-2, 1, None, 1), *written[:20]]
 
     def by_brute_force(this):

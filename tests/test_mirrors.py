@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.archives import read_with_library, write_archive, write_solid_archive
-from tests.helpers import RULES, at, bag, rows_of, table
+from tests.helpers import RULES, at, bag, dump_lines, rows_of, staged_content, table
 from threadmill.jobs import enrichment, staging
 from threadmill.operators import listings
 from threadmill.sinks.tables import VersionedTable
@@ -45,10 +45,7 @@ def unpack(url):
 
 
 def staged_bytes(folders):
-    def content(file):
-        return b"".join(piece.read_bytes() for piece in sorted(Path(file.path.removeprefix("file:")).glob("part-*")))
-
-    return {(file.site, file.file_name): content(file) for file in folders.files()}
+    return {(file.site, file.file_name): staged_content(file) for file in folders.files()}
 
 
 def damage(url, offset):
@@ -173,6 +170,14 @@ def test_only_changed_sites_are_reloaded(spark, tmp_path, folders, path):
     )
 
 
+def test_a_site_keeps_its_rows_if_its_new_archive_lacks_the_users(spark, folders, path):
+    loader = enrichment.SiteLoader(folders, path, RULES)
+    for size, names in (("2K", ["Posts.xml", "Users.xml"]), ("1K", ["Posts.xml"])):
+        pages = table(spark, "listing_pages", [page(1, 1, listing(("a.7z", "-", size)))])
+        loader.reload_changed(pages, unpacked=dump_lines(spark, {("a", name): ['<row Id="1" />'] for name in names}))
+    assert rows_of(loader.users.read(), "site", "user_id", "load_no") == bag(("a", 1, 1))
+
+
 def test_the_newest_usable_copy_of_a_site_is_chosen(spark):
     may, june, july = (f"01-{month}-2024 00:00" for month in ("May", "Jun", "Jul"))
     pages = [

@@ -61,7 +61,8 @@ def test_comments_are_predicted_better_than_by_their_share(spark, data_dir, all_
     commented, is_past = known.comment_count > 0, known.created_at < CUTOFF
     predicted = insights.predict_post_comments(spark, data_dir).toPandas().set_index(POST_KEY)
     assert predicted.has_comments.to_dict() == commented[~is_past].to_dict()
-    assert log_loss(predicted.has_comments, predicted.probability) < log_loss(predicted.has_comments, commented[is_past].mean())
+    loss_of_a_constant = log_loss(predicted.has_comments, commented[is_past].mean())
+    assert log_loss(predicted.has_comments, predicted.probability) < loss_of_a_constant
 
 
 def test_the_outcomes_of_scored_posts_do_not_affect_their_chances(spark):
@@ -126,7 +127,9 @@ def test_words_lead_to_their_tags_and_nothing_leads_to_the_common_ones(spark):
     topics = {"oven": "baking", "sail": "boats", "chord": "music", "comet": "space"}
     words = ["oven"] * 60 + ["sail"] * 50 + ["chord"] * 40 + ["comet"] * 30
     training = [
-        post(n, 1, "2023-01-01", post_type=1, body=f"<p>the {word} {rng.randrange(50)}</p>", tag_list=f"<{topics[word]}>")
+        post(
+            n, 1, "2023-01-01", post_type=1, body=f"<p>the {word} {rng.randrange(50)}</p>", tag_list=f"<{topics[word]}>"
+        )
         for n, word in enumerate(words)
     ]
     scored = [
@@ -136,7 +139,8 @@ def test_words_lead_to_their_tags_and_nothing_leads_to_the_common_ones(spark):
     ]
 
     def suggestions(posts):
-        return {row.post_id: (row.suggested_tags, row.hit) for row in suggest_tags(table(spark, "site_posts", posts), CUTOFF).collect()}
+        result = suggest_tags(table(spark, "site_posts", posts), CUTOFF)
+        return {row.post_id: (row.suggested_tags, row.hit) for row in result.collect()}
 
     assert suggestions(training + scored) == {
         900: (["space", "baking", "boats"], True),

@@ -116,7 +116,11 @@ def test_tallies_skip_a_repeated_delivery_also_after_compaction(spark, path, row
 
 
 def test_values_survive_the_database(spark, database, table_name):
-    values = [(-(2**63), " it's 😀 " * 9000, at("2024-03-10 02:30:00.123456")), (None, None, None), (2**63 - 1, "", None)]
+    values = [
+        (-(2**63), " it's 😀 " * 9000, at("2024-03-10 02:30:00.123456")),
+        (None, None, None),
+        (2**63 - 1, "", None),
+    ]
     database.append(frame(spark, "id long, Text string, moment timestamp_ntz", values), table_name)
     assert rows_of(database.read(table_name, "id")) == bag(*values)
 
@@ -198,6 +202,7 @@ def test_a_catalog_upsert_never_goes_back_to_an_older_version(spark, rows):
     stored.upsert(rows(*(("a", n, 5) for n in range(6))), ["site", "id"], ["value"], buckets=3)
     stored.upsert(rows(("a", 0, 4), ("a", 1, 6), ("a", 1, 7), ("b", 0, 1)), ["site", "id"], ["value"], buckets=50)
     assert rows_of(stored.read()) == bag(("a", 1, 7), ("b", 0, 1), *(("a", n, 5) for n in (0, 2, 3, 4, 5)))
+    assert rows_of(spark.read.parquet(*stored.unused_folders()).where("id < 2"), "value") == bag((5,), (5,))
 
 
 def test_later_messages_have_higher_offsets(spark, path):
@@ -205,13 +210,18 @@ def test_later_messages_have_higher_offsets(spark, path):
     assert topic.read().isEmpty()
     for value in ("first", "second"):
         topic.publish(frame(spark, "msg_key string, msg_value string", [(None, None), ("k", value)]))
-    received = topic.read().where("msg_key = 'k'").orderBy("msg_offset")
-    assert [(row.topic, row.msg_value) for row in received.collect()] == [("Analytics", "first"), ("Analytics", "second")]
+    received = topic.read().where("msg_key = 'k'").orderBy("msg_offset").collect()
+    assert [(row.topic, row.msg_value) for row in received] == [("Analytics", "first"), ("Analytics", "second")]
 
 
 def test_kafka_gets_key_and_value_as_strings(spark, monkeypatch):
     saved = []
     monkeypatch.setattr(DataFrameWriter, "save", lambda writer, **options: saved.append((writer._df.dtypes, options)))
     KafkaTopic(spark, "one:9092,two:9092").publish(frame(spark, "msg_key string, msg_value string", []))
-    options = {"format": "kafka", "mode": "append", "kafka.bootstrap.servers": "one:9092,two:9092", "topic": "Analytics"}
+    options = {
+        "format": "kafka",
+        "mode": "append",
+        "kafka.bootstrap.servers": "one:9092,two:9092",
+        "topic": "Analytics",
+    }
     assert saved == [([("key", "string"), ("value", "string")], options)]

@@ -14,7 +14,10 @@ from threadmill.operators import sketches
 @pytest.fixture(scope="module")
 def written():
     rng = random.Random(12)
-    busy = [post(n, rng.randrange(2**40, 2**40 + 30_000), at("2023-12-01") + timedelta(rng.random() * 70)) for n in range(60_000)]
+    busy = [
+        post(n, rng.randrange(2**40, 2**40 + 30_000), at("2023-12-01") + timedelta(rng.random() * 70))
+        for n in range(60_000)
+    ]
     sparse = [post(1, 1, at(day), site="b") for day in ("1969-12-30", "2024-01-01", "2024-01-01", "2031-01-01")]
     return [*busy, *sparse, post(2, None, at("2022-01-01"), site="b"), post(3, 1, None, site="c")]
 
@@ -25,7 +28,8 @@ def assert_close(result, exact):
 
 
 def dated(written):
-    return [(p.get("site", "a"), p["owner_id"], p["created_at"].date()) for p in written if p["owner_id"] and p["created_at"]]
+    counted = (p for p in written if p["owner_id"] and p["created_at"])
+    return [(p.get("site", "a"), p["owner_id"], p["created_at"].date()) for p in counted]
 
 
 def test_posters_per_period(spark, written):
@@ -33,7 +37,8 @@ def test_posters_per_period(spark, written):
     for site, owner, day in dated(written):
         for period in (f"{day:%Y-%m}", f"{day:%Y}", "all"):
             exact[site, period].add(owner)
-    assert_close(sketches.posters_per_period(sketches.monthly_poster_sketches(table(spark, "site_posts", written))), exact)
+    monthly = sketches.monthly_poster_sketches(table(spark, "site_posts", written))
+    assert_close(sketches.posters_per_period(monthly), exact)
 
 
 @pytest.mark.parametrize("days", [1, 14])

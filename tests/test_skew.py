@@ -62,10 +62,12 @@ def test_joins_that_keep_unmatched_lookup_rows_are_refused(facts):
 def test_running_aggregates_equal_those_of_a_window(facts, include_current, order):
     value = F.col("value")
     columns = {"sum": ordered.running_sum(value), "max": ordered.running_max(value), "min": ordered.running_min(value)}
-    result = ordered.with_running(facts, HotKeys.of(facts, ["key"]), [order("id")], columns, include_current=include_current)
+    groups = HotKeys.of(facts, ["key"])
+    result = ordered.with_running(facts, groups, [order("id")], columns, include_current=include_current)
     window = Window.partitionBy("key").orderBy(order("id"))
     window = window.rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
-    assert rows_of(result) == rows_of(facts.select("*", *(total(value).over(window) for total in (F.sum, F.max, F.min))))
+    expected = facts.select("*", *(total(value).over(window) for total in (F.sum, F.max, F.min)))
+    assert rows_of(result) == rows_of(expected)
 
 
 def test_the_median_is_exact(facts):

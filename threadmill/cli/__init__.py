@@ -1,262 +1,22 @@
 """The command line. Each command builds its job's arguments and calls it."""
 
 import logging
-import os
-from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
-from typing import get_args
+from argparse import ArgumentParser
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
-from threadmill.functions.urls import WANTED_MEMBERS, exactly
-from threadmill.jobs import delivery, enrichment, loading, staging
-from threadmill.operators.dump_lines import audit_files
-from threadmill.plans import all_plans
-from threadmill.rules import LastPost, MetricRules, Missing, WindowStart
-from threadmill.schemas import LAYOUTS, DumpLayout, Field, Kind
+from threadmill.cli import dumps, streams, tables
 from threadmill.session import get_session
-from threadmill.sinks.catalog import CatalogTable
-from threadmill.sinks.database import PASSWORD_VARIABLE, Database
-from threadmill.sinks.tables import VersionedTable
-from threadmill.sinks.topics import DEFAULT_TOPIC, FolderTopic, KafkaTopic, Topic
-from threadmill.sources.site_folders import SiteFolders
-from threadmill.streaming.metrics import EnrichedUsers
-from threadmill.streaming.topics import subscribe_database
 
-log = logging.getLogger("threadmill")
-
-
-def _stage(spark: SparkSession, args: Namespace) -> int:
-    """Download every archive on the given mirror listings and unpack it into the site folders."""
-    listing_urls, folders = staging.url_table(spark, args.urls, "url"), SiteFolders.under(spark, args.staging_root)
-    wanted = exactly(args.member) if args.member else WANTED_MEMBERS
-    return _report(staging.stage_mirrors(listing_urls, folders, args.workers, wanted))
-
-
-def _audit(spark: SparkSession, args: Namespace) -> int:
-    """Check that every staged site has its three files, complete and not empty."""
-    folders, status = SiteFolders(spark, args.data_folder), 0
-    for file in audit_files(folders.read_lines(folders.files())).where("status <> 'ok'").toLocalIterator():
-        log.error("%s/%s is %s", file.site, file.file_name, file.status.replace("_", " "))
-        status = 1
-    return status
-
-
-def _launch(spark: SparkSession, args: Namespace) -> int:
-    """Stage the given archives, enrich their users and append them to a SQL table."""
-    archives, folders = staging.url_table(spark, args.urls), SiteFolders.under(spark, args.staging_root)
-    database, rules = _database(spark, args), _rules(args)
-    staged = enrichment.archives_to_database(archives, folders, database, rules, args.table, workers=args.workers)
-    return _report(staged)
-
-
-def _reload(spark: SparkSession, args: Namespace) -> int:
-    """Look at the given mirror listings and load the sites whose archives have changed."""
-    loader = enrichment.SiteLoader(SiteFolders.under(spark, args.staging_root), args.output, _rules(args))
-    pages = staging.fetch_listings(staging.url_table(spark, args.urls, "url"), args.workers)
-    return _report(loader.reload_changed(pages, workers=args.workers).with_failed_listings(pages))
-
-
-def _enrich(spark: SparkSession, args: Namespace) -> None:
-    """Enrich the users of all staged sites and append them to a SQL table."""
-    enrichment.xml_to_database(SiteFolders(spark, args.data_folder), _database(spark, args), _rules(args), args.table)
-
-
-def _catalog(spark: SparkSession, args: Namespace) -> None:
-    """Enrich the users of all staged sites and append them to a catalog table."""
-    rules = _rules(args)
-    enriched = enrichment.enrich_from_xml(SiteFolders(spark, args.data_folder), rules)
-    delivery.append_run(enriched, CatalogTable(spark, args.database, args.table, args.location), rules)
-
-
-def _publish(spark: SparkSession, args: Namespace) -> None:
-    """Enrich the users of all staged sites and send them to a topic."""
-    rules = _rules(args)
-    enriched = enrichment.enrich_from_xml(SiteFolders(spark, args.data_folder), rules)
-    delivery.publish_users(enriched, _topic(spark, args), rules)
-
-
-def _subscribe(spark: SparkSession, args: Namespace) -> None:
-    """Append the topic's valid new messages to a SQL table, and keep the others as rejects."""
-    rejects = VersionedTable(spark, f"{args.output}/rejects")
-    received, checkpoint = _topic(spark, args).read_stream(), f"{args.output}/checkpoint"
-    _follow(subscribe_database(received, checkpoint, _database(spark, args), args.table, rejects), args)
-
-
-def _stream(spark: SparkSession, args: Namespace) -> None:
-    """Keep a table of enriched users current while new Users and Posts files land in the site folders."""
-    enriched = EnrichedUsers(spark, args.output, lambda: MetricRules(args.as_of or datetime.now(UTC), args.days))
-    _follow(enriched.writer_from_xml(SiteFolders(spark, args.data_folder), args.max_bytes_per_batch), args)
-
-
-def _load_sites(spark: SparkSession, args: Namespace) -> None:
-    """Enrich the staged sites into a Parquet table, skipping those that an earlier run finished."""
-    enrichment.SiteLoader(SiteFolders(spark, args.data_folder), args.output, _rules(args)).load_pending()
-
-
-def _load(spark: SparkSession, args: Namespace) -> None:
-    """Load one dump file of every site into a Parquet table."""
-    layout = _layout(args)
-    loading.load_dump(SiteFolders(spark, args.data_folder), layout, args.output, all_attributes=not layout.fields)
-
-
-def _append(spark: SparkSession, args: Namespace) -> None:
-    """Append one dump file of every site to a SQL table."""
-    folders, layout = SiteFolders(spark, args.data_folder), _layout(args)
-    loading.append_dump(folders, layout, _database(spark, args), args.table, all_attributes=not layout.fields)
-
-
-def _tables(spark: SparkSession, args: Namespace) -> None:
-    """Write the posts, users, comments and votes of all staged sites as the typed tables that plans read."""
-    loading.write_typed_tables(SiteFolders(spark, args.data_folder), args.output)
-
-
-def _plan(spark: SparkSession, args: Namespace) -> None:
-    """Run a ready-made plan over a folder of typed tables; show its first rows or write it as Parquet."""
-    result = all_plans()[args.name](spark, args.tables)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show()
-
-
-def _follow(writer: DataStreamWriter, args: Namespace) -> None:
-    trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
-    writer.trigger(**trigger).start().awaitTermination()
-
-
-def _rules(args: Namespace) -> MetricRules:
-    return MetricRules(args.as_of or datetime.now(UTC), args.days, args.window_start, args.last_post, args.missing)
-
-
-def _database(spark: SparkSession, args: Namespace) -> Database:
-    options = dict(option.split("=", 1) for option in args.jdbc_option)
-    return Database(spark, args.jdbc_url, args.user, os.environ.get(PASSWORD_VARIABLE), args.connections, options)
-
-
-def _topic(spark: SparkSession, args: Namespace) -> Topic:
-    if args.brokers:
-        return KafkaTopic(spark, args.brokers, args.topic)
-    return FolderTopic(spark, args.topic_folder, args.topic)
-
-
-def _layout(args: Namespace) -> DumpLayout:
-    if args.field or args.file_name not in LAYOUTS:
-        return DumpLayout(args.file_name, tuple(args.field))
-    return LAYOUTS[args.file_name]
-
-
-def _field(text: str) -> Field:
-    attribute, column, kind = text.split(":")
-    if kind not in get_args(Kind):
-        raise ValueError(kind)
-    return Field(attribute, column, kind)
-
-
-def _report(staged: staging.StagingResult) -> int:
-    """Log what was staged and what failed. The exit status is 1 if anything failed."""
-    log.info("staged %d files", len(staged.files))
-    status = 0
-    for url, error in staged.failures.toLocalIterator():
-        log.error("could not fetch %s: %s", url, error)
-        status = 1
-    return status
-
-
-def _mirror_options(command: ArgumentParser) -> None:
-    command.add_argument("urls", nargs="+", metavar="URL")
-    command.add_argument("--staging-root", required=True, help="files are staged in data/<site>/ below it")
-    command.add_argument("--workers", type=int, help="simultaneous downloads; by default one per core")
-
-
-def _member_options(command: ArgumentParser) -> None:
-    command.add_argument("--member", action="append", metavar="NAME", help="default: Posts, Users and Comments")
-
-
-def _folder_options(command: ArgumentParser) -> None:
-    command.add_argument("--data-folder", required=True, help="holds one folder of XML files per site")
-
-
-def _output_options(command: ArgumentParser) -> None:
-    command.add_argument("--output", required=True, help="folder for the job's tables")
-
-
-def _window_options(command: ArgumentParser) -> None:
-    command.add_argument("--as-of", type=datetime.fromisoformat, help="where the recent window ends; default: now")
-    command.add_argument("--days", type=int, default=MetricRules.days, help="length of the recent window")
-
-
-def _rule_options(command: ArgumentParser) -> None:
-    _window_options(command)
-    command.add_argument("--window-start", choices=get_args(WindowStart), default=MetricRules.window_start)
-    command.add_argument("--last-post", choices=get_args(LastPost), default=MetricRules.last_post)
-    command.add_argument("--missing", choices=get_args(Missing), default=MetricRules.missing)
-
-
-def _database_options(command: ArgumentParser) -> None:
-    command.add_argument("--jdbc-url", required=True)
-    command.add_argument("--user", help=f"the password is taken from {PASSWORD_VARIABLE}")
-    command.add_argument("--table", required=True)
-    command.add_argument("--connections", type=int, default=Database.max_connections)
-    command.add_argument("--jdbc-option", action="append", default=[], metavar="NAME=VALUE")
-
-
-def _catalog_options(command: ArgumentParser) -> None:
-    command.add_argument("--database", required=True)
-    command.add_argument("--table", required=True)
-    command.add_argument("--location", help="where to create the database if it is missing")
-
-
-def _topic_options(command: ArgumentParser) -> None:
-    place = command.add_mutually_exclusive_group(required=True)
-    place.add_argument("--brokers", metavar="HOST:PORT,...")
-    place.add_argument("--topic-folder", help="stands in for a broker")
-    command.add_argument("--topic", default=DEFAULT_TOPIC)
-
-
-def _trigger_options(command: ArgumentParser) -> None:
-    command.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every '30 seconds', say")
-
-
-def _batch_options(command: ArgumentParser) -> None:
-    command.add_argument("--max-bytes-per-batch", type=int, help="default: all files that have landed")
-
-
-def _layout_options(command: ArgumentParser) -> None:
-    command.add_argument("file_name", help="the columns of a file that is not known are inferred")
-    command.add_argument("--field", action="append", default=[], type=_field, metavar="ATTRIBUTE:COLUMN:KIND")
-
-
-def _plan_options(command: ArgumentParser) -> None:
-    command.add_argument("name", choices=sorted(all_plans()), metavar="NAME", help="one of: %(choices)s")
-    command.add_argument("--tables", required=True, help="holds the typed tables as <name>.parquet")
-    command.add_argument("--output", help="a new folder for the result")
-
-
-_COMMANDS: dict[str, tuple[Callable, ...]] = {
-    "stage": (_stage, _mirror_options, _member_options),
-    "audit": (_audit, _folder_options),
-    "launch": (_launch, _mirror_options, _database_options, _rule_options),
-    "reload": (_reload, _mirror_options, _output_options, _rule_options),
-    "enrich": (_enrich, _folder_options, _database_options, _rule_options),
-    "catalog": (_catalog, _folder_options, _catalog_options, _rule_options),
-    "publish": (_publish, _folder_options, _topic_options, _rule_options),
-    "subscribe": (_subscribe, _topic_options, _database_options, _output_options, _trigger_options),
-    "stream": (_stream, _folder_options, _output_options, _window_options, _trigger_options, _batch_options),
-    "load-sites": (_load_sites, _folder_options, _output_options, _rule_options),
-    "load": (_load, _layout_options, _folder_options, _output_options),
-    "append": (_append, _layout_options, _folder_options, _database_options),
-    "tables": (_tables, _folder_options, _output_options),
-    "plan": (_plan, _plan_options),
-}
+# Each command's function, followed by the groups of options that it takes.
+COMMANDS = dumps.COMMANDS | tables.COMMANDS | streams.COMMANDS
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     parser = ArgumentParser(prog="threadmill", description="Turn site dumps into user activity tables.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, (run, *option_groups) in _COMMANDS.items():
+    for name, (run, *option_groups) in COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         for add_options in option_groups:
@@ -264,5 +24,5 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = parser.parse_args(argv)
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    log.setLevel(logging.INFO)
+    logging.getLogger("threadmill").setLevel(logging.INFO)
     return args.run(spark or get_session(), args) or 0

@@ -8,6 +8,7 @@ from threadmill.models.segments import activity_segments
 from threadmill.models.tag_suggestions import suggest_tags
 from threadmill.operators import graph, sketches
 from threadmill.plans.shared import RULES, scratch_table
+from threadmill.rules import MetricRules
 from threadmill.sources.tables import read_table, read_tables
 
 
@@ -18,9 +19,9 @@ def approx_active_posters(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.posters_per_period(monthly.read())
 
 
-def approx_rolling_posters(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_rolling_posters(spark: SparkSession, data_dir: str, *, rules: MetricRules = RULES) -> DataFrame:
     """For every site and day, an estimate of how many users posted in the 120 days up to it."""
-    return sketches.rolling_posters(read_table(spark, data_dir, "site_posts"), RULES.as_of.date(), RULES.days)
+    return sketches.rolling_posters(read_table(spark, data_dir, "site_posts"), rules.as_of.date(), rules.days)
 
 
 def approx_post_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,21 +62,21 @@ WHERE owner_id <> target
 """
 
 
-def predict_user_return(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_user_return(spark: SparkSession, data_dir: str, *, rules: MetricRules = RULES) -> DataFrame:
     """The chance, as seen 120 days before the dump, that each owner would post again in those days."""
-    return predict_returns(read_table(spark, data_dir, "site_posts"), RULES.cutoff, RULES.days)
+    return predict_returns(read_table(spark, data_dir, "site_posts"), rules.cutoff, rules.days)
 
 
-def predict_post_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_post_comments(spark: SparkSession, data_dir: str, *, rules: MetricRules = RULES) -> DataFrame:
     """The chance that each post of the last 120 days draws comments, learned from the older ones."""
-    return predict_comments(read_table(spark, data_dir, "site_posts"), RULES.cutoff)
+    return predict_comments(read_table(spark, data_dir, "site_posts"), rules.cutoff)
 
 
-def cluster_users_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_users_by_activity(spark: SparkSession, data_dir: str, *, rules: MetricRules = RULES) -> DataFrame:
     """The posting users in five segments of activity."""
-    return activity_segments(read_table(spark, data_dir, "site_posts"), RULES, segments=5)
+    return activity_segments(read_table(spark, data_dir, "site_posts"), rules, segments=5)
 
 
-def suggest_question_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+def suggest_question_tags(spark: SparkSession, data_dir: str, *, rules: MetricRules = RULES) -> DataFrame:
     """Three tags for each question of the last 120 days, learned from the older ones."""
-    return suggest_tags(read_table(spark, data_dir, "site_posts"), RULES.cutoff, suggestions=3)
+    return suggest_tags(read_table(spark, data_dir, "site_posts"), rules.cutoff, suggestions=3)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from threadmill.operators import cleaning, posts
 from threadmill.plans.shared import RULES, scratch_table
+from threadmill.rules import MetricRules
 from threadmill.schemas import OWNER_KEY, POST_KEY, USER_KEY
 from threadmill.sources.tables import read_table, read_tables
 
@@ -55,11 +56,11 @@ FROM site_posts JOIN (
 """
 
 
-def posts_with_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+def posts_with_authors(spark: SparkSession, data_dir: str, *, rules: MetricRules = RULES) -> DataFrame:
     """Every post with its author, marked as recent or not by calendar day and by exact time."""
     users, all_posts = read_tables(spark, data_dir, "site_users", "site_posts")
     joined = posts.with_authors(all_posts, users.select(*USER_KEY, "display_name", "reputation"))
-    return posts.with_recency(joined.select(*POST_KEY, "user_id", "display_name", "reputation", "created_at"), RULES)
+    return posts.with_recency(joined.select(*POST_KEY, "user_id", "display_name", "reputation", "created_at"), rules)
 
 
 POSTS_WITH_AUTHORS_SQL = """
@@ -83,9 +84,9 @@ QUALIFY row_number() OVER (PARTITION BY site, owner_id ORDER BY created_at DESC
 """
 
 
-def rolling_post_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_post_count(spark: SparkSession, data_dir: str, *, rules: MetricRules = RULES) -> DataFrame:
     """For every post, its owner's running total, posts in the 120 days up to it and previous commented post."""
-    return posts.rolling_activity(read_table(spark, data_dir, "site_posts"), RULES.days)
+    return posts.rolling_activity(read_table(spark, data_dir, "site_posts"), rules.days)
 
 
 ROLLING_POST_COUNT_SQL = """

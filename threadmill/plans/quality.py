@@ -7,12 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threadmill.operators import changes, quality
 from threadmill.plans.shared import RULES
+from threadmill.rules import MetricRules
 from threadmill.sources.tables import read_table, read_tables
 
+A_MONTH_LATER = replace(RULES, as_of=datetime(2024, 7, 1, 12, 34, 56))
 
-def post_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def post_totals(spark: SparkSession, data_dir: str, *, rules: MetricRules = RULES) -> DataFrame:
     """Control totals: how many posts pass each filter, per site and overall."""
-    return quality.control_totals(read_table(spark, data_dir, "site_posts"), RULES)
+    return quality.control_totals(read_table(spark, data_dir, "site_posts"), rules)
 
 
 POST_TOTALS_SQL = """
@@ -63,10 +66,9 @@ FROM checked GROUP BY ALL
 """
 
 
-def site_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+def site_freshness(spark: SparkSession, data_dir: str, *, rules: MetricRules = A_MONTH_LATER) -> DataFrame:
     """How old each site's dump is a month after it was taken, and whom a 30 or 120 day window still finds."""
-    a_month_later = replace(RULES, as_of=datetime(2024, 7, 1, 12, 34, 56))
-    return quality.site_freshness(read_table(spark, data_dir, "site_posts"), a_month_later, [30, 120])
+    return quality.site_freshness(read_table(spark, data_dir, "site_posts"), rules, sorted({30, rules.days}))
 
 
 SITE_FRESHNESS_SQL = """

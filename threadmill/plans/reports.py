@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threadmill.operators import reports
 from threadmill.plans.shared import RULES
+from threadmill.rules import MetricRules
 from threadmill.sources.tables import read_table, read_tables
 
 
-def tag_post_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_post_stats(spark: SparkSession, data_dir: str, *, rules: MetricRules = RULES) -> DataFrame:
     """The three post metrics per topic tag."""
-    return reports.tag_metrics(read_table(spark, data_dir, "site_posts"), RULES)
+    return reports.tag_metrics(read_table(spark, data_dir, "site_posts"), rules)
 
 
 TAG_POST_STATS_SQL = """

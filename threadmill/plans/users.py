@@ -14,6 +14,7 @@ from threadmill.plans.shared import (
     ZERO_FILLED_METRICS_SQL,
     scratch_table,
 )
+from threadmill.rules import MetricRules
 from threadmill.schemas import USER_KEY
 from threadmill.sources.tables import read_table, read_tables
 
@@ -22,9 +23,9 @@ def _site_first(rows: DataFrame) -> DataFrame:
     return rows.select("site", *(name for name in rows.columns if name != "site"))
 
 
-def user_post_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_post_stats(spark: SparkSession, data_dir: str, *, rules: MetricRules = RULES) -> DataFrame:
     """Every user with total posts, the date of the latest commented post, and posts in the last 120 days."""
-    return _site_first(metrics.enrich_users(*read_tables(spark, data_dir, "site_users", "site_posts"), RULES))
+    return _site_first(metrics.enrich_users(*read_tables(spark, data_dir, "site_users", "site_posts"), rules))
 
 
 USER_POST_STATS_SQL = f"""
@@ -35,10 +36,10 @@ FROM site_users LEFT JOIN owner_metrics USING (site, user_id)
 """
 
 
-def user_post_stats_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_post_stats_sql(spark: SparkSession, data_dir: str, *, rules: MetricRules = NULL_RULES) -> DataFrame:
     """Register the views for analysts and ask the enriched one, in which a count of nothing is null."""
-    register_views(*read_tables(spark, data_dir, "site_users", "site_posts"), NULL_RULES)
-    metric_names = ", ".join(metrics.delivered_names(NULL_RULES.days).values())
+    register_views(*read_tables(spark, data_dir, "site_users", "site_posts"), rules)
+    metric_names = ", ".join(metrics.delivered_names(rules.days).values())
     return spark.sql(f"SELECT site, user_id, display_name, {metric_names} FROM enriched_users")
 
 
@@ -51,9 +52,10 @@ FROM site_users LEFT JOIN owner_metrics USING (site, user_id)
 """
 
 
-def user_post_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_post_windows(spark: SparkSession, data_dir: str, *, rules: MetricRules = RULES) -> DataFrame:
     """Each user's posts in the last 30, 120 and 365 days."""
-    return metrics.counts_per_window(*read_tables(spark, data_dir, "site_users", "site_posts"), RULES, [30, 120, 365])
+    tables = read_tables(spark, data_dir, "site_users", "site_posts")
+    return metrics.counts_per_window(*tables, rules, [30, rules.days, 365])
 
 
 USER_POST_WINDOWS_SQL = f"""
@@ -89,9 +91,9 @@ HAVING old_total <> new_total OR old_recent <> new_recent
 """
 
 
-def compare_metric_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_metric_rules(spark: SparkSession, data_dir: str, *, rules: MetricRules = RULES) -> DataFrame:
     """The owners whose metrics would change if the window's start or the choice of last post were switched."""
-    return metrics.rule_differences(read_table(spark, data_dir, "site_posts"), RULES)
+    return metrics.rule_differences(read_table(spark, data_dir, "site_posts"), rules)
 
 
 COMPARE_METRIC_RULES_SQL = """
@@ -123,10 +125,10 @@ QUALIFY row_number() OVER (
 """
 
 
-def user_comment_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_comment_stats(spark: SparkSession, data_dir: str, *, rules: MetricRules = RULES) -> DataFrame:
     """Every user with their comments: how many, the latest, and how many in the last 120 days."""
     named = read_table(spark, data_dir, "site_users").select(*USER_KEY, "display_name")
-    return users.with_comment_metrics(named, read_table(spark, data_dir, "site_comments"), RULES)
+    return users.with_comment_metrics(named, read_table(spark, data_dir, "site_comments"), rules)
 
 
 USER_COMMENT_STATS_SQL = """
@@ -141,9 +143,9 @@ FROM site_users LEFT JOIN written USING (site, user_id)
 """
 
 
-def user_vote_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_vote_stats(spark: SparkSession, data_dir: str, *, rules: MetricRules = RULES) -> DataFrame:
     """The up and down votes that each user's posts received."""
-    return users.votes_received(*read_tables(spark, data_dir, "site_users", "site_posts", "site_votes"), RULES)
+    return users.votes_received(*read_tables(spark, data_dir, "site_users", "site_posts", "site_votes"), rules)
 
 
 USER_VOTE_STATS_SQL = f"""
@@ -200,9 +202,9 @@ QUALIFY row_number() OVER (PARTITION BY u.site, user_id ORDER BY created_at DESC
 """
 
 
-def network_account_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def network_account_stats(spark: SparkSession, data_dir: str, *, rules: MetricRules = RULES) -> DataFrame:
     """The metrics of each person's account, across all sites."""
-    return users.account_metrics(*read_tables(spark, data_dir, "site_users", "site_posts"), RULES)
+    return users.account_metrics(*read_tables(spark, data_dir, "site_users", "site_posts"), rules)
 
 
 NETWORK_ACCOUNT_STATS_SQL = f"""
@@ -218,9 +220,9 @@ FROM per_site GROUP BY ALL
 """
 
 
-def top_recent_posters(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_recent_posters(spark: SparkSession, data_dir: str, *, rules: MetricRules = RULES) -> DataFrame:
     """Each site's ten most active users of the last 120 days."""
-    return users.top_recent_posters(*read_tables(spark, data_dir, "site_users", "site_posts"), RULES, places=10)
+    return users.top_recent_posters(*read_tables(spark, data_dir, "site_users", "site_posts"), rules, places=10)
 
 
 TOP_RECENT_POSTERS_SQL = f"""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from threadmill.operators.keys import latest
+from threadmill.storage import Location
 
 _BUCKET = "key_bucket"
 _BUCKETS_PROPERTY = "threadmill.key_buckets"
@@ -71,7 +72,7 @@ class CatalogTable:
 
         spark.catalog.refreshTable(self.name)
         stored = spark.table(self.name).where(F.col(_BUCKET).isin(touched))
-        folder = f"{spark.catalog.getDatabase(self.database).locationUri}/{self.table}.{uuid.uuid4().hex}"
+        folder = (self._database_folder() / f"{self.table}.{uuid.uuid4().hex}").uri
         merged = latest(stored.unionByName(fresh), keys, version)
         merged.hint("rebalance", _BUCKET).write.partitionBy(_BUCKET).parquet(folder)
 
@@ -80,6 +81,15 @@ class CatalogTable:
             change = f"PARTITION ({partition}) SET" if partition in known else f"ADD PARTITION ({partition})"
             spark.sql(f"ALTER TABLE {self.name} {change} LOCATION {_text(f'{folder}/{partition}')}")
 
+    def unused_folders(self) -> list[str]:
+        """Partitions that upserts have superseded or never finished, for the storage's retention job to clear."""
+        used = {tuple(file.split("/")[-3:-1]) for file in self.read().inputFiles()}
+        written = self._database_folder().glob(f"{self.table}.*/{_BUCKET}=*")
+        return [folder.uri for folder in written if (folder.parent.name, folder.name) not in used]
+
+    def _database_folder(self) -> Location:
+        return Location(self.spark, self.spark.catalog.getDatabase(self.database).locationUri)
+
     def _create_database(self) -> None:
         location = f" LOCATION {_text(self.database_location)}" if self.database_location else ""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_name(self.database)}{location}")

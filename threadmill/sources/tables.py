@@ -16,3 +16,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in names]
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The rows of a table that is a folder, as a stream of the files that land in it."""
+    return spark.readStream.schema(TABLES[name]).parquet(table_path(data_dir, name))
