@@ -115,6 +115,18 @@ def test_enrich(run, staged, database, table_name, to_database):
     assert rows_of(database.read(table_name, "user_id"), "Total_number_of_posts_created") == bag((1,), (None,))
 
 
+def test_verify_finds_wrong_metrics_and_a_doubled_delivery(run, staged, to_database, caplog):
+    def faults(*rule_options):
+        caplog.clear()
+        return run("verify", *staged, *to_database, *rule_options), caplog.messages
+
+    run("enrich", *staged, *to_database, *RULE_OPTIONS)
+    assert faults(*RULE_OPTIONS) == (0, [])
+    assert faults("--as-of", "2025-01-01", "--days", 30) == (1, ["a lacks 1 rows and has 1 too many"])
+    run("enrich", *staged, *to_database, *RULE_OPTIONS)
+    assert faults(*RULE_OPTIONS) == (1, ["a lacks 0 rows and has 2 too many"])
+
+
 def test_catalog(spark, run, staged, table_name, path):
     run("catalog", *staged, "--database", table_name, "--table", "users", "--location", path, *RULE_OPTIONS)
     assert rows_of(spark.table(f"{table_name}.users"), "user_id", "posts_last_n_days") == bag((1, 1), (2, 0))

@@ -157,8 +157,9 @@ def test_a_database_upsert_can_be_repeated_and_is_undone_if_it_fails(database, t
     assert rows_of(database.read(table_name, "id")) == bag(("a", 1, None), ("a", 2, 2), ("b", 1, 1))
 
 
-def test_a_database_that_cannot_rename_gets_its_new_tables_by_copy(database, table_name, rows, monkeypatch):
-    monkeypatch.setattr(_Connection, "rename", lambda *_: False)
+def test_a_database_that_can_neither_rename_nor_merge_is_served(database, table_name, rows, monkeypatch):
+    accepts = _Connection.accepts
+    monkeypatch.setattr(_Connection, "accepts", lambda db, sql: sql.startswith("SELECT") and accepts(db, sql))
     for value in (1, 2):
         database.append(rows(("a", 1, value)), f"{table_name}_all")
         database.upsert(rows(("a", 1, value)), table_name, ["site", "id"])

@@ -68,6 +68,14 @@ def enrich(spark: SparkSession, args: Namespace) -> None:
     enrichment.xml_to_database(folders, database, rules, args.table, attribute_prefix=args.attribute_prefix)
 
 
+def verify(spark: SparkSession, args: Namespace) -> int:
+    """Check that a SQL table holds every staged user exactly once, with the right metrics."""
+    folders, database = SiteFolders(spark, args.data_folder), options.database_from(spark, args)
+    per_site = enrichment.check_database(folders, database, options.rules_from(args), args.table)
+    differing = per_site.where("n_missing > 0 OR n_surplus > 0").toLocalIterator()
+    return _report(f"{row.site} lacks {row.n_missing} rows and has {row.n_surplus} too many" for row in differing)
+
+
 def catalog(spark: SparkSession, args: Namespace) -> None:
     """Enrich the users of all staged sites and append them to a catalog table."""
     rules = options.rules_from(args)
@@ -163,6 +171,7 @@ COMMANDS = {
     "schema": (schema, options.data_folder, options.report),
     "quarantine": (quarantine, options.data_folder, options.output),
     "enrich": (enrich, options.data_folder, options.database, options.rules, _column_names),
+    "verify": (verify, options.data_folder, options.database, options.rules),
     "catalog": (catalog, options.data_folder, options.catalog_table, options.rules),
     "publish": (publish, options.data_folder, options.topic, options.rules),
     "load-sites": (load_sites, options.data_folder, options.output, options.rules),

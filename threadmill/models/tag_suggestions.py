@@ -23,6 +23,9 @@ MIN_EVIDENCE = 15.0
 # Every clue counts as seen on this many further questions, which keeps rare ones from weighing too much.
 SMOOTHING = 10
 
+# Sums of decimals, unlike those of doubles, do not depend on the order in which the rows meet.
+_WEIGHT = "decimal(8, 7)"
+
 
 def _tagged_questions(posts: DataFrame) -> DataFrame:
     text = F.concat_ws(" ", "title", strip_tags(F.col("body")))
@@ -59,7 +62,7 @@ def _clue_weights(training: DataFrame, tag_shares: DataFrame) -> DataFrame:
     return (
         balanced_join(frequent_pairs, tag_shares, ["tag"], spread_by=["clue"])
         .where((together > MIN_LIFT * expected) & (evidence > MIN_EVIDENCE))
-        .select("clue", "tag", ((together - expected) / (seen + SMOOTHING)).alias("weight"))
+        .select("clue", "tag", ((together - expected) / (seen + SMOOTHING)).cast(_WEIGHT).alias("weight"))
     )
 
 
@@ -75,7 +78,7 @@ def suggest_tags(posts: DataFrame, cutoff: datetime, suggestions: int = 3) -> Da
     tag_shares = checkpoint(_tag_shares(training))
 
     most_common = tag_shares.orderBy(F.desc("share"), "tag").take(suggestions)
-    defaults = F.create_map(*(F.lit(value) for row in most_common for value in row)).cast("map<string, double>")
+    defaults = F.create_map(*(F.lit(value) for row in most_common for value in row)).cast(f"map<string, {_WEIGHT}>")
     clues = questions.select(*POST_KEY, F.explode("clues").alias("clue"))
     votes = balanced_join(clues, _clue_weights(training, tag_shares), ["clue"], spread_by=["post_id"])
     best_first = Window.partitionBy(*POST_KEY).orderBy(F.desc("score"), "tag")
@@ -83,7 +86,7 @@ def suggest_tags(posts: DataFrame, cutoff: datetime, suggestions: int = 3) -> Da
         votes.select(*POST_KEY, "tag", "weight")
         .union(questions.select(*POST_KEY, F.explode(defaults)))
         .groupBy(*POST_KEY, "tag")
-        .agg(F.sum(F.col("weight").cast("decimal(8, 7)")).alias("score"))
+        .agg(F.sum("weight").alias("score"))
         .withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") <= suggestions)
         .groupBy(*POST_KEY)

@@ -89,6 +89,28 @@ def broken_links(users: DataFrame, posts: DataFrame, comments: DataFrame, votes:
     )
 
 
+def reconcile(expected: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Per site, how many of the ``expected`` rows were not ``delivered``, and how many rows there are too many.
+
+    Rows are compared by all columns of ``expected``, and repeats count: a doubled row is one too many, and a
+    row with a wrong value is both missing and surplus.
+    """
+    due, found = F.col("due"), F.col("found")
+    return (
+        expected.withColumn("is_expected", F.lit(True))
+        .union(delivered.select(*expected.columns, F.lit(False)))
+        .groupBy(*expected.columns)
+        .agg(F.count_if("is_expected").alias("due"), F.count_if(~F.col("is_expected")).alias("found"))
+        .groupBy("site")
+        .agg(
+            F.sum(due).alias("n_expected"),
+            F.sum(found).alias("n_delivered"),
+            F.sum(due - F.least(due, found)).alias("n_missing"),
+            F.sum(found - F.least(due, found)).alias("n_surplus"),
+        )
+    )
+
+
 def site_freshness(posts: DataFrame, rules: MetricRules, window_days: Sequence[int] = (30, 120)) -> DataFrame:
     """The age of each site's last post, and how many owners each window length would find active."""
     as_of = time_literal(rules.as_of)
