@@ -116,6 +116,10 @@ def test_loading_again_adds_no_rows_and_a_site_is_read_alone(spark, folders, tmp
     assert "site=b" in loaded.where("site = 'b'").select(F.input_file_name()).first()[0]
 
 
+def test_a_file_that_no_site_has_loads_as_an_empty_table(folders, path):
+    assert loading.load_dump(folders, DumpLayout("Tags.xml"), path, all_attributes=True).read().isEmpty()
+
+
 def test_a_stopped_load_resumes_without_losing_or_doubling_a_site(folders, tmp_path, path, monkeypatch):
     for site in "abc":
         write_plain(tmp_path, site, "Users.xml", ['<row Id="1" />'])

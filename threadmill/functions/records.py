@@ -61,6 +61,6 @@ def written_name(written: Column) -> Column:
     return F.btrim(F.substring_index(written, "=", 1), F.lit(_WHITE_SPACE))
 
 
-def written_value(written: Column) -> Column:
-    """The text between the quotes, not yet decoded."""
-    return F.regexp_extract(written, r"""(?s)["'](.*).""", 1)
+def written_value(written: Column, shape: str) -> Column:
+    """The text between the quotes, not yet decoded; null unless it matches the pattern ``shape``."""
+    return F.get(F.regexp_extract_all(written, F.lit(rf"""^[^=]*=\s*(["'])({shape})\1"""), 2), 0)

@@ -19,6 +19,8 @@ MAX_ATTRIBUTES = 1_000
 
 # The kinds of value that an attribute has shown are collected as bits.
 _INTEGER, _DECIMAL, _TIME, _TEXT = 1, 2, 4, 8
+# Only values made of these characters can be numbers or times. This spares decoding the long texts.
+_COULD_BE_TYPED = r"(?:[-0-9.:T]+|&#\w+;)*+"
 
 
 def _with_record(lines: DataFrame, attributes: Sequence[str]) -> DataFrame:
@@ -81,13 +83,11 @@ def audit_files(lines: DataFrame, needed: Sequence[str] = NEEDED_FILES) -> DataF
 def _attribute_kinds(lines: DataFrame) -> DataFrame:
     """One row per attribute of each record, with its ``kind`` bit, and one without a name for the record."""
     written, value = F.col("written"), F.col("value")
-    # Only values made of these characters can be numbers or times. This spares decoding the long texts.
-    could_be_typed = written.rlike(r"""^[^=]*+=\s*+(["'])(?:[-0-9.:T]|&#\w++;)*+\1""")
     kind = (
         F.when(value == "", 0)
-        .when(to_integer(value).isNotNull() & ~value.contains("."), _INTEGER)
+        .when(value.contains("T") & to_time(value).isNotNull(), _TIME)
+        .when(~value.contains(".") & to_integer(value).isNotNull(), _INTEGER)
         .when(to_double(value).isNotNull(), _DECIMAL)
-        .when(to_time(value).isNotNull(), _TIME)
         .otherwise(_TEXT)
     )
     all_written = F.array_append(records.written_attributes(F.col("line_text")), F.lit(None).cast("string"))
@@ -95,7 +95,7 @@ def _attribute_kinds(lines: DataFrame) -> DataFrame:
         _with_record(lines, [])
         .where(_is_record())
         .select(*FILE_KEY, F.explode(all_written).alias("written"))
-        .withColumn("value", F.when(could_be_typed, records.written_value(written)))
+        .withColumn("value", records.written_value(written, _COULD_BE_TYPED))
         .withColumn("value", decode_characters(value, named=False))
         .select(*FILE_KEY, records.written_name(written).alias("attribute_name"), kind.alias("kind"))
     )
