@@ -54,6 +54,11 @@ def corpus(spark, rows, *clashing, partitions=3):
     return docs.repartition(partitions)
 
 
+def by_id(row):
+    """A sort key that puts null ids first."""
+    return row[0] is not None, row[0] or 0
+
+
 def stored_rows(data_dir, table, *columns):
     return list(zip(*pq.read_table(Path(data_dir, f"{table}.parquet"), columns=list(columns)).to_pydict().values()))
 

@@ -10,7 +10,8 @@ from threadmill.llm.decontamination import decontaminate, find_contamination
 ITEMS = "item_id long, text string"
 QUESTION = prose("question", 30)
 THIRTEEN = " ".join(QUESTION.split()[5:18])
-BENCHMARK = [(2, QUESTION), (2, QUESTION), (10, f"so {THIRTEEN}"), (3, "Short one?"), (None, "nameless"), (4, None), (5, "?")]
+BENCHMARK = [(2, QUESTION), (2, QUESTION), (10, f"so {THIRTEEN}"), (3, "Short one?")]
+BENCHMARK += [(None, "nameless"), (4, None), (5, "?")]
 ROWS = [
     (1, f"before {QUESTION} after"),
     (2, " ".join(QUESTION.split()[:12])),

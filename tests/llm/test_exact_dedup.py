@@ -41,8 +41,8 @@ def test_groups_match_brute_force_even_if_digests_collide(spark, keep, choose, d
 
 
 def test_runs_are_sorted_and_merged_in_logarithmically_many_exchanges(spark):
-    entries = spark.range(27).selectExpr("id AS doc_id", "id AS run", "'a' AS text").select("run", document_key(), "text")
-    merged = merge_runs(entries, ["text"], "smallest", fan_in=3)
+    entries = spark.range(27).selectExpr("id AS doc_id", "id AS run", "'a' AS text")
+    merged = merge_runs(entries.select("run", document_key(), "text"), ["text"], "smallest", fan_in=3)
     plan = physical_plan(merged)
     assert plan.count("Exchange") == 3 and "HashAggregate" not in plan
     assert merged.collect() == [("a", 0, 27)]

@@ -4,7 +4,18 @@ from itertools import combinations
 import pytest
 
 from tests.helpers import bag, rows_of
-from tests.llm.corpora import corpus, edited, first_connected, grams, odd_rows, prose, similar_sets, stored_rows, words_of
+from tests.llm.corpora import (
+    by_id,
+    corpus,
+    edited,
+    first_connected,
+    grams,
+    odd_rows,
+    prose,
+    similar_sets,
+    stored_rows,
+    words_of,
+)
 from threadmill.llm import plans
 from threadmill.llm.jaccard_join import NgramSimilarity, drop_near_duplicates, link_similar, similar_pairs
 
@@ -39,7 +50,7 @@ ROWS = made_up_rows()
 
 def brute_force(rows):
     """(doc_id, class_id, n_links, copy_of, kept) from a comparison of all rows with all others."""
-    docs = sorted(((doc_id, text or "") for doc_id, text, *_ in rows), key=lambda doc: (doc[0] is not None, doc[0] or 0))
+    docs = sorted(((doc_id, text or "") for doc_id, text, *_ in rows), key=by_id)
     links = set(similar_sets({index: grams(words_of(text), 5) for index, (_, text) in enumerate(docs)}))
     links |= {(left, right) for left, right in combinations(range(len(docs)), 2) if docs[left][1] == docs[right][1]}
     first, degree = first_connected(range(len(docs)), links), Counter(index for link in links for index in link)
@@ -60,7 +71,8 @@ def test_every_pair_of_different_texts_comes_once_with_its_exact_similarity(spar
     originals = dict(sorted((key, text) for text, key in {row[1]: row[0] for row in reversed(rows)}.items() if text))
     expected = similar_sets({key: grams(words_of(text), 5) for key, text in originals.items()})
     assert expected[1, 2] == 0.8
-    assert rows_of(similar_pairs(corpus(spark, rows), SMALL_TILES)) == bag(*((*ids, value) for ids, value in expected.items()))
+    pairs = similar_pairs(corpus(spark, rows), SMALL_TILES)
+    assert rows_of(pairs) == bag(*((*ids, value) for ids, value in expected.items()))
 
 
 def test_one_row_of_each_class_stays(spark):

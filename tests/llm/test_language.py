@@ -44,7 +44,7 @@ def test_samples_are_bounded_and_labels_without_letters_are_not_learned(model):
 
 
 def test_languages_with_little_text_are_still_told_apart_and_whole_texts_count(spark, model):
-    rows = [(seed, prose(-seed, 8, parts).upper(), lang) for lang, parts in SYLLABLES.items() for seed in range(500, 520)]
+    rows = [(seed, prose(seed, 8, SYLLABLES[lang]).upper(), lang) for lang in SYLLABLES for seed in range(500, 520)]
     rows.append((0, prose(0, 3_000, SYLLABLES["aa"]) + " " + prose(0, 100_000, SYLLABLES["bb"]), "bb"))
     result = identify_languages(corpus(spark, rows), model).collect()
     assert all(row.lang_pred == row.lang and 0.5 < row.score <= 1 for row in result)

@@ -29,7 +29,8 @@ def test_unlabelled_junk_goes_and_clean_texts_of_every_length_stay(spark):
     dropped = "doc_id BETWEEN 300 AND 400 OR doc_id BETWEEN 9001 AND 9003"
     doubtful = "coalesce(doc_id = 9004 OR doc_id < 0, false)"
     selected = select_by_quality(docs, labels, max_labels=120)
-    assert rows_of(selected.where(f"NOT {doubtful}")) == rows_of(docs.where(f"NOT coalesce({dropped} OR {doubtful}, false)"))
+    expected = docs.where(f"NOT coalesce({dropped} OR {doubtful}, false)")
+    assert rows_of(selected.where(f"NOT {doubtful}")) == rows_of(expected)
 
 
 def test_exactly_k_are_drawn_and_reruns_agree(spark):
@@ -65,6 +66,7 @@ def test_an_empty_corpus(spark):
 
 def test_held_out_accuracy_on_the_sample_documents(spark, data_dir):
     labels = plans.read(spark, data_dir, "labels").where("doc_id % 2 = 0")
-    kept = dict(resample_by_quality(plans.read(spark, data_dir, "documents"), labels).select("doc_id", "kept").collect())
+    drawn = resample_by_quality(plans.read(spark, data_dir, "documents"), labels)
+    kept = dict(drawn.select("doc_id", "kept").collect())
     right = [kept[key] == quality for key, quality in stored_rows(data_dir, "labels", "doc_id", "quality") if key % 2]
     assert sum(right) >= 0.97 * len(right)

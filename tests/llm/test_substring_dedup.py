@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from tests.helpers import bag, rows_of
-from tests.llm.corpora import corpus, odd_rows, prose, stored_rows
+from tests.llm.corpora import by_id, corpus, odd_rows, prose, stored_rows
 from threadmill.llm import plans
 from threadmill.llm.substring_dedup import RepeatRule, dedup_substrings
 
@@ -14,7 +14,7 @@ from threadmill.llm.substring_dedup import RepeatRule, dedup_substrings
 def brute_force(rows, rule):
     """(doc_id, removed spans, kept bytes) from a table of all windows."""
     docs = [(doc_id, (text or "").encode()) for doc_id, text, *_ in rows]
-    docs.sort(key=lambda doc: (doc[0] is not None, doc[0] or 0))
+    docs.sort(key=by_id)
 
     def windows(data):
         return enumerate(hash(data[start : start + rule.window]) for start in range(len(data) - rule.window + 1))
@@ -74,8 +74,8 @@ def test_an_empty_corpus(spark):
 
 
 def test_the_plan_matches_brute_force(spark, data_dir):
-    expected = []
-    for doc_id, spans, kept in brute_force(stored_rows(data_dir, "documents", "doc_id", "text"), RepeatRule(200, False)):
+    rows, expected = stored_rows(data_dir, "documents", "doc_id", "text"), []
+    for doc_id, spans, kept in brute_force(rows, RepeatRule(200, keep_first=False)):
         removed = sum(end - begin for begin, end in spans)
         expected.append((doc_id, len(kept) + removed, removed, len(spans), hashlib.sha256(kept).hexdigest()))
     assert rows_of(plans.repeated_substrings(spark, data_dir)) == bag(*expected)

@@ -26,7 +26,7 @@ def sha256(text: Column) -> Column:
 
 
 def merge_runs(entries: DataFrame, by: list[str], keep: str, fan_in: int) -> DataFrame:
-    """Merge the stored ``entries`` of all runs into one row per value of ``by``, with ``keep_id`` and ``group_size``."""
+    """Merge the stored ``entries`` of all runs into one per value of ``by``, with ``keep_id`` and ``group_size``."""
     last_run = entries.agg(F.max("run")).first()[0] or 0
     # With the id in a struct, Spark aggregates by sorting and merging, not in a hash table.
     doc_id = F.col(KEY)["doc_id"]

@@ -26,6 +26,7 @@ from threadmill.storage import work_area
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]*)"
 # One part of a large host reports the strings that reach this fraction of the share that the whole host asks for.
 _REPORTED_FRACTION = 0.1
+_COUNTS = "host string, part_pages long, string array<long>, n_pages array<long>"
 
 
 @dataclass(frozen=True)
@@ -105,14 +106,15 @@ def learn_templates(pages: DataFrame, rule: TemplateRule = TemplateRule()) -> Da
         streams = streams.join(store(sizes.where("parts > 1"), area), "host", "left").where(F.length("stream") > 0)
         parts = streams.groupBy("host", "parts", F.pmod(F.xxhash64("stream"), "parts").alias("part"))
         parts = parts.agg(F.collect_set("stream").alias("streams"))
-        counts = store(parts.mapInArrow(count, "host string, part_pages long, string array<long>, n_pages array<long>"), area)
+        counts = store(parts.mapInArrow(count, _COUNTS), area)
 
         hosts = store(counts.groupBy("host").agg(F.sum("part_pages").alias("host_pages")), area)
         strings = counts.select("host", F.inline(F.arrays_zip("string", "n_pages")))
         strings = strings.groupBy("host", "string").agg(F.sum("n_pages").alias("n_pages")).join(hosts, "host")
         pervasive = F.when(reaches(rule.min_pages_in_article, rule.min_share_in_article), F.col("string"))
         templates = strings.where(reaches(rule.min_pages, rule.min_share)).groupBy("host")
-        return store(templates.agg(F.collect_list("string").alias("common"), F.collect_list(pervasive).alias("pervasive")))
+        lists = F.collect_list("string").alias("common"), F.collect_list(pervasive).alias("pervasive")
+        return store(templates.agg(*lists))
 
 
 def _is_template(blocks: Sequence[Block], strings: np.ndarray, run_tokens: int) -> np.ndarray:
@@ -145,7 +147,9 @@ def _main_text(page: bytes, common: pa.ListScalar, pervasive: pa.ListScalar, run
     return "\n\n".join(blocks[index].text for index in kept)
 
 
-def extract_main_text(pages: DataFrame, rule: TemplateRule = TemplateRule(), templates: DataFrame | None = None) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, rule: TemplateRule = TemplateRule(), templates: DataFrame | None = None
+) -> DataFrame:
     """Add the main ``text`` of each page (``url``, ``html``): its blocks in page order, with an empty line between.
 
     ``templates`` may come from ``learn_templates`` on an earlier crawl; otherwise they are learned from these pages.
@@ -162,10 +166,6 @@ def extract_main_text(pages: DataFrame, rule: TemplateRule = TemplateRule(), tem
 
     templates = learn_templates(pages, rule) if templates is None else templates
     by_host = templates.select(F.col("host").alias("_host"), F.struct("common", "pervasive").alias("_template"))
-    return (
-        pages.drop("_template")
-        .withColumn("_host", _host())
-        .join(by_host, "_host", "left")
-        .withColumn("text", main_text.asNondeterministic()(text_bytes("html"), "_template.common", "_template.pervasive"))
-        .drop("_host", "_template")
-    )
+    hosted = pages.drop("_template").withColumn("_host", _host()).join(by_host, "_host", "left")
+    text = main_text.asNondeterministic()(text_bytes("html"), "_template.common", "_template.pervasive")
+    return hosted.withColumn("text", text).drop("_host", "_template")

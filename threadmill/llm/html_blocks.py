@@ -10,17 +10,20 @@ FURNITURE, FORM, UNMARKED, MAIN, ARTICLE = range(5)
 
 # HTML elements that end a block of text, that never have content, and that never hold a page's main text.
 _BLOCKS = frozenset(
-    "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer "
-    "form h1 h2 h3 h4 h5 h6 header hgroup hr html li main menu nav ol p pre section summary table td th tr ul".split()
+    "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption "
+    "figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html li main menu nav ol p pre section summary "
+    "table td th tr ul".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_FURNITURE = frozenset("aside audio button canvas dialog footer header menu nav object select svg template video".split())
+_FURNITURE = frozenset(
+    "aside audio button canvas dialog footer header menu nav object select svg template video".split()
+)
 # Words in a class, id or role that mark an element as furniture.
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments complementary "
-    "consent contentinfo cookie cookies dialog footer gdpr header masthead menu modal nav navbar navigation newsletter "
-    "notice pager pagination popup promo related replies reply share sharing sidebar social sponsor sponsored subscribe "
-    "toolbar widget".split()
+    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
+    "complementary consent contentinfo cookie cookies dialog footer gdpr header masthead menu modal nav "
+    "navbar navigation newsletter notice pager pagination popup promo related replies reply share sharing "
+    "sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 
 _MARKUP = re.compile(
@@ -107,7 +110,8 @@ class _Reader:
         if name in _VOID or attributes[-2:] in ("/", " /", '"/', "'/"):
             return
         outer, depth = self._open[-1], len(self._open)
-        self._open.append(_Open(name, *_describe(name, attributes, outer.region), depth if name in _BLOCKS else outer.block))
+        label, region = _describe(name, attributes, outer.region)
+        self._open.append(_Open(name, label, region, depth if name in _BLOCKS else outer.block))
         self._depths[name].append(depth)
 
     def end_tag(self, name: str) -> None:

@@ -24,7 +24,7 @@ _LITERAL_BITS = 8
 _LANE_CHARS = 512
 _SLICE_BYTES = 1 << 21
 _BLANK = ord(" ")
-_MODEL_SCHEMA = "lang string, length long, alphabet array<int>, labels array<int>, targets array<int>"
+_MODEL_SCHEMA = "lang string, length long, alphabet binary, labels binary, targets binary"
 
 
 class Automaton(NamedTuple):
@@ -161,11 +161,14 @@ def learn_languages(
 
     def learn(group: pa.Table) -> pa.Table:
         texts = [text.decode(errors="replace") for text in group["text"].to_pylist()]
-        automaton = build_automaton(_even_excerpts(texts, sample_chars))
-        return pa.table({"lang": group["lang"][:1]} | {name: [value] for name, value in automaton._asdict().items()})
-
-    learned = sample.groupBy("lang").applyInArrow(learn, _MODEL_SCHEMA).collect()
-    return {lang: Automaton(length, *(np.array(part, np.int32) for part in parts)) for lang, length, *parts in learned}
+        length, *tables = build_automaton(_even_excerpts(texts, sample_chars))
+        columns = [group["lang"][:1], [length], *([table.tobytes()] for table in tables)]
+        return pa.table(columns, ["lang", *Automaton._fields])
+
+    return {
+        lang: Automaton(length, *(np.frombuffer(table, np.int32) for table in tables))
+        for lang, length, *tables in sample.groupBy("lang").applyInArrow(learn, _MODEL_SCHEMA).collect()
+    }
 
 
 def identify_languages(docs: DataFrame, model: Mapping[str, Automaton]) -> DataFrame:

@@ -47,7 +47,7 @@ def _with_targets(sources: DataFrame, total_share: float, max_copies: int) -> Da
         left = F.sum("source_size") * total_share - F.sum(F.when(is_full, limit).otherwise(0))
         raised = sources.agg(F.try_divide(left, F.sum(F.when(~is_full, F.col("weight"))))).first()[0]
         if raised is None or raised <= words_per_weight:
-            return sources.select("origin", "source_size", F.least(F.col("weight") * words_per_weight, limit).alias("target"))
+            return sources.withColumn("target", F.least(F.col("weight") * words_per_weight, limit)).drop("weight")
         words_per_weight = raised
 
 

@@ -47,7 +47,7 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document lie in 13-word benchmark passages, and a digest of the items that they are from."""
+    """How many words of each document lie in 13-word benchmark passages, and a digest of the items they are from."""
     found = find_contamination(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
     return found.select(
         "doc_id",

@@ -128,6 +128,6 @@ def assign_shards(
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write the result of ``assign_shards`` as one folder per shard, whose files in name order are in position order."""
+    """Write the result of ``assign_shards`` as one folder per shard, whose files by name are in position order."""
     in_order = sharded.repartitionByRange("shard", "position").sortWithinPartitions("shard", "position")
     in_order.write.partitionBy("shard").parquet(path)

@@ -80,9 +80,10 @@ def _cut_stretches(texts: list[bytes], window: int, anchor_bytes: int) -> Iterat
         is_cut[1:-1] = chosen[1:] != chosen[:-1]
         is_cut[borders[slice(*np.searchsorted(borders, [base, base + len(chosen)]))] - base] = True
         cuts = np.flatnonzero(is_cut)
-        owners = owners_of(base + cuts[:-1], offsets)
-        runs = np.stack([owners, base + cuts[:-1] - offsets[owners], np.diff(cuts), hashes[chosen[cuts[:-1]]].view(int)])
-        owners, starts, windows, anchors = runs[:, base + cuts[:-1] + window <= offsets[owners + 1]]
+        begins = base + cuts[:-1]
+        owners = owners_of(begins, offsets)
+        runs = np.stack([owners, begins - offsets[owners], np.diff(cuts), hashes[chosen[cuts[:-1]]].view(np.int64)])
+        owners, starts, windows, anchors = runs[:, begins + window <= offsets[owners + 1]]
 
         # In periodic text the same anchor comes again every few bytes. Such runs are joined.
         kinds = np.stack([owners, anchors, starts // _MAX_STRETCH_WINDOWS])
@@ -114,7 +115,8 @@ def _match(pieces: list[bytes], rule: RepeatRule) -> tuple[np.ndarray, np.ndarra
     """The repeated byte ranges among ``pieces``, as the piece and the range within it. Earlier pieces come first."""
     offsets = offsets_of([len(piece) for piece in pieces])
     suffixes = SuffixArray(np.frombuffer(b"".join(pieces), np.uint8), rule.window)
-    lengths, sources = suffixes.longest_previous_factors(covered(offsets[-1], offsets[:-1], offsets[1:] - rule.window + 1))
+    starts_window = covered(offsets[-1], offsets[:-1], offsets[1:] - rule.window + 1)
+    lengths, sources = suffixes.longest_previous_factors(starts_window)
     is_repeat = lengths >= rule.window
     if not rule.keep_first:
         is_repeat[sources[is_repeat]] = True
@@ -154,7 +156,7 @@ def _repeated_ranges(texts: DataFrame, rule: RepeatRule, anchor_bytes: int, area
     )
     pieces = store(distinct.select("first.*", "*", F.length("bytes").alias("size")).drop("first"), area)
 
-    firsts = pieces.select(KEY, F.col("offset").alias("begin"), (F.col("offset") + F.col("size")).alias("end"), "copies")
+    firsts = pieces.select(KEY, "offset", F.col("offset") + F.col("size"), "copies").toDF(KEY, "begin", "end", "copies")
     ranges = (
         lists.select(*_PLACE, F.inline("stretches"))
         .select(KEY, begin.alias("begin"), (begin + length).alias("end"))
@@ -173,7 +175,7 @@ def _repeated_ranges(texts: DataFrame, rule: RepeatRule, anchor_bytes: int, area
 
 
 def repeated_spans(docs: DataFrame, rule: RepeatRule = RepeatRule()) -> DataFrame:
-    """For each document with a repeat, its key and the maximal byte ``spans`` (``begin``, ``end``) that repeats cover."""
+    """For each document with a repeat, its key and the maximal ``spans`` (``begin``, ``end``) that repeats cover."""
     texts = docs.select(document_key(), F.lit(0).cast("long").alias("offset"), text_bytes().alias("bytes"))
     anchor_bytes = max(8, 1 << (rule.window // 3).bit_length() - 1)
     in_order = Window.partitionBy(KEY).orderBy("begin", "end")
