@@ -1,16 +1,16 @@
-from tests.helpers import bag, physical_plan, rows_of
-from tests.llm.corpora import corpus, edited, first_connected, grams, odd_rows, prose, similar_sets, stored_rows
-from threadmill.llm import line_dedup, plans
+from tests.helpers import bag, rows_of
+from tests.llm.corpora import by_id, corpus, edited, first_connected, grams, odd_rows, prose, similar_sets, stored_rows
+from threadmill.llm import plans
 from threadmill.llm.line_dedup import LineSimilarity, dedup_lines
 
-CERTAIN = LineSimilarity(recall=0.99999)
+CERTAIN = LineSimilarity(recall=0.99999, max_hashes=96, block_texts=16)
 
 
 def brute_force(rows):
     """(doc_id, n_lines, kept text, removed lines) from a comparison of all lines with all others."""
     docs = [(doc_id, text or "") for doc_id, text, *_ in rows]
     first_place = {}
-    for doc_id, text in sorted(set(docs), key=lambda doc: (doc[0] is not None, doc[0] or 0)):
+    for doc_id, text in sorted(set(docs), key=by_id):
         for line_no, line in enumerate(text.split("\n")):
             if line.strip(" \t\r"):
                 first_place.setdefault(line, (doc_id, line_no))
@@ -24,7 +24,8 @@ def brute_force(rows):
 
 
 def outcome(result):
-    return bag(*((row.doc_id, row.n_lines, row.kept_text, tuple(map(tuple, row.removed))) for row in result.collect()))
+    rows = result.collect()
+    return bag(*((row.doc_id, row.n_lines, row.kept_text, tuple(map(tuple, row.removed))) for row in rows))
 
 
 def test_copies_near_copies_chains_and_odd_rows_match_brute_force(spark):
@@ -43,11 +44,9 @@ def test_copies_near_copies_chains_and_odd_rows_match_brute_force(spark):
     result = dedup_lines(corpus(spark, rows, "removed", "line", "node", "kept_text"), CERTAIN)
     assert outcome(result) == bag(*brute_force(rows))
     assert rows_of(result, "line", "node") == {("mine", "mine"): len(rows)}
-    assert "Python" not in physical_plan(result)
 
 
-def test_a_crowded_bucket_loses_no_link_when_it_takes_several_passes(spark, like_large_data, monkeypatch):
-    monkeypatch.setattr(line_dedup, "_PAIRS_PER_PASS", 1)
+def test_a_crowded_bucket_loses_no_link_when_it_is_cut_into_tiles(spark, like_large_data):
     rows = [(index, edited(prose("crowd", 45), index, 1 + index % 3)) for index in range(150)]
     rows += [(index, "the same footer") for index in range(150, 1500)]
     assert outcome(dedup_lines(corpus(spark, rows), CERTAIN)) == bag(*brute_force(rows))

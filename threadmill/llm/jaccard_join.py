@@ -1,189 +1,35 @@
-"""A self-join of documents on the Jaccard similarity of their word n-grams, by MinHash banding.
+"""A self-join of documents on the Jaccard similarity of their word n-grams. ``minhash`` tells how it runs."""
 
-1. Every text gets a signature with enough bands to reach the wanted recall. Identical texts collapse into one.
-2. Texts are shuffled on their band hashes. A bucket that is too large for one task is cut into blocks, and each
-   pair of blocks is a *tile* of its own.
-3. A tile verifies its candidates on their full n-gram sets. A pair is handled only in the first band that it agrees
-   in, so it is counted exactly once and pairs never need to be shuffled.
-"""
-
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.llm.arrays import GOLDEN, as_lists, mix, offsets_of, per_text
-from threadmill.llm.banding import Banding
-from threadmill.llm.components import connected_components, follow
 from threadmill.llm.corpus import KEY, annotate, beside_rows, document_key, store, text_bytes
-from threadmill.llm.tokens import Ngrams, lower_words, ngrams
-from threadmill.operators.keys import KeySet
-from threadmill.storage import Location, work_area
-
-_NGRAMS_PER_PRODUCT = 4096
-_TILE = ["band", "bucket", "low_block", "high_block"]
+from threadmill.llm.minhash import MinHashJoin, Similarity
+from threadmill.llm.tokens import Ngrams, lower_words, padded_ngrams
+from threadmill.storage import work_area
 
 
 @dataclass(frozen=True)
-class NgramSimilarity:
-    """Texts are linked if their sets of ``words``-grams have a Jaccard similarity of ``threshold`` or more.
-
-    Bands and rows are chosen, within ``max_hashes``, to find a pair right at the threshold with the chance ``recall``.
-    ``block_texts`` and ``block_bytes`` bound half a tile and have no effect on the result.
-    """
+class NgramSimilarity(Similarity):
+    """Shingles are runs of this many ``words``."""
 
-    threshold: float = 0.8
     words: int = 5
-    recall: float = 0.9999
-    max_hashes: int = 192
-    block_texts: int = 512
-    block_bytes: int = 4 << 20
-
-    @property
-    def banding(self) -> Banding:
-        return Banding.sharpest(self.threshold, self.recall, self.max_hashes)
-
-
-def _shingles(texts: Sequence[bytes], n: int) -> Ngrams:
-    """The word n-grams of ``texts``. One of fewer words, but not none, is padded to a single n-gram."""
-    words = lower_words(texts)
-    counts = np.diff(words.bounds)
-    padding = np.where(counts > 0, np.maximum(n - counts, 0), 0)
-    return ngrams(np.insert(words.hashes, np.repeat(words.bounds[1:], padding), 0), offsets_of(counts + padding), n)
-
-
-def _band_hashes(texts: Sequence[bytes], words: int, banding: Banding) -> pa.Array:
-    """One hash per band for each text, or none if it has no words."""
-    shingles = _shingles(texts, words)
-    counts = np.bincount(shingles.texts, minlength=len(texts))
-    firsts, values = offsets_of(counts)[:-1][counts > 0], mix(shingles.hashes).astype(np.uint32)
-    # Multiplying by an odd number permutes the 32-bit values.
-    factors = mix(np.arange(1, banding.bands * banding.rows + 1, dtype=np.uint64)).astype(np.uint32) | 1
-    minima = np.stack([np.minimum.reduceat(values * factor, firsts) for factor in factors])
-    bands = np.zeros((banding.bands, len(firsts)), np.uint64)
-    for row in np.split(minima, banding.rows):
-        bands = mix(bands + GOLDEN + row)
-    return as_lists(bands.T.ravel().view(np.int64), offsets_of((counts > 0) * banding.bands))
-
-
-def _jaccard(shingles: Ngrams, count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The exact similarity of the pairs (``left[i]``, ``right[i]``) of ``count`` texts, by products of 0/1 matrices."""
-    cells = np.sort(np.unique(shingles.hashes, return_inverse=True)[1] * count + shingles.texts)
-    columns, texts = np.divmod(cells[np.diff(cells, prepend=-1) > 0], count)
-    sizes = np.bincount(texts, minlength=count)
-    is_shared = np.bincount(columns) > 1
-    texts, columns = texts[is_shared[columns]], (np.cumsum(is_shared) - 1)[columns[is_shared[columns]]]
-
-    (lefts, left_row), (rights, right_row) = (np.unique(side, return_inverse=True) for side in (left, right))
-    overlap = np.zeros(len(left))
-    for first in range(0, is_shared.sum(), _NGRAMS_PER_PRODUCT):
-        chunk = slice(*np.searchsorted(columns, [first, first + _NGRAMS_PER_PRODUCT]))
-        holds = np.zeros((count, columns[chunk][-1] - first + 1), np.float32)
-        holds[texts[chunk], columns[chunk] - first] = 1
-        overlap += (holds[lefts] @ holds[rights].T)[left_row, right_row]
-    return overlap / (sizes[left] + sizes[right] - overlap)
-
-
-def _verify(tile: pa.Table, similarity: NgramSimilarity) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The linked pairs that this tile answers for, as two arrays of row numbers and their similarities."""
-    band, _, low_block, high_block = (tile[name][0].as_py() for name in _TILE)
-    lows, highs = (np.flatnonzero(tile["block"].to_numpy() == block) for block in (low_block, high_block))
-    is_new = (lows[:, None] < highs) | (low_block != high_block)
-    for earlier in tile["bands"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1).T[:band]:
-        is_new &= earlier[lows, None] != earlier[highs]
-    low, high = np.nonzero(is_new)
-    left, right = lows[low], highs[high]
-
-    is_needed = np.zeros(len(tile), bool)
-    is_needed[left] = is_needed[right] = True
-    texts = [text if needed else b"" for text, needed in zip(tile["bytes"].to_pylist(), is_needed)]
-    jaccard = _jaccard(_shingles(texts, similarity.words), len(tile), left, right) if len(left) else np.zeros(0)
-    is_link = jaccard >= similarity.threshold
-    return left[is_link], right[is_link], jaccard[is_link]
-
-
-def _spanning_roots(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For each of ``count`` nodes, the lowest one that the given links connect it with."""
-    roots = np.arange(count)
-    while (apart := roots[left] != roots[right]).any():
-        left, right = roots[left[apart]], roots[right[apart]]
-        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-        while (roots[roots] != roots).any():
-            roots = roots[roots]
-    return roots
-
-
-class _Join:
-    """The steps that both forms of the result share. An ``original`` is the first document with a given text."""
-
-    def __init__(self, docs: DataFrame, similarity: NgramSimilarity, area: Location):
-        self._texts = docs.select(document_key(), text_bytes().alias("bytes"))
-        self._similarity, self._area = similarity, area
-        self.key_type = self._texts.schema[KEY].dataType.simpleString()
-
-        words, banding = similarity.words, similarity.banding
-        bands = per_text(lambda texts: _band_hashes(texts, words, banding), "array<long>")("bytes")
-        digest = F.unhex(F.sha2("bytes", 256))
-        signed = self._texts.select(KEY, digest.alias("digest"), F.length("bytes").alias("size"), bands.alias("bands"))
-        signed = store(signed, area)
-        distinct = signed.groupBy("digest").agg(
-            F.min(KEY).alias("original"),
-            F.count("*").alias("copies"),
-            *(F.first(name).alias(name) for name in ("size", "bands")),
-        )
-        self._distinct = store(distinct, area)
-        self.members = signed.join(self._distinct, "digest").select(KEY, "original", "copies").distinct()
-
-    def _tiles(self) -> DataFrame:
-        entries = self._distinct.select("original", "size", F.posexplode("bands").alias("band", "bucket"))
-        by_texts, by_bytes = F.count("*") / self._similarity.block_texts, F.sum("size") / self._similarity.block_bytes
-        buckets = entries.groupBy("band", "bucket").agg(
-            F.count("*").alias("texts"),
-            F.bit_xor(F.xxhash64("original")).alias("roster"),
-            F.least(F.ceil(F.greatest(by_texts, by_bytes)), F.count("*")).alias("blocks"),
-        )
-        # A bucket with the very texts of one in an earlier band has no new pair.
-        rosters = buckets.where("texts > 1").groupBy("roster", "texts")
-        buckets = rosters.agg(F.min(F.struct("band", "bucket", "blocks")).alias("first")).select("first.*")
-        seats = entries.join(store(buckets, self._area), ["band", "bucket"]).groupBy("original")
-        seats = store(seats.agg(F.collect_list(F.struct("band", "bucket", "blocks")).alias("seats")), self._area)
-
-        texts = KeySet(seats.select("original")).keep(self._texts.withColumnRenamed(KEY, "original"))
-        return (
-            seats.join(texts.dropDuplicates(["original"]), "original")
-            .join(self._distinct.select("original", "copies", "bands"), "original")
-            .select("original", "copies", "bands", "bytes", F.inline("seats"))
-            .withColumn("block", F.pmod(F.xxhash64("original"), "blocks"))
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-            .withColumns({"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")})
-            .drop("other", "blocks")
-        )
-
-    def from_tiles(self, report: Callable[..., dict], schema: str) -> DataFrame:
-        """Verify every tile, and gather the columns that ``report(tile, left, right, jaccard)`` makes of its links."""
-        similarity = self._similarity
-
-        def verify(tile: pa.Table) -> pa.Table:
-            return pa.table(report(tile, *_verify(tile, similarity)))
-
-        return self._tiles().groupBy(*_TILE).applyInArrow(verify, schema)
-
-
-def _pairs(tile: pa.Table, left: np.ndarray, right: np.ndarray, jaccard: np.ndarray) -> dict:
-    return {"left": tile["original"].take(left), "right": tile["original"].take(right), "jaccard": jaccard}
-
-
-def _tallies(tile: pa.Table, left: np.ndarray, right: np.ndarray, _: np.ndarray) -> dict:
-    """One row per linked text, however many its links: the documents that it is linked to, and its local root."""
-    copies = tile["copies"].to_numpy()
-    links = np.bincount(left, copies[right], len(tile)) + np.bincount(right, copies[left], len(tile))
-    linked = np.flatnonzero(links)
-    roots = _spanning_roots(len(tile), left, right)[linked]
-    keys = tile["original"]
-    return {"original": keys.take(linked), "root": keys.take(roots), "links": links[linked].astype(np.int64)}
+
+    def shingles(self, texts: Sequence[bytes]) -> Ngrams:
+        words = lower_words(texts)
+        return padded_ngrams(words.hashes, words.bounds, self.words)
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(document_key(), text_bytes()).toDF("key", "bytes")
+
+
+def _classes(docs: DataFrame, similarity: NgramSimilarity) -> DataFrame:
+    with work_area(docs.sparkSession) as area:
+        return store(MinHashJoin(_texts(docs), similarity, area).classes().withColumnRenamed("key", KEY))
 
 
 def similar_pairs(docs: DataFrame, similarity: NgramSimilarity = NgramSimilarity()) -> DataFrame:
@@ -192,27 +38,8 @@ def similar_pairs(docs: DataFrame, similarity: NgramSimilarity = NgramSimilarity
     A text is named by its first document, the ``copy_of`` of ``link_similar``, which also tells how odd rows fare.
     """
     with work_area(docs.sparkSession) as area:
-        join = _Join(docs, similarity, area)
-        pairs = join.from_tiles(_pairs, f"left {join.key_type}, right {join.key_type}, jaccard double")
-        ids = F.least("left", "right")["doc_id"].alias("left_id"), F.greatest("left", "right")["doc_id"].alias("right_id")
-        return store(pairs.select(*ids, "jaccard"))
-
-
-def _verdicts(docs: DataFrame, similarity: NgramSimilarity) -> DataFrame:
-    with work_area(docs.sparkSession) as area:
-        join = _Join(docs, similarity, area)
-        tallies = store(join.from_tiles(_tallies, f"original {join.key_type}, root {join.key_type}, links long"), area)
-        links = store(tallies.groupBy("original").agg(F.sum("links").alias("links")), area)
-        roots = connected_components(tallies.select("original", "root"), area)
-        members = join.members.join(links, "original", "left").withColumn("root", F.col("original"))
-        verdicts = follow(members, "root", roots).select(
-            KEY,
-            F.col("root.doc_id").alias("class_id"),
-            (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"),
-            F.col("original.doc_id").alias("copy_of"),
-            (F.col(KEY) == F.col("root")).alias("kept"),
-        )
-        return store(verdicts)
+        pairs = MinHashJoin(_texts(docs), similarity, area).pairs()
+        return store(pairs.select("left.doc_id", "right.doc_id", "jaccard").toDF("left_id", "right_id", "jaccard"))
 
 
 def link_similar(docs: DataFrame, similarity: NgramSimilarity = NgramSimilarity()) -> DataFrame:
@@ -226,10 +53,18 @@ def link_similar(docs: DataFrame, similarity: NgramSimilarity = NgramSimilarity(
     without words to nothing else; null is empty. A null ``doc_id`` is the lowest. Repeated rows count as links of each
     other and get the same result. Result columns replace input columns of their name; an empty corpus stays empty.
     """
-    return annotate(docs, _verdicts(docs, similarity))
+    linked = _classes(docs, similarity).select(
+        KEY,
+        F.col("root.doc_id").alias("class_id"),
+        "n_links",
+        F.col("original.doc_id").alias("copy_of"),
+        (F.col(KEY) == F.col("root")).alias("kept"),
+    )
+    if_alone = {"class_id": F.col("doc_id"), "n_links": F.lit(0), "copy_of": F.col("doc_id"), "kept": F.lit(True)}
+    return annotate(docs, linked).withColumns({name: F.nvl2("n_links", name, own) for name, own in if_alone.items()})
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: NgramSimilarity = NgramSimilarity()) -> DataFrame:
-    """One unchanged row for each class of ``link_similar``: that with the lowest ``doc_id``, once even if it repeats."""
-    kept = beside_rows(docs, document_key()).join(_verdicts(docs, similarity).where("kept"), KEY, "left_semi")
-    return kept.dropDuplicates([KEY]).select("row.*")
+    """One unchanged row for each class of ``link_similar``: that with the lowest ``doc_id``, once if it repeats."""
+    others = _classes(docs, similarity).where(F.col(KEY) != F.col("root"))
+    return beside_rows(docs, document_key()).join(others, KEY, "left_anti").dropDuplicates([KEY]).select("row.*")

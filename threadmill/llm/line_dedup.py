@@ -1,203 +1,54 @@
-"""Removal of lines that repeat anywhere in a corpus, exactly or nearly. Built-in Spark functions only.
+"""Removal of lines that repeat anywhere in a corpus, exactly or nearly.
 
-1. Equal lines collapse into one node, so a line with a billion copies is hashed and compared once.
-2. Each node gets a MinHash signature of its character shingles, and each band of it names a bucket.
-3. Nodes that share a bucket are compared by their exact Jaccard similarity.
-4. Union-find joins the similar ones, and the first line of each component stays.
+Lines go through the join of ``minhash`` with shingles of characters: signatures, bands, exact verification and then
+union-find over the links. The first line of each component stays.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import count
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.llm.banding import Banding
-from threadmill.llm.components import connected_components, follow
-from threadmill.llm.corpus import KEY, annotate, document_key, let, store, uniform, whole_text
-from threadmill.operators.keys import KeySet
-from threadmill.session import using_settings
-from threadmill.storage import Location, work_area
-
-# Two independent 64-bit hashes stand for the text of a line.
-_DIGEST = ["digest_high", "digest_low"]
-_CHAR_BYTES = 4
-_SHORT_LINE_CHARS = 64
-# After the first pass a bucket may have this many pairs compared at once, and its pivots grow by this factor per pass.
-_PAIRS_PER_PASS = 1 << 16
-_PIVOT_GROWTH = 16
-_LARGE_FAST_AGGREGATE = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "19"}
+from threadmill.llm.arrays import offsets_of
+from threadmill.llm.corpus import KEY, annotate, document_key, let, store, whole_text
+from threadmill.llm.minhash import MinHashJoin, Similarity
+from threadmill.llm.tokens import Ngrams, padded_ngrams
+from threadmill.storage import work_area
 
 
 @dataclass(frozen=True)
-class LineSimilarity:
-    """Lines are alike if their sets of ``shingle_chars`` characters have a Jaccard similarity of ``threshold`` or more.
-
-    There are enough bands to find a pair right at the threshold with the chance ``recall``; closer pairs are safer.
-    """
+class LineSimilarity(Similarity):
+    """Shingles are runs of ``shingle_chars`` characters."""
 
-    threshold: float = 0.8
-    shingle_chars: int = 9
     recall: float = 0.99
-    rows_per_band: int = 4
-
-    @property
-    def banding(self) -> Banding:
-        return Banding.with_rows(self.rows_per_band, self.threshold, self.recall)
-
-    def shingle_starts(self, wide: Column) -> Column:
-        last = F.length(wide) - _CHAR_BYTES * self.shingle_chars + 1
-        return F.sequence(F.lit(1), F.greatest(last, F.lit(1)), F.lit(_CHAR_BYTES))
-
-    def shingle(self, wide: Column, start: Column) -> Column:
-        return F.substring(wide, start, _CHAR_BYTES * self.shingle_chars)
-
-    def shingle_hashes(self, line: str) -> Column:
-        def hashes(wide: Column) -> Column:
-            return F.transform(self.shingle_starts(wide), lambda start: F.xxhash64(self.shingle(wide, start)))
-
-        return let(_wide(line), hashes)
-
+    max_hashes: int = 36
+    block_bytes: int = 1 << 19
+    shingle_chars: int = 9
 
-def _wide(line: str) -> Column:
-    """A line with four bytes for every character, in which a shingle is found without reading what lies before it."""
-    return F.encode(F.make_valid_utf8(line), "UTF-32")
+    def shingles(self, texts: Sequence[bytes]) -> Ngrams:
+        lines = [text.decode(errors="replace") for text in texts]
+        points = np.frombuffer("".join(lines).encode("utf-32-le"), np.uint32) + np.uint64(1)
+        return padded_ngrams(points, offsets_of([len(line) for line in lines]), self.shingle_chars)
 
 
 def _split_lines() -> Column:
     return F.split(whole_text(), "\n")
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    lines = docs.select(document_key(), "text").select(KEY, F.posexplode(_split_lines()).alias("line_no", "line"))
-    digest = {name: F.xxhash64(F.lit(seed), "line") for seed, name in enumerate(_DIGEST)}
-    return lines.where(F.btrim("line", F.lit(" \t\r")) != "").withColumns(digest)
-
-
-def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """One row per distinct line, with a ``node`` number, its ``copies`` and the ``buckets`` of its bands.
-
-    As in one permutation hashing (Li, Owen and Zhang, 2012), its hash deals each shingle to one row of the
-    signature, so that it is compared once per band and not once per band and row. A short line has too few shingles
-    to fill the rows evenly, so it also gets a second signature in which every row sees every shingle.
-    """
-    bands, rows = similarity.banding
-    distinct = lines.groupBy(*_DIGEST).agg(F.count("*").alias("copies"), F.first("line").alias("line"))
-    line = [*_DIGEST, "copies"]
-
-    # Turn 0 deals the shingles out over the rows 0 to rows - 1. Every further turn fills one row after those.
-    turns = F.sequence(F.lit(0), F.when(F.length("line") <= _SHORT_LINE_CHARS, rows).otherwise(0))
-    hashed = (
-        distinct.select(*line, "line", F.explode(turns).alias("turn"))
-        .select(*line, "turn", _wide("line").alias("wide"))
-        .select("*", F.explode(similarity.shingle_starts(F.col("wide"))).alias("start"))
-        .select(*line, "turn", F.xxhash64("turn", similarity.shingle(F.col("wide"), F.col("start"))).alias("hash"))
-    )
-    dealt = F.col("hash").bitwiseAND(0xFFFF).cast("int") % rows
-    row = F.when(F.col("turn") == 0, dealt).otherwise(F.col("turn") + (rows - 1))
-    # Flipping bits permutes the hashes. The masks are evenly spaced, so that each favours other shingles.
-    masks = [band * (2**64 - 1) // bands - 2**63 for band in range(bands)]
-    minima = hashed.groupBy(*line, row.alias("row")).agg(
-        *(F.min(F.col("hash").bitwiseXOR(mask)).alias(f"min_{band}") for band, mask in enumerate(masks))
-    )
-    signatures = (F.col("row") < rows, F.col("row") >= rows)
-    keys = [F.bit_xor(F.when(among, F.col(f"min_{band}"))) for among in signatures for band in range(bands)]
-    banded = minima.groupBy(*line).agg(F.array_compact(F.array(*keys)).alias("buckets"))
-    return banded.withColumn("node", F.monotonically_increasing_id())
-
-
-def _bucket_members(nodes: DataFrame, area: Location) -> DataFrame:
-    """The nodes in each bucket that has more than one."""
-    members = nodes.select(F.explode(F.array_distinct("buckets")).alias("bucket"), "node", "copies")
-    shared = store(members.groupBy("bucket").count().where("count > 1").select("bucket"), area)
-    return store(KeySet(shared).keep(members), area)
-
-
-def _open_buckets(members: DataFrame) -> DataFrame:
-    """The buckets whose members lie in several components, with the ``main`` one and their most frequent line."""
-    components = members.groupBy("bucket", "root").agg(
-        F.count("*").alias("size"), F.max(F.struct("copies", "node")).alias("favourite")
-    )
-    buckets = components.groupBy("bucket").agg(
-        F.sum("size").alias("size"),
-        (F.sum("size") - F.max("size")).alias("strays"),
-        F.max(F.struct("size", "root"))["root"].alias("main"),
-        F.max("favourite")["node"].alias("favourite"),
-    )
-    return buckets.where("strays > 0")
-
-
-def _is_pivot(turn: int) -> Column:
-    favourite = F.col("node") == F.col("favourite")
-    if turn == 0:
-        return favourite
-    quota = F.greatest(F.lit(float(_PIVOT_GROWTH**turn)), _PAIRS_PER_PASS / F.col("size"))
-    return favourite | (F.col("root") != F.col("main")) & (uniform(F.lit(turn), "node") * F.col("strays") < quota)
-
-
-def _pivot_pairs(members: DataFrame) -> DataFrame:
-    pivots = members.where("is_pivot").select("bucket", F.col("node").alias("pivot"), F.col("root").alias("pivot_root"))
-    apart = members.join(pivots, "bucket").where(F.col("root") != F.col("pivot_root"))
-    return apart.select(F.least("node", "pivot").alias("left"), F.greatest("node", "pivot").alias("right")).distinct()
-
-
-def _compare(pairs: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The exact ``jaccard`` similarity of pairs of nodes."""
-    for side in ("left", "right"):
-        pairs = pairs.join(texts.toDF(side, f"{side}_line"), side)
-    sets = {f"{side}_set": similarity.shingle_hashes(f"{side}_line") for side in ("left", "right")}
-    jaccard = F.size(F.array_intersect(*sets)) / F.size(F.array_union(*sets))
-    return pairs.withColumns(sets).select("left", "right", jaccard.alias("jaccard"))
-
-
-def _link(members: DataFrame, texts: DataFrame, similarity: LineSimilarity, area: Location) -> DataFrame:
-    """The components that comparing all pairs of every bucket would give, without listing those pairs.
-
-    A pass compares a bucket's pivots with the members that are not yet in their component, and then retires them.
-    The first has one pivot per bucket, which settles a group of near copies in linear time. Later passes take more
-    and more of the members that are still apart, until none are left.
-    """
-    roots = members.select("node", F.col("node").alias("root")).limit(0)
-    compared = roots.toDF("left", "right")
-    for turn in count():
-        members = follow(members.select("bucket", "node", "copies", F.col("node").alias("root")), "root", roots)
-        buckets = store(_open_buckets(members), area)
-        if buckets.isEmpty():
-            break
-        members = store(members.join(buckets, "bucket").select(*members.columns, _is_pivot(turn).alias("is_pivot")), area)
-        pairs = _pivot_pairs(members).join(compared, ["left", "right"], "left_anti")
-        verdicts = store(_compare(pairs, texts, similarity), area)
-        links = verdicts.where(F.col("jaccard") >= similarity.threshold).drop("jaccard")
-        joined = connected_components(follow(follow(links, "left", roots), "right", roots), area)
-        roots = store(follow(roots, "root", joined).unionByName(joined), area)
-        members, compared = members.where(~F.col("is_pivot")), compared.union(verdicts.drop("jaccard"))
-    return roots
-
-
 def repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
     """For each document that loses lines, its key and the list of those ``removed``."""
+    lines = (
+        docs.select(document_key(), "text")
+        .select(f"{KEY}.*", F.posexplode(_split_lines()).alias("line_no", "line"))
+        .where(F.ltrim("line", F.lit(" \t\r")) != "")
+        .select(F.struct("doc_id", "text_hash", "line_no").alias("key"), F.col("line").cast("binary").alias("bytes"))
+    )
+    removal = F.struct("key.line_no", *(F.col("root")[name].alias(f"kept_{name}") for name in ("doc_id", "line_no")))
     with work_area(docs.sparkSession) as area:
-        with using_settings(docs.sparkSession, _LARGE_FAST_AGGREGATE):
-            nodes = store(_signatures(_lines(docs), similarity), area)
-        members = _bucket_members(nodes, area)
-
-        # Only lines with a copy or a candidate are read a second time.
-        in_doubt = KeySet(store(members.select("node").union(nodes.where("copies > 1").select("node")).distinct(), area))
-        doubted = store(in_doubt.keep(nodes.select("node", *_DIGEST)), area)
-        found = KeySet(doubted.select(*_DIGEST)).keep(_lines(docs))
-        places = store(found.join(doubted, _DIGEST).select("node", KEY, "line_no", "line"), area)
-        texts = store(places.groupBy("node").agg(F.first("line").alias("line")), area)
-
-        roots = _link(members, texts, similarity, area)
-        places = follow(places.select("node", F.struct(KEY, "line_no").alias("place")), "node", roots)
-        firsts = store(places.groupBy("node").agg(F.min("place").alias("first")), area)
-        later = places.join(firsts, "node").where(F.col("place") != F.col("first"))
-        removal = F.struct(
-            F.col("place.line_no"),
-            F.col("first")[KEY]["doc_id"].alias("kept_doc_id"),
-            F.col("first.line_no").alias("kept_line_no"),
-        )
-        by_document = later.groupBy(F.col("place")[KEY].alias(KEY))
+        later = MinHashJoin(lines, similarity, area).classes().where(F.col("key") != F.col("root"))
+        by_document = later.groupBy(F.col("key").dropFields("line_no").alias(KEY))
         return store(by_document.agg(F.sort_array(F.collect_list(removal)).alias("removed")))
 
 

@@ -66,11 +66,19 @@ def _hash_ranges(data: bytes, begins: np.ndarray, ends: np.ndarray) -> np.ndarra
 
 def ngrams(hashes: np.ndarray, bounds: np.ndarray, n: int) -> Ngrams:
     """Every run of ``n`` consecutive tokens within one text."""
-    count = max(len(hashes) - n + 1, 0)
-    rolled = hashes[:count].copy()
-    for shift in range(1, n):
-        rolled *= GOLDEN
-        rolled += hashes[shift : shift + count]
+    rolled, span = hashes, 1
+    for binary_digit in f"{n:b}"[1:]:
+        rolled, span = rolled[:-span] * np.uint64(pow(int(GOLDEN), span, 1 << 64)) + rolled[span:], 2 * span
+        if binary_digit == "1":
+            rolled, span = rolled[:-1] * GOLDEN + hashes[span:], span + 1
     texts, index = expand(np.maximum(np.diff(bounds) - n + 1, 0))
     firsts = bounds[texts] + index
     return Ngrams(rolled[firsts], firsts, texts)
+
+
+def padded_ngrams(hashes: np.ndarray, bounds: np.ndarray, n: int) -> Ngrams:
+    """Like ``ngrams``, but a text of fewer tokens, if it has any, is filled up to a single n-gram."""
+    counts = np.diff(bounds)
+    padding = np.where(counts > 0, np.maximum(n - counts, 0), 0)
+    padded = np.insert(hashes, np.repeat(bounds[1:], padding), 0) if padding.any() else hashes
+    return ngrams(padded, offsets_of(counts + padding), n)
