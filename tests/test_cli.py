@@ -5,8 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.archives import write_archive
-from tests.helpers import at, bag, change, comment, post, rows_of, table, user
+from tests.helpers import at, bag, change, comment, dump_lines, listing, page, post, rows_of, table, user
 from threadmill.cli import COMMANDS, main
 from threadmill.jobs.refresh import FedTable, OwnerTotals, ProfileHistory, UserStats
 from threadmill.schemas import POST_KEY, USER_KEY
@@ -61,30 +60,31 @@ def to_database(database, table_name):
     return ["--jdbc-url", database.url, "--table", table_name, "--connections", 2]
 
 
-def test_launch_reports_a_missing_archive_and_delivers_the_others(
-    spark, run, tmp_path, database, table_name, to_database
-):
-    urls = [write_archive(spark, tmp_path / "a.7z", SITE), tmp_path / "missing.7z"]
-    assert run("launch", *urls, "--staging-root", tmp_path, *to_database, *RULE_OPTIONS) == 1
+@pytest.fixture
+def unpacked(spark, tmp_path):
+    files = {("a", name): content.decode().split("\n") for name, content in SITE.items()}
+    dump_lines(spark, files | {("a", "Votes.xml"): ["<votes>"]}).write.parquet(str(tmp_path / "lines"))
+    return ["--unpacked", tmp_path / "lines", "--staging-root", tmp_path]
+
+
+def test_launch_reports_a_missing_site_and_delivers_the_others(run, unpacked, database, table_name, to_database):
+    assert run("launch", "http://m/a.7z", "http://m/missing.7z", *unpacked, *to_database, *RULE_OPTIONS) == 1
     delivered = database.read(table_name, "user_id")
     assert rows_of(delivered, "user_id", "Number_of_posts_in_the_last_30_days") == bag((1, 1), (2, 0))
 
 
-def test_stage_then_load_sites_then_reload(spark, run, tmp_path, path):
-    write_archive(spark, tmp_path / "mirror-a.7z", SITE)
-    (tmp_path / "mirror-").write_text("<td></td>" * 3 + "<td>a.7z</td>")
-    assert run("stage", tmp_path / "mirror-", "--staging-root", tmp_path, "--workers", 2) == 0
-    assert run("load-sites", "--data-folder", tmp_path / "data", "--output", path) == 0
-    assert run("reload", tmp_path / "mirror-", "--staging-root", tmp_path, "--output", path) == 0
+def test_stage_then_load_sites_then_reload(spark, run, unpacked, tmp_path, path):
+    table(spark, "listing_pages", [page(1, 1, listing(("a.7z", "-", "-")))]).write.parquet(str(tmp_path / "pages"))
+    assert run("stage", *unpacked) == 0
+    assert run("load-sites", "--data-folder", tmp_path / "data", "--output", path, "--any-layout") == 0
+    assert run("reload", "--listings", tmp_path / "pages", *unpacked, "--output", path) == 0
     users = VersionedTable(spark, f"{path}/users").read()
-    assert rows_of(users, "site", "user_id", "load_no") == bag(("mirror-a", 1, 2), ("mirror-a", 2, 2))
+    assert rows_of(users, "site", "user_id", "load_no") == bag(("a", 1, 2), ("a", 2, 2))
 
 
-def test_stage_unpacks_the_members_that_are_asked_for(spark, run, tmp_path):
-    write_archive(spark, tmp_path / "mirror-a.7z", {**SITE, "Votes.xml": b"<votes>"})
-    (tmp_path / "mirror-").write_text("<td></td>" * 3 + "<td>a.7z</td>")
-    run("stage", tmp_path / "mirror-", "--staging-root", tmp_path, "--member", "Votes.xml", "--workers", 1)
-    assert [file.name for file in (tmp_path / "data/mirror-a").iterdir()] == ["Votes.xml"]
+def test_stage_stores_the_members_that_are_asked_for(run, unpacked, tmp_path):
+    run("stage", *unpacked, "--member", "Votes.xml")
+    assert [file.name for file in (tmp_path / "data/a").iterdir()] == ["Votes.xml"]
 
 
 def test_audit_names_the_faulty_files(run, staged, caplog):
@@ -96,7 +96,7 @@ def test_stream_takes_up_the_files_that_landed_since_its_last_run(spark, run, st
     run("stream", *staged, "--output", path, *RULE_OPTIONS)
     (tmp_path / "data/b").mkdir()
     (tmp_path / "data/b/Users.xml").write_text('<row Id="1" />')
-    run("stream", *staged, "--output", path, *RULE_OPTIONS, "--max-bytes-per-batch", 1000)
+    run("stream", *staged, "--output", path, *RULE_OPTIONS, "--files-per-batch", 10)
     users = KeyedTable(spark, f"{path}/users", USER_KEY).read()
     assert rows_of(users, *USER_KEY, "posts_last_n_days") == bag(("a", 1, 1), ("a", 2, 0), ("b", 1, 0))
 

@@ -1,5 +1,6 @@
 """Staging, reading and checking dump files. The broken XML in here is made up for the tests."""
 
+import json
 from dataclasses import replace
 
 import pytest
@@ -8,11 +9,13 @@ from pyspark.sql import functions as F
 from tests.helpers import RULES, Stop, at, bag, dump_lines, rows_of, staged_content, stop
 from threadmill.jobs import enrichment, loading
 from threadmill.jobs.staging import stage_lines
+from threadmill.operators import dump_lines as line_operators
 from threadmill.operators.dump_lines import audit_files, judge_lines, profile_attributes
 from threadmill.schemas import POSTS_XML, DumpLayout
 from threadmill.session import using_settings
 from threadmill.sinks.tables import VersionedTable
-from threadmill.sources.dumps import read_dump, read_xml_document
+from threadmill.sources.dumps import read_dump
+from threadmill.sources.site_folders import SiteFolders
 from threadmill.storage import Location
 
 
@@ -82,28 +85,47 @@ def test_a_large_plain_file_is_split_and_keeps_its_order(spark, folders, tmp_pat
     assert len(per_task) > 5
 
 
-def test_the_main_job_keeps_every_attribute_and_appends(spark, folders, tmp_path, database, table_name):
-    write_plain(tmp_path, "a", "Users.xml", ['<row Id="1" DisplayName=" Ann " UpVotes="3" />', "<row />"])
-    write_plain(tmp_path, "b", "Users.xml", ['<row Site="x" Id="1" seen.at="2024-01-01T00:00:00" />'])
-    write_plain(tmp_path, "a", "Posts.xml", ['<row OwnerUserId="1" />', '<row Id="2" />'])
-    for _ in range(2):
-        enrichment.xml_to_database(folders, database, RULES, table_name)
+def test_a_record_of_many_megabytes_is_loaded_counted_and_not_quarantined(spark, folders):
+    line = f'<row Id="1" OwnerUserId="1" Body="{"a &lt;b&gt;&#xA;" * 400_000}" />'
+    lines = dump_lines(spark, {("a", "Posts.xml"): [line], ("a", "Users.xml"): ['<row Id="1" />']})
+    stage_lines(lines, folders)
+    assert read_dump(folders, POSTS_XML).first().body == "a <b>\n" * 400_000
+    assert enrichment.enrich_from_xml(folders, RULES).first().total_posts == 1
+    assert rows_of(judge_lines(lines), "reason") == {(None,): 2}
 
-    columns = ["site", "user_id", "display_name", "up_votes", "site_", "seen_at", "Total_number_of_posts_created"]
-    once = [
-        ("a", 1, " Ann ", 3, None, None, 1),
-        ("a", None, None, None, None, None, 0),
-        ("b", 1, None, None, "x", at("2024-01-01"), 0),
-    ]
-    assert rows_of(database.read(table_name, "user_id"), *columns) == bag(*once, *once)
 
+def test_the_main_job_keeps_every_attribute_as_written_and_reports_what_it_skips(
+    folders, tmp_path, database, table_name
+):
+    first = {"Zip": "00123", "LegacyId": "12345678901234567890", "location": "zz", "Site": ""}
+    second = {"Zip": "SW1A", "UpVotes": "3"}
+    write_plain(tmp_path, "a", "Posts.xml", ['<row OwnerUserId="1" />', '<row Id="2"', 'OwnerUserId="1" />', "<row"])
+    for others in (first, second):
+        written = " ".join(f'{name}="{value}"' for name, value in others.items())
+        write_plain(tmp_path, "a", "Users.xml", [f'<row Id="1" {written} Location=" Bonn " />', "<row />"])
+        skipped = enrichment.xml_to_database(folders, database, RULES, table_name)
+        assert rows_of(skipped) == bag(("a", "Posts.xml", 2))
+
+    columns = ["user_id", "user_location", "other_attributes", "Total_number_of_posts_created"]
+    known = [(1, " Bonn ", json.dumps(others, separators=(",", ":")), 1) for others in (first, second)]
+    assert rows_of(database.read(table_name, "user_id"), *columns) == bag(*known, *[(None, None, "{}", 0)] * 2)
 
-@pytest.mark.parametrize("prefix, site_attribute", [("_", "_Site"), ("", "site_")])
-def test_columns_can_be_named_after_their_attributes(folders, tmp_path, prefix, site_attribute):
-    write_plain(tmp_path, "a", "Users.xml", ['<row Id="1" />', """<row Id="2" Site = 'x' OldId="3" />"""])
+
+@pytest.mark.parametrize("prefix", ["_", ""])
+def test_columns_can_be_named_after_their_attributes(folders, tmp_path, prefix):
+    write_plain(tmp_path, "a", "Users.xml", ["""<row Id="2" Site = 'x' DisplayName="Ann" />"""])
     enriched = enrichment.enrich_from_xml(folders, RULES, attribute_prefix=prefix)
-    assert rows_of(enriched, "site", f"{prefix}Id", site_attribute, f"{prefix}OldId") == bag(
-        ("a", 1, None, None), ("a", 2, "x", 3)
+    assert rows_of(enriched, "site", f"{prefix}Id", f"{prefix}DisplayName", "other_attributes") == bag(
+        ("a", 2, "Ann", '{"Site":"x"}')
+    )
+
+
+def test_inferred_columns_alter_no_value_and_surplus_attributes_are_kept(folders, tmp_path, path, monkeypatch):
+    monkeypatch.setattr(line_operators, "MAX_INFERRED_COLUMNS", 4)
+    write_plain(tmp_path, "a", "Tags.xml", ['<row Id="1" id="2" Zip="007" Big="12345678901234567890" rare="x" />'])
+    loaded = loading.load_dump(folders, DumpLayout("Tags.xml"), path, all_attributes=True).read()
+    assert rows_of(loaded, "id", "id_", "zip", "big", "other_attributes") == bag(
+        (1, 2, "007", "12345678901234567890", '{"rare":"x"}')
     )
 
 
@@ -131,18 +153,15 @@ def test_a_stopped_load_resumes_without_losing_or_doubling_a_site(folders, tmp_p
         loader.load_pending()
     assert loader.pending_sites() == ["b", "c", "no users"]
 
-    loader.load_pending(sites_per_commit=2)
+    listed, list_files = [], SiteFolders.files
+    with monkeypatch.context() as patch:
+        patch.setattr(SiteFolders, "files", lambda self: listed.append(self) or list_files(self))
+        loader.load_pending(sites_per_commit=2)
+    assert len(listed) == 1
     assert loader.pending_sites() == []
     assert rows_of(loader.users.read(), "site", "load_no") == bag(("a", 1), ("b", 2), ("c", 2))
 
 
-def test_documents_that_do_not_keep_to_lines(spark, tmp_path):
-    document = tmp_path / "Posts.xml"
-    document.write_text('<posts><row Id="1"\n  Title=" a "/><row Id="2"/></posts>')
-    assert rows_of(read_xml_document(spark, str(document)), "_Id", "_Title") == bag((1, " a "), (2, None))
-    assert rows_of(read_xml_document(spark, str(document), "Id string", prefix="")) == bag(("1",), ("2",))
-
-
 def test_faulty_lines_get_the_first_reason_that_applies(spark):
     reasons = {
         '<row Id="1" />': None,

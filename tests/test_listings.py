@@ -1,173 +1,41 @@
-"""Listings, downloads and unpacking. Mirrors are folders here, and the damaged archives are made up."""
+"""Mirror listings, and the jobs that start from archive URLs."""
 
-import io
-import random
-from functools import partial
-from pathlib import Path
-from urllib.error import HTTPError
-
-import pytest
-from pyspark.sql import functions as F
-
-from tests.archives import read_with_library, write_archive, write_solid_archive
-from tests.helpers import RULES, at, bag, dump_lines, rows_of, staged_content, table
+from tests.helpers import RULES, at, bag, dump_lines, listing, page, rows_of, table
 from threadmill.jobs import enrichment, staging
 from threadmill.operators import listings
 from threadmill.sinks.tables import VersionedTable
-from threadmill.sources import archives, mirrors, sevenzip
-
-NUMBERS = random.Random(5).sample(range(10**9), 20_000)
-MEMBERS = {
-    "Badges.xml": b"unwanted\n",
-    "Posts.xml": "".join(f'<row Id="{n}" OwnerUserId="1" Body="é" />\r\n' for n in NUMBERS).encode(),
-    "Users.xml": b'<row Id="1" />\n\n',
-    "Votes.xml": b"no line end",
-}
-
-
-def listing(*files):
-    rows = "".join(f"<tr><td><a>{name}</a> (view)</td><td>{day}</td><td>{size}</td></tr>" for name, day, size in files)
-    return f"<table><tr><td>Up</td><td></td><td></td></tr>{rows}</table>"
-
-
-def page(page_id, day, html, url="http://m/"):
-    return {"page_id": page_id, "url": url, "fetched_at": f"2024-06-{day:02d}", "html": html}
-
-
-def unpack(url):
-    source = partial(mirrors.open_range, url)
-    blocks, without_content = sevenzip.read_directory(source)
-    members = dict.fromkeys(without_content, b"")
-    for block in blocks:
-        with sevenzip.open_block(source, block) as stream:
-            members |= {m.name: b"".join(sevenzip.read_member(stream, m, 1000)) for m in block.members}
-    return members
-
-
-def staged_bytes(folders):
-    return {(file.site, file.file_name): staged_content(file) for file in folders.files()}
-
-
-def damage(url, offset):
-    content = bytearray(Path(url).read_bytes())
-    content[offset] ^= 0xFF
-    Path(url).write_bytes(content)
-
-
-@pytest.mark.parametrize("method", ["COPY", "LZMA", "LZMA2", "BZIP2"])
-def test_every_supported_method_unpacks(spark, tmp_path, method):
-    members = {"empty ü.xml": b"", **MEMBERS}
-    assert unpack(write_archive(spark, tmp_path / "a.7z", members, method)) == members
-
-
-def test_a_solid_archive_with_a_packed_directory_unpacks(spark, tmp_path):
-    url = write_solid_archive(tmp_path / "a.7z", MEMBERS)
-    assert unpack(url) == read_with_library(spark, url) == MEMBERS
 
 
-@pytest.mark.parametrize("method, offset", [("COPY", 0), ("COPY", 500), ("COPY", -10), ("DEFLATE", None)])
-def test_damaged_and_unsupported_archives_are_refused(spark, tmp_path, method, offset):
-    url = write_archive(spark, tmp_path / "a.7z", MEMBERS, method)
-    if offset is not None:
-        damage(url, offset)
-    with pytest.raises(sevenzip.ArchiveError):
-        unpack(url)
+def unpacked(spark, **user_ids):
+    """For each site a post of user 1, and the users with the given ids."""
+    users = {(site, "Users.xml"): [f'<row Id="{n}" UpVotes="0{n}" />' for n in ids] for site, ids in user_ids.items()}
+    return dump_lines(spark, users | {(site, "Posts.xml"): ['<row OwnerUserId="1" />'] for site in user_ids})
 
 
-class Response(io.BytesIO):
-    status = 200
+def test_a_site_runs_once_however_many_urls_name_it(spark, folders, database, table_name):
+    urls = staging.url_table(spark, ["http://1/a.7z", "http://2/a.7z", "http://1/gone.7z", "http://1/b.zip"])
+    lines = unpacked(spark, a=[1], b=[1])
+    without_files = enrichment.archives_to_database(urls, folders, database, RULES, table_name, unpacked=lines)
+    assert rows_of(without_files) == bag(("gone",))
+    assert rows_of(database.read(table_name, "user_id"), "site", "Total_number_of_posts_created") == bag(("a", 1))
 
 
-@pytest.mark.parametrize("honours_ranges", [True, False])
-def test_http_downloads_survive_refusals_and_broken_connections(spark, tmp_path, monkeypatch, honours_ranges):
-    content, requests = Path(write_archive(spark, tmp_path / "a.7z", MEMBERS)).read_bytes(), []
-
-    def urlopen(request, timeout):
-        requests.append(request.full_url)
-        if len(requests) == 2:
-            raise HTTPError(request.full_url, 503, "busy", None, None)
-        start = int(request.get_header("Range", "bytes=0-").removeprefix("bytes=").partition("-")[0])
-        response = Response(content[start if honours_ranges else 0 : start + 30_000])
-        response.status = 206 if honours_ranges else 200
-        return response
-
-    monkeypatch.setattr(mirrors.request, "urlopen", urlopen)
-    monkeypatch.setattr(mirrors, "RETRY_PAUSES", (0, 0))
-    assert unpack("https://mirror.example/q&a ü.7z") == MEMBERS
-    assert set(requests) == {"https://mirror.example/q&a%20%C3%BC.7z"}
-    assert mirrors.takes_ranges("https://mirror.example/a.7z") == honours_ranges
-
-
-@pytest.mark.parametrize("takes_ranges, busy_workers", [(True, 4), (False, 1)])
-def test_all_workers_share_the_download_of_one_large_block(spark, tmp_path, takes_ranges, busy_workers):
-    members = archives.read_directories(staging.url_table(spark, [write_solid_archive(tmp_path / "a.7z", MEMBERS)]))
-    wanted = members.where(F.col("member_name").isin("Posts.xml", "Votes.xml"))
-    blocks = archives.blocks_of(wanted.withColumn("takes_ranges", F.lit(takes_ranges)))
-    pieces = archives.download_blocks(blocks, workers=4, range_bytes=20_001)
-    assert pieces.select(F.spark_partition_id()).distinct().count() == busy_workers
-
-    runs = archives.unpack_blocks(blocks, pieces).orderBy("file_name", "line_no").collect()
-    assert "\n".join(run.line_text for run in runs).encode() == MEMBERS["Posts.xml"] + MEMBERS["Votes.xml"]
-
-
-def test_staging_in_waves_leaves_no_downloaded_bytes_behind(spark, tmp_path, folders):
-    shared = Path(spark.conf.get("spark.checkpoint.dir"))
-    before = set(shared.glob("threadmill-*/**/part-*"))
-    urls = [write_solid_archive(tmp_path / f"{site}.7z", MEMBERS) for site in "abc"]
-    staged = staging.stage_archives(staging.url_table(spark, urls), folders, archives_per_wave=2)
-    assert {file.site for file in staged.files} == set("abc")
-    assert sum(file.stat().st_size for file in set(shared.glob("threadmill-*/**/part-*")) - before) < 20_000
-
-
-def test_a_mirror_is_staged_and_a_rerun_fetches_only_what_failed(spark, tmp_path, folders):
-    mirror = tmp_path / "mirror"
-    write_archive(spark, mirror / "list-a.7z", MEMBERS, "BZIP2")
-    write_solid_archive(mirror / "list-b.7z", MEMBERS)
-    damage(write_archive(spark, mirror / "list-c.7z", MEMBERS, "COPY"), 500_000)
-    (mirror / "list-").write_text(listing(*((name, "", "") for name in ("a.7z", "b.7z", "c.7z", "d.7z", "e.zip"))))
-    urls = staging.url_table(spark, [f"{mirror}/list-", f"{mirror}/gone"], "url")
-
-    first = staging.stage_mirrors(urls, folders)
-    assert {Path(url).name for url, _ in first.failures.collect()} == {"list-c.7z", "list-d.7z", "gone"}
-    assert {file.site for file in folders.files()} == {"list-a", "list-b"}
-
-    write_archive(spark, mirror / "list-c.7z", MEMBERS)
-    assert {file.site for file in staging.stage_mirrors(urls, folders).files} == {"list-c"}
-    assert staged_bytes(folders) == {
-        (f"list-{site}", name): MEMBERS[name] for site in "abc" for name in ("Posts.xml", "Users.xml")
-    }
-
-
-def test_a_site_runs_once_and_falls_back_to_another_mirror(spark, tmp_path, folders, database, table_name):
-    urls = [write_archive(spark, tmp_path / mirror / "a.7z", MEMBERS) for mirror in ("m1", "m2", "m3")]
-    damage(urls[2], 0)
-    given = staging.url_table(spark, [*urls, urls[0], "http://x/notes.txt"])
-    staged = enrichment.archives_to_database(given, folders, database, RULES, table_name)
-    assert rows_of(staged.failures, "archive_url") == bag((urls[2],))
-    assert rows_of(database.read(table_name, "user_id"), "site", "Total_number_of_posts_created") == bag(("a", 20_000))
-
-
-def test_only_changed_sites_are_reloaded(spark, tmp_path, folders, path):
-    def publish(site, *user_ids):
-        users = "".join(f'<row Id="{user_id}" />\n' for user_id in user_ids).encode()
-        write_archive(spark, tmp_path / "m" / f"{site}.7z", {"Users.xml": users, "Posts.xml": b"<posts>"})
-
+def test_only_changed_sites_are_reloaded_and_with_all_their_attributes(spark, folders, path):
     def fetches(*listed):
-        return table(spark, "listing_pages", [page(1, 1, listing(*listed), f"{tmp_path}/m/")])
+        return table(spark, "listing_pages", [page(1, 1, listing(*listed))])
 
     june, july = "01-Jun-2024 00:00", "01-Jul-2024 00:00"
     loader = enrichment.SiteLoader(folders, path, RULES)
-    for site in "abc":
-        publish(site, 1, 2)
-    loader.reload_changed(fetches(("a.7z", june, "1K"), ("b.7z", june, "-"), ("c.7z", june, "1K")))
-
-    publish("a", 3)
-    later = fetches(("a.7z", july, "1K"), ("b.7z", june, "-"))
-    assert {file.site for file in loader.reload_changed(later).files} == {"a"}
-    assert loader.reload_changed(later).files == []
+    first = fetches(("a.7z", june, "1K"), ("b.7z", june, "-"), ("c.7z", june, "1K"))
+    loader.reload_changed(first, unpacked(spark, a=[1, 2], b=[1, 2], c=[1, 2]))
+
+    later, edition = fetches(("a.7z", july, "1K"), ("b.7z", june, "-")), unpacked(spark, a=[3], b=[4])
+    assert {file.site for file in loader.reload_changed(later, edition)} == {"a"}
+    assert loader.reload_changed(later, edition) == []
     assert rows_of(loader.users.read(), "site", "user_id", "load_no") == bag(
         ("a", 3, 2), ("b", 1, 1), ("b", 2, 1), ("c", 1, 1), ("c", 2, 1)
     )
+    assert loader.users.read().where("site = 'a'").first().other_attributes == '{"UpVotes":"03"}'
 
 
 def test_a_site_keeps_its_rows_if_its_new_archive_lacks_the_users(spark, folders, path):

@@ -1,4 +1,4 @@
-"""Commands that fetch, check, load and enrich the XML dumps."""
+"""Commands that stage, check, load and enrich the XML dumps."""
 
 import logging
 from argparse import ArgumentParser, Namespace
@@ -11,38 +11,39 @@ from threadmill.cli import options
 from threadmill.functions.urls import WANTED_MEMBERS, exactly
 from threadmill.jobs import delivery, enrichment, loading, staging
 from threadmill.operators.dump_lines import audit_files, profile_attributes
-from threadmill.schemas import LAYOUTS, DumpLayout, Field, Kind
+from threadmill.schemas import LAYOUTS, TABLES, DumpLayout, Field, Kind
 from threadmill.sources.site_folders import SiteFolders
 
 log = logging.getLogger(__name__)
 
 
-def stage(spark: SparkSession, args: Namespace) -> int:
-    """Download every archive on the given mirror listings and unpack it into the site folders."""
-    listing_urls, folders = staging.url_table(spark, args.urls, "url"), SiteFolders.under(spark, args.staging_root)
+def stage(spark: SparkSession, args: Namespace) -> None:
+    """Store the wanted files among the unpacked lines in the site folders."""
     wanted = exactly(args.member) if args.member else WANTED_MEMBERS
-    return _report_failures(staging.stage_mirrors(listing_urls, folders, args.workers, wanted))
+    staging.stage_lines(_unpacked_from(spark, args), SiteFolders.under(spark, args.staging_root), wanted)
 
 
 def launch(spark: SparkSession, args: Namespace) -> int:
-    """Stage the given archives, enrich their users and append them to a SQL table."""
-    staged = enrichment.archives_to_database(
+    """Enrich the users of the sites that the given archive URLs name, and append them to a SQL table."""
+    without_files = enrichment.archives_to_database(
         staging.url_table(spark, args.urls),
         SiteFolders.under(spark, args.staging_root),
         options.database_from(spark, args),
         options.rules_from(args),
         args.table,
-        workers=args.workers,
+        unpacked=_unpacked_from(spark, args) if args.unpacked else None,
+        any_layout=args.any_layout,
         attribute_prefix=args.attribute_prefix,
     )
-    return _report_failures(staged)
+    return _report(f"{row.site} has no staged files" for row in without_files.toLocalIterator())
 
 
-def reload(spark: SparkSession, args: Namespace) -> int:
-    """Look at the given mirror listings and load the sites whose archives have changed."""
-    loader = enrichment.SiteLoader(SiteFolders.under(spark, args.staging_root), args.output, options.rules_from(args))
-    pages = staging.fetch_listings(staging.url_table(spark, args.urls, "url"), args.workers)
-    return _report_failures(loader.reload_changed(pages, workers=args.workers).with_failed_listings(pages))
+def reload(spark: SparkSession, args: Namespace) -> None:
+    """Look at the fetched mirror listings and load the sites whose archives have changed."""
+    folders = SiteFolders.under(spark, args.staging_root)
+    loader = enrichment.SiteLoader(folders, args.output, options.rules_from(args), args.any_layout)
+    pages = spark.read.schema(TABLES["listing_pages"]).parquet(args.listings)
+    loader.reload_changed(pages, _unpacked_from(spark, args))
 
 
 def audit(spark: SparkSession, args: Namespace) -> int:
@@ -64,14 +65,16 @@ def quarantine(spark: SparkSession, args: Namespace) -> None:
 def enrich(spark: SparkSession, args: Namespace) -> None:
     """Enrich the users of all staged sites and append them to a SQL table."""
     folders, database = SiteFolders(spark, args.data_folder), options.database_from(spark, args)
-    rules = options.rules_from(args)
-    enrichment.xml_to_database(folders, database, rules, args.table, attribute_prefix=args.attribute_prefix)
+    reading = {"any_layout": args.any_layout, "attribute_prefix": args.attribute_prefix}
+    skipped = enrichment.xml_to_database(folders, database, options.rules_from(args), args.table, **reading)
+    for file in skipped.toLocalIterator():
+        log.warning("skipped %d rows of %s/%s", file.n_skipped, file.site, file.file_name)
 
 
 def verify(spark: SparkSession, args: Namespace) -> int:
     """Check that a SQL table holds every staged user exactly once, with the right metrics."""
     folders, database = SiteFolders(spark, args.data_folder), options.database_from(spark, args)
-    per_site = enrichment.check_database(folders, database, options.rules_from(args), args.table)
+    per_site = enrichment.check_database(folders, database, options.rules_from(args), args.table, args.any_layout)
     differing = per_site.where("n_missing > 0 OR n_surplus > 0").toLocalIterator()
     return _report(f"{row.site} lacks {row.n_missing} rows and has {row.n_surplus} too many" for row in differing)
 
@@ -79,20 +82,21 @@ def verify(spark: SparkSession, args: Namespace) -> int:
 def catalog(spark: SparkSession, args: Namespace) -> None:
     """Enrich the users of all staged sites and append them to a catalog table."""
     rules = options.rules_from(args)
-    enriched = enrichment.enrich_from_xml(SiteFolders(spark, args.data_folder), rules)
+    enriched = enrichment.enrich_from_xml(SiteFolders(spark, args.data_folder), rules, any_layout=args.any_layout)
     delivery.append_run(enriched, options.catalog_table_from(spark, args), rules)
 
 
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Enrich the users of all staged sites and send them to a topic."""
     rules = options.rules_from(args)
-    enriched = enrichment.enrich_from_xml(SiteFolders(spark, args.data_folder), rules)
+    enriched = enrichment.enrich_from_xml(SiteFolders(spark, args.data_folder), rules, any_layout=args.any_layout)
     delivery.publish_users(enriched, options.topic_from(spark, args), rules)
 
 
 def load_sites(spark: SparkSession, args: Namespace) -> None:
     """Enrich the staged sites into a Parquet table, skipping those that an earlier run finished."""
-    enrichment.SiteLoader(SiteFolders(spark, args.data_folder), args.output, options.rules_from(args)).load_pending()
+    folders = SiteFolders(spark, args.data_folder)
+    enrichment.SiteLoader(folders, args.output, options.rules_from(args), args.any_layout).load_pending()
 
 
 def load(spark: SparkSession, args: Namespace) -> None:
@@ -127,14 +131,27 @@ def _report(faults: Iterable[str]) -> int:
     return status
 
 
-def _report_failures(staged: staging.StagingResult) -> int:
-    return _report(f"could not fetch {url}: {error}" for url, error in staged.failures.toLocalIterator())
+def _staging(command: ArgumentParser, needs_lines: bool = True) -> None:
+    command.add_argument("--staging-root", required=True, help="files are staged in data/<site>/ below it")
+    command.add_argument("--unpacked", required=needs_lines, help="Parquet rows of site, file_name, line_no, line_text")
+
+
+def _unpacked_from(spark: SparkSession, args: Namespace) -> DataFrame:
+    return spark.read.schema(TABLES["dump_lines"]).parquet(args.unpacked)
 
 
-def _mirrors(command: ArgumentParser) -> None:
+def _archives(command: ArgumentParser) -> None:
     command.add_argument("urls", nargs="+", metavar="URL")
-    command.add_argument("--staging-root", required=True, help="files are staged in data/<site>/ below it")
-    command.add_argument("--workers", type=int, help="simultaneous downloads; by default one per core")
+    _staging(command, needs_lines=False)
+
+
+def _listings(command: ArgumentParser) -> None:
+    command.add_argument("--listings", required=True, help="Parquet rows of page_id, url, fetched_at, html")
+
+
+def _enriching(command: ArgumentParser) -> None:
+    options.rules(command)
+    command.add_argument("--any-layout", action="store_true", help="also read rows that span or share lines")
 
 
 def _members(command: ArgumentParser) -> None:
@@ -164,17 +181,17 @@ def _layout_from(args: Namespace) -> DumpLayout:
 
 
 COMMANDS = {
-    "stage": (stage, _mirrors, _members),
-    "launch": (launch, _mirrors, options.database, options.rules, _column_names),
-    "reload": (reload, _mirrors, options.output, options.rules),
+    "stage": (stage, _staging, _members),
+    "launch": (launch, _archives, options.database, _enriching, _column_names),
+    "reload": (reload, _staging, _listings, options.output, _enriching),
     "audit": (audit, options.data_folder),
     "schema": (schema, options.data_folder, options.report),
     "quarantine": (quarantine, options.data_folder, options.output),
-    "enrich": (enrich, options.data_folder, options.database, options.rules, _column_names),
-    "verify": (verify, options.data_folder, options.database, options.rules),
-    "catalog": (catalog, options.data_folder, options.catalog_table, options.rules),
-    "publish": (publish, options.data_folder, options.topic, options.rules),
-    "load-sites": (load_sites, options.data_folder, options.output, options.rules),
+    "enrich": (enrich, options.data_folder, options.database, _enriching, _column_names),
+    "verify": (verify, options.data_folder, options.database, _enriching),
+    "catalog": (catalog, options.data_folder, options.catalog_table, _enriching),
+    "publish": (publish, options.data_folder, options.topic, _enriching),
+    "load-sites": (load_sites, options.data_folder, options.output, _enriching),
     "load": (load, _layout, options.data_folder, options.output),
     "append": (append, _layout, options.data_folder, options.database),
     "tables": (tables, options.data_folder, options.output),

@@ -25,8 +25,8 @@ def strip_tags(text: Column) -> Column:
     return F.regexp_replace(text, TAG_OR_UNCLOSED, "$1$2")
 
 
-def decode_characters(text: Column, *, named: bool = True) -> Column:
-    """Replace '&#233;', '&#xE9;' and, if ``named``, '&eacute;' by the character, in a single pass."""
+def decode_characters(text: Column) -> Column:
+    """Replace '&#233;', '&#xE9;' and '&eacute;' by the character, in a single pass."""
 
     def decode(piece: Column) -> Column:
         code = F.coalesce(
@@ -34,10 +34,8 @@ def decode_characters(text: Column, *, named: bool = True) -> Column:
             F.conv(F.regexp_extract(piece, r"^&#[xX]0*(\p{XDigit}{1,7});", 1), 16, 10).try_cast("int"),
         )
         is_character = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
-        decoded = F.when(is_character, F.format_string("%c", code))
-        if named:
-            names = F.from_json(F.lit(_NAMED_CHARACTERS), "map<string, string>")
-            decoded = decoded.otherwise(F.try_element_at(names, piece))
+        names = F.from_json(F.lit(_NAMED_CHARACTERS), "map<string, string>")
+        decoded = F.when(is_character, F.format_string("%c", code)).otherwise(F.try_element_at(names, piece))
         return F.coalesce(F.when(piece.startswith("&"), decoded), piece)
 
     pieces = F.split(text, "(?=&)|(?<=;)")

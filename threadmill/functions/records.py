@@ -1,66 +1,93 @@
-"""Dump records. A record is a line that, apart from outer white space, is one well-formed <row> element."""
+"""Dump records. A record is a line that, apart from outer white space, is one well-formed <row> element.
 
-import re
-from collections.abc import Iterable
+Start tags are read by a regular expression, in linear time and whatever their length. Spark's XML parser would pass
+over records with a long attribute in silence, and would match attribute names in any case.
+"""
+
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
-
-_WHITE_SPACE = " \t\r\n"
-_PREFIX = "_"
-_END_MARK = "threadmill-end-of-line"
-_OPTIONS = {"attributePrefix": _PREFIX, "ignoreSurroundingSpaces": "false", "mode": "PERMISSIVE"}
-_NEXT_ATTRIBUTE = r"""\G(?:\s*<row)?\s+([^\s=/>]+\s*=\s*(?:"[^"]*"|'[^']*'))"""
-
-
-def parse_record(line: Column, attributes: Iterable[str]) -> Column:
-    """Parse a line into a struct to be read with ``is_record`` and ``attribute``."""
-    opens_row = F.substring_index(line, "=", 1).rlike(f"^[{_WHITE_SPACE}]*<row[{_WHITE_SPACE}/>]")
-    schema = StructType([StructField(_PREFIX + name, StringType()) for name in (*attributes, _END_MARK)])
-    return F.from_xml(F.when(opens_row, _with_end_mark(line)), schema, _OPTIONS)
-
 
-def _with_end_mark(line: Column) -> Column:
-    """The line with a mark just before its final '/>' or '</row>'; null if it ends in neither.
+from threadmill.functions.values import let
 
-    Spark's XML parser stops at the end of the first element and overlooks whatever follows, so it meets the
-    mark only if that element fills the line. The line is cut by bytes: counting or trimming its characters
-    would take longer than parsing it.
+# From the XML 1.0 grammar: white space, names, the predefined entities, and the characters that may not appear.
+_WHITE_SPACE = " \t\r\n"
+_SPACE = f"[{_WHITE_SPACE}]"
+_NAME = r"[A-Za-z_:\p{L}][A-Za-z0-9_:.\-·\p{L}\p{M}\p{Nd}]*+"
+_ENTITIES = {"lt": "<", "gt": ">", "amp": "&", "quot": '"', "apos": "'"}
+_FORBIDDEN = "".join(rf"\x{code:02X}" for code in range(32) if chr(code) not in _WHITE_SPACE) + r"\x{FFFE}-\x{FFFF}"
+# The numbers that a reference may hold: 9, 10, 13, and 32 to 0x10FFFF without the surrogates, 0xFFFE and 0xFFFF.
+_HEX_CODE = r"(?i:[9AD]|[2-9A-F]\p{XDigit}|(?!D[89A-F]..;|FFF[EF];)\p{XDigit}{3,5}|10\p{XDigit}{4})"
+_DECIMAL_CODE = (
+    r"(?:9|10|13|3[2-9]|[4-9]\d|(?!(?:5529[6-9]|55[3-9]\d\d|56\d{3}|57[0-2]\d\d|573[0-3]\d|5734[0-3]|6553[45]);)"
+    r"\d{3,6}|10\d{5}|110\d{4}|111[0-3]\d{3}|11140\d\d|111410\d|111411[01])"
+)
+_REFERENCE = f"&(?:{'|'.join(_ENTITIES)}|#x0*+{_HEX_CODE}|#0*+{_DECIMAL_CODE});"
+_VALUE = "|".join(f"{quote}(?:[^{quote}<&{_FORBIDDEN}]++|{_REFERENCE})*+{quote}" for quote in "\"'")
+# Matches follow each other without a gap: one per attribute, then one from the end of the tag to the end of the text.
+_NEXT_PART = (
+    rf"(?s)\G(?:\A{_SPACE}*+<row|(?!\A)){_SPACE}*+((?<={_SPACE}){_NAME}{_SPACE}*+={_SPACE}*+(?:{_VALUE})|/?>.*)"
+)
+_END_TAG = rf"</row{_SPACE}*>{_SPACE}*\z"
+_END_MARK = "threadmill_end_of_line"
+
+
+def parse_record(line: Column, attributes: Iterable[str] | None = None) -> Column:
+    """A record's attributes, or the named ones among them, as a map; null if the line is no record.
+
+    Names are matched exactly. Values are decoded once and never trimmed.
     """
-    after_slash = F.substring_index(line, "/", -1)
-    bytes_before = F.octet_length(line) - F.octet_length(after_slash) - 1
-    marked_end = F.when(after_slash.rlike(rf"^>[{_WHITE_SPACE}]*\z"), f' {_END_MARK}="1"/>').when(
-        after_slash.rlike(rf"^row[{_WHITE_SPACE}]*>[{_WHITE_SPACE}]*\z"),
-        f"{_PREFIX}{_END_MARK}>1</{_PREFIX}{_END_MARK}></row>",
-    )
-    return F.concat(F.substr(line.cast("binary"), F.lit(1), bytes_before).cast("string"), marked_end)
-
-
-def is_record(parsed: Column) -> Column:
-    return attribute(parsed, _END_MARK).isNotNull()
+    return _parse(line, attributes, lambda rest: rest.rlike(rf"\A/>{_SPACE}*\z") | _closes_at_its_end(rest))
 
 
-def attribute(parsed: Column, name: str) -> Column:
-    """An attribute's text, decoded once and untrimmed; null if it is absent."""
-    return parsed.getField(_PREFIX + name)
+def parse_start_tag(text: Column, attributes: Iterable[str] | None = None) -> Column:
+    """Like ``parse_record``, for a text that begins with a well-formed row tag, whatever follows it."""
+    return _parse(text, attributes, lambda rest: rest.startswith("/>") | rest.startswith(">"))
 
 
-def may_have_other_attributes(line: Column, known: Iterable[str]) -> Column:
-    """A cheap test that is false only if every quoted value on the line follows one of the ``known`` names."""
-    after_no_known_name = "".join(f"(?<! {re.escape(name)}=)" for name in known)
-    return line.rlike(rf"""=(?=\s*["']){after_no_known_name}""")
+def _parse(text: Column, attributes: Iterable[str] | None, ends_well: Callable[[Column], Column]) -> Column:
+    def named(written: Column) -> Column:
+        name = F.btrim(F.substring_index(written, "=", 1), F.lit(_WHITE_SPACE))
+        return F.struct(name.alias("name"), written.alias("written"))
 
+    def read(parts: Column) -> Column:
+        no_name_twice = F.size(F.array_distinct(parts["name"])) == F.size(parts)
+        wanted = F.slice(parts, 1, F.size(parts) - 1)
+        if attributes is not None:
+            wanted = F.filter(wanted, lambda part: part["name"].isin(list(attributes)))
+        values = F.map_from_entries(F.transform(wanted, lambda part: F.struct(part["name"], _value(part["written"]))))
+        return F.when(ends_well(F.try_element_at(parts, F.lit(-1))["written"]) & no_name_twice, values)
 
-def written_attributes(record_line: Column) -> Column:
-    """Every name="value" of a record, as written. For files whose attributes are not known beforehand."""
-    return F.regexp_extract_all(record_line, F.lit(_NEXT_ATTRIBUTE), 1)
+    return let(F.transform(F.regexp_extract_all(text, F.lit(_NEXT_PART), 1), named), read)
 
 
-def written_name(written: Column) -> Column:
-    return F.btrim(F.substring_index(written, "=", 1), F.lit(_WHITE_SPACE))
+def _closes_at_its_end(rest: Column) -> Column:
+    """Whether what follows a start tag's attributes is '>', well-formed content and the matching end tag.
 
-
-def written_value(written: Column, shape: str) -> Column:
-    """The text between the quotes, not yet decoded; null unless it matches the pattern ``shape``."""
-    return F.get(F.regexp_extract_all(written, F.lit(rf"""^[^=]*=\s*(["'])({shape})\1"""), 2), 0)
+    Spark's XML parser stops at the end of the first element and overlooks whatever follows, so it meets a mark
+    before the last end tag only if that element fills the line.
+    """
+    marked = F.regexp_replace(rest, _END_TAG, f"<{_END_MARK}>1</{_END_MARK}></row>")
+    element = F.from_xml(F.concat(F.lit("<row"), marked), f"{_END_MARK} string", {"mode": "PERMISSIVE"})
+    return rest.startswith(">") & rest.rlike(_END_TAG) & element[_END_MARK].isNotNull()
+
+
+def _value(written: Column) -> Column:
+    """The text that a well-formed name="value" stands for."""
+    quote = F.when(written.endswith('"'), '"').otherwise("'")
+    text = written
+    for count in (-2, 1):
+        text = F.call_function("substring_index", text, quote, F.lit(count))
+    for blank in ("\r\n", "\r", "\n", "\t"):
+        text = F.replace(text, F.lit(blank), F.lit(" "))
+
+    def decode(piece: Column, index: Column) -> Column:
+        reference = F.substring_index(piece, ";", 1)
+        number = F.substr(reference, F.lit(2))
+        code = F.when(number.startswith("x"), F.conv(F.substr(number, F.lit(2)), 16, 10)).otherwise(number)
+        entities = F.map_from_arrays(F.lit(list(_ENTITIES)), F.lit(list(_ENTITIES.values())))
+        character = F.coalesce(entities[reference], F.format_string("%c", code.cast("int")))
+        return F.when(index == 0, piece).otherwise(F.concat(character, F.substr(piece, F.length(reference) + 2)))
+
+    return F.array_join(F.transform(F.split(text, "&"), decode), "")

@@ -4,7 +4,7 @@ import re
 from collections.abc import Callable
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.functions.markup import TAG_OR_UNCLOSED, strip_tags
@@ -20,9 +20,10 @@ def drop_ownerless(posts: DataFrame) -> DataFrame:
     return posts.where(F.col("owner_id").isNotNull())
 
 
-def clean_posts(posts: DataFrame) -> DataFrame:
-    """Drop posts without an owner and replace ``body`` by ``body_text``, which has no tags."""
-    return drop_ownerless(posts).withColumn("body_text", strip_tags(F.col("body"))).drop("body")
+def clean_posts(posts: DataFrame, spare: Column | None = None) -> DataFrame:
+    """Drop posts without an owner, unless ``spare`` holds, and replace ``body`` by ``body_text``, which has no tags."""
+    owned = drop_ownerless(posts) if spare is None else posts.where(F.col("owner_id").isNotNull() | spare)
+    return owned.withColumn("body_text", strip_tags(F.col("body"))).drop("body")
 
 
 def apply_cleaner(

@@ -1,45 +1,59 @@
 """Parsing, checking and profiling of dump files, given as rows with site, file_name and line_text."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadmill.functions import records
-from threadmill.functions.markup import decode_characters
+from threadmill.functions.records import parse_record
 from threadmill.functions.values import evaluated_once, to_double, to_integer, to_kind, to_time
 from threadmill.schemas import FILE_KEY, LAYOUTS, NEEDED_FILES, DumpLayout, Field
 
 # Attributes on which joins and metrics rest. Where one is present it must be an integer.
 CHECKED_NUMBERS = ("OwnerUserId", "CommentCount", "PostId", "UserId", "Reputation")
-MAX_ATTRIBUTES = 1_000
+MAX_INFERRED_COLUMNS = 500
 
 # The kinds of value that an attribute has shown are collected as bits.
 _INTEGER, _DECIMAL, _TIME, _TEXT = 1, 2, 4, 8
-# Only values made of these characters can be numbers or times. This spares decoding the long texts.
-_COULD_BE_TYPED = r"(?:[-0-9.:T]+|&#\w+;)*+"
+# A double holds this many characters of a number exactly.
+_DOUBLE_DIGITS = 16
 
 
-def _with_record(lines: DataFrame, attributes: Sequence[str]) -> DataFrame:
-    return lines.select("*", evaluated_once(records.parse_record(F.col("line_text"), attributes)).alias("record"))
+def _with_record(lines: DataFrame, attributes: Sequence[str] | None, parse: Callable = parse_record) -> DataFrame:
+    return lines.select("*", evaluated_once(parse(F.col("line_text"), attributes)).alias("record"))
+
+
+def _starts_like_record() -> Column:
+    return F.ltrim("line_text", F.lit(" \t")).startswith("<row")
 
 
 def _is_record() -> Column:
-    return records.is_record(F.col("record"))
+    return F.col("record").isNotNull()
 
 
 def _attribute(name: str) -> Column:
-    return records.attribute(F.col("record"), name)
+    return F.col("record")[name]
+
 
+def typed_records(lines: DataFrame, layout: DumpLayout, parse: Callable = parse_record) -> DataFrame:
+    """Replace line_text by the layout's columns, in which bad values are null.
 
-def typed_records(lines: DataFrame, layout: DumpLayout) -> DataFrame:
-    """Replace line_text by the layout's columns. Lines that are no record give no row; bad values are null."""
+    A line that merely starts like a record ``is_broken`` and has no values. Other lines give no row.
+    """
     values = [to_kind(_attribute(field.attribute), field.kind).alias(field.column) for field in layout.fields]
+    if layout.verbatim:
+        left_out = layout.attributes if layout.verbatim == "other_attributes" else []
+        verbatim = F.map_filter("record", lambda name, _: ~name.isin(left_out))
+        values.append(F.to_json(verbatim).alias(layout.verbatim))
     carried = [name for name in lines.columns if name != "line_text"]
-    return _with_record(lines, layout.attributes).where(_is_record()).select(*carried, *values)
+    parsed = _with_record(lines, None if layout.verbatim else layout.attributes, parse)
+    return parsed.where(_is_record() | _starts_like_record()).select(
+        *carried, *values, (~_is_record()).alias("is_broken")
+    )
 
 
 def judge_lines(lines: DataFrame) -> DataFrame:
@@ -54,7 +68,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
         .when(unreadable("CreationDate", to_time), "bad_time")
         .when(reduce(or_, (unreadable(name, to_integer) for name in CHECKED_NUMBERS)), "bad_number")
     )
-    checked = lines.where(F.col("file_name").isin(*LAYOUTS) & F.ltrim("line_text", F.lit(" \t")).startswith("<row"))
+    checked = lines.where(F.col("file_name").isin(*LAYOUTS) & _starts_like_record())
     return _with_record(checked, ["Id", "CreationDate", *CHECKED_NUMBERS]).withColumn("reason", reason).drop("record")
 
 
@@ -82,7 +96,7 @@ def audit_files(lines: DataFrame, needed: Sequence[str] = NEEDED_FILES) -> DataF
 
 def _attribute_kinds(lines: DataFrame) -> DataFrame:
     """One row per attribute of each record, with its ``kind`` bit, and one without a name for the record."""
-    written, value = F.col("written"), F.col("value")
+    value = F.col("entry.value")
     kind = (
         F.when(value == "", 0)
         .when(value.contains("T") & to_time(value).isNotNull(), _TIME)
@@ -90,14 +104,12 @@ def _attribute_kinds(lines: DataFrame) -> DataFrame:
         .when(to_double(value).isNotNull(), _DECIMAL)
         .otherwise(_TEXT)
     )
-    all_written = F.array_append(records.written_attributes(F.col("line_text")), F.lit(None).cast("string"))
+    entries = F.array_append(F.map_entries("record"), F.lit(None).cast("struct<key string, value string>"))
     return (
-        _with_record(lines, [])
+        _with_record(lines, None)
         .where(_is_record())
-        .select(*FILE_KEY, F.explode(all_written).alias("written"))
-        .withColumn("value", records.written_value(written, _COULD_BE_TYPED))
-        .withColumn("value", decode_characters(value, named=False))
-        .select(*FILE_KEY, records.written_name(written).alias("attribute_name"), kind.alias("kind"))
+        .select(*FILE_KEY, F.explode(entries).alias("entry"))
+        .select(*FILE_KEY, F.col("entry.key").alias("attribute_name"), value, kind.alias("kind"))
     )
 
 
@@ -131,23 +143,26 @@ def profile_attributes(lines: DataFrame) -> DataFrame:
 def extend_layout(layout: DumpLayout, lines: DataFrame) -> DumpLayout:
     """``layout`` plus every other attribute found in ``lines``, typed by its values and named in snake case.
 
-    Like Spark's column names, attribute names that differ only in case are taken for the same.
+    An attribute stays text if a number would not hold one of its values as written, such as '00123'. If there are
+    too many for a table, the most frequent get columns and the rest go to ``other_attributes``.
     """
-    folded = F.lower("attribute_name")
+    name, value, kind = F.col("attribute_name"), F.col("value"), F.col("kind")
+    is_too_long = (kind == _DECIMAL) & (F.length(value) > _DOUBLE_DIGITS)
+    would_change = is_too_long | kind.isin(_INTEGER, _DECIMAL) & value.rlike(r"^-?0\d")
     found = (
-        _attribute_kinds(lines.where(records.may_have_other_attributes(F.col("line_text"), layout.attributes)))
-        .where(folded.isNotNull() & ~folded.isin([name.lower() for name in layout.attributes]))
-        .groupBy(folded)
-        .agg(F.min("attribute_name").alias("attribute"), _inferred_type().alias("kind"))
-        .take(MAX_ATTRIBUTES + 1)
+        _attribute_kinds(lines)
+        .where(name.isNotNull() & ~name.isin(layout.attributes))
+        .groupBy(name)
+        .agg(F.when(F.bool_or(would_change), "string").otherwise(_inferred_type()), F.count("*").alias("n_present"))
+        .orderBy(F.desc("n_present"), name)
+        .take(MAX_INFERRED_COLUMNS + 1)
     )
-    if len(found) > MAX_ATTRIBUTES:
-        raise ValueError(f"{layout.file_name} has over {MAX_ATTRIBUTES} unknown attributes, too many for a table")
-    fields, taken = list(layout.fields), {"site", *layout.columns}
-    for row in sorted(found):
-        column = re.sub(r"\W|(?<=[a-z0-9])(?=[A-Z])", "_", row.attribute).lower()
+    fields, taken = list(layout.fields), {*FILE_KEY, "is_broken", "other_attributes", *layout.columns}
+    for attribute, inferred, _ in sorted(found[:MAX_INFERRED_COLUMNS]):
+        column = re.sub(r"\W|(?<=[a-z0-9])(?=[A-Z])", "_", attribute).lower()
         while column in taken:
             column += "_"
         taken.add(column)
-        fields.append(Field(row.attribute, column, row.kind))
-    return DumpLayout(layout.file_name, tuple(fields))
+        fields.append(Field(attribute, column, inferred))
+    overflow = "other_attributes" if len(found) > MAX_INFERRED_COLUMNS else None
+    return replace(layout, fields=tuple(fields), verbatim=layout.verbatim or overflow)

@@ -48,10 +48,10 @@ def scratch_sql_table(spark: SparkSession, name: str) -> tuple[Database, str]:
     return Database(spark, "jdbc:derby:memory:threadmill;create=true", max_connections=4), table
 
 
-def staged_folders(spark: SparkSession, data_dir: str, *layouts: DumpLayout) -> SiteFolders:
+def staged_folders(spark: SparkSession, data_dir: str, *layouts: DumpLayout, source: str = "dump_lines") -> SiteFolders:
     """A new staging area into which the staging job has put these files of every site."""
     folders = SiteFolders.under(spark, work_folder(spark))
-    stage_lines(read_table(spark, data_dir, "dump_lines"), folders, exactly(layout.file_name for layout in layouts))
+    stage_lines(read_table(spark, data_dir, source), folders, exactly(layout.file_name for layout in layouts))
     return folders
 
 

@@ -28,10 +28,15 @@ class Field(NamedTuple):
 
 @dataclass(frozen=True)
 class DumpLayout:
-    """A dump file's name and the attributes of its records."""
+    """A dump file's name and the attributes of its records.
+
+    ``verbatim`` names one more column, which holds attributes as a JSON object of their unchanged texts: the
+    ``other_attributes`` that have no field, or all ``attributes``.
+    """
 
     file_name: str
     fields: tuple[Field, ...] = ()
+    verbatim: Literal["other_attributes", "attributes"] | None = None
 
     @property
     def attributes(self) -> list[str]:
@@ -134,6 +139,7 @@ _USER = (
     "user_id bigint, site string, account_id bigint, display_name string, reputation bigint, "
     "created_at timestamp_ntz, last_access_at timestamp_ntz, user_location string, about_me string"
 )
+_LINE = "site string, file_name string, line_no bigint, line_text string"
 _CHANGE = "change_id bigint, op string, changed_at timestamp_ntz, received_at timestamp_ntz"
 
 TABLES = {
@@ -149,7 +155,8 @@ TABLES = {
     ),
     "post_feed": f"{_CHANGE}, {_POST}",
     "user_feed": f"{_CHANGE}, {_USER}",
-    "dump_lines": "site string, file_name string, line_no bigint, line_text string",
+    "dump_lines": _LINE,
+    "next_dump_lines": _LINE,
     "listing_pages": "page_id bigint, url string, fetched_at timestamp_ntz, html string",
     "archive_members": "archive_url string, member_name string, size_bytes bigint, modified_at timestamp_ntz",
     "topic_messages": (
