@@ -12,6 +12,7 @@ from tests.helpers import RULES, Stop, at, bag, frame, physical_plan, post, rows
 from threadmill.jobs.delivery import write_snapshot
 from threadmill.operators.keys import KeySet
 from threadmill.plans.shared import scratch_catalog_table
+from threadmill.session import using_settings
 from threadmill.sinks.database import Database, _Connection
 from threadmill.sinks.tables import KeyedTable, TallyTable, VersionedTable
 from threadmill.sinks.topics import FolderTopic, KafkaTopic
@@ -85,14 +86,38 @@ def test_upserts_read_the_same_before_and_after_compaction(spark, path, rows, co
     assert len(stored.head().change_folders) < compact_after
 
 
-def test_a_keyed_table_drops_unwanted_rows_before_it_shuffles(spark, path, rows, like_large_data):
-    stored = KeyedTable(spark, path, ["site", "id"])
-    stored.upsert(rows(("a", 1, 1), ("a", 2, 1), ("a", 3, 2)))
-    stored.upsert(rows(("a", 1, 2), ("a", 3, 1)))
-    narrowed = stored.read(around=KeySet(frame(spark, "value long", [(1,)])))
-    assert rows_of(narrowed) == bag(("a", 2, 1), ("a", 3, 1))
-    below_the_anti_join = physical_plan(narrowed).partition("LeftAnti")[2]
-    assert below_the_anti_join.index("BroadcastHashJoin") < below_the_anti_join.index("FileScan")
+def scanned_rows(result):
+    result.collect()
+    leaves = result._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName().startswith("Scan parquet")]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
+def test_twenty_changes_to_a_large_keyed_table_read_write_and_shuffle_little(spark, path, rows, like_large_data):
+    stored = KeyedTable(spark, path, ["site", "id"], compact_after=2)
+    stored.replace(spark.range(100_000).selectExpr("'a' AS site", "id", "id AS value"))
+    base, changed = stored.head().folders, [("a", 4_999 * n, -1) for n in range(20)]
+    for _ in range(3):
+        stored.upsert(rows(*changed))
+    assert stored.head().folders == base
+    assert spark.read.parquet(f"{path}/data").count() <= 100_000 + 5 * 20
+
+    with using_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        looked_up = stored.read(KeySet(rows(*changed, ("a", 1, 1)).drop("value")))
+        assert 21 <= scanned_rows(looked_up) < 25_000
+        assert rows_of(looked_up) == bag(*changed, ("a", 1, 1))
+        assert "Exchange hashpartitioning" not in physical_plan(stored.read()).partition("LeftAnti")[2]
+    with pytest.raises(ValueError, match="site, id"):
+        stored.read(KeySet(rows().select("value")))
+
+
+@pytest.mark.parametrize("partition_by", [None, "site"])
+def test_many_appends_leave_few_folders(spark, path, rows, partition_by):
+    stored = VersionedTable(spark, path, partition_by, compact_after=2)
+    for value in range(5):
+        stored.append(rows(("a", 1, value)))
+    assert len(stored.head().folders) <= 2
+    assert rows_of(stored.read()) == bag(*(("a", 1, value) for value in range(5)))
 
 
 def test_a_table_sees_the_commits_of_another_object_and_can_be_compacted(spark, path, rows):
@@ -199,11 +224,21 @@ def test_credentials_are_not_shown(spark):
 
 def test_a_catalog_upsert_never_goes_back_to_an_older_version(spark, rows):
     stored = scratch_catalog_table(spark, "stats")
-    stored.upsert(rows(), ["site", "id"], ["value"], buckets=3)
-    stored.upsert(rows(*(("a", n, 5) for n in range(6))), ["site", "id"], ["value"], buckets=3)
-    stored.upsert(rows(("a", 0, 4), ("a", 1, 6), ("a", 1, 7), ("b", 0, 1)), ["site", "id"], ["value"], buckets=50)
-    assert rows_of(stored.read()) == bag(("a", 1, 7), ("b", 0, 1), *(("a", n, 5) for n in (0, 2, 3, 4, 5)))
-    assert rows_of(spark.read.parquet(*stored.unused_folders()).where("id < 2"), "value") == bag((5,), (5,))
+    stored.upsert(rows(), ["site", "id"], ["value"])
+    stored.upsert(spark.range(20_000).selectExpr("'a' AS site", "id", "5L AS value"), ["site", "id"], ["value"])
+    (superseded,), files = stored.unused_folders(), set(stored.read().inputFiles())
+    for _ in range(2):
+        stored.upsert(rows(("a", 0, 4), ("a", 1, 6), ("a", 1, 7), ("b", 0, 1)), ["site", "id"], ["value"])
+    assert rows_of(stored.read().where("id < 3")) == bag(("a", 0, 5), ("a", 1, 7), ("a", 2, 5), ("b", 0, 1))
+    assert spark.read.parquet(*set(stored.read().inputFiles()) - files).count() == 6
+    assert stored.read().count() == 20_001 and spark.read.parquet(superseded).count() == 20_000
+
+
+def test_a_lost_connection_is_not_taken_for_a_missing_table(database):
+    with database._connect() as connection:
+        assert not connection.has_table("absent")
+    with pytest.raises(Exception, match="No current connection"):
+        connection.has_table("absent")
 
 
 def test_later_messages_have_higher_offsets(spark, path):

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from threadmill.functions.times import time_literal
 from threadmill.operators import changes
+from threadmill.operators.cleaning import drop_ownerless
 from threadmill.operators.keys import KeySet, latest, user_keys
 from threadmill.operators.metrics import metrics_per_user, owner_as_user, owner_totals
 from threadmill.rules import MetricRules
@@ -33,13 +34,13 @@ class FedTable:
     def seed(self, dump: DataFrame) -> None:
         self.stored.replace(changes.as_unchanged(dump, self.keys))
 
-    def read(self, winners: DataFrame | None = None, around: KeySet | None = None) -> DataFrame:
+    def read(self, winners: DataFrame | None = None, only: KeySet | None = None) -> DataFrame:
         """The rows that are not deleted.
 
         winners: show the rows as they will be once these are applied.
-        around: rows that do not match these keys may be left out.
+        only: leave out the stored rows that do not match these keys.
         """
-        rows = self.stored.read(around)
+        rows = self.stored.read(only)
         if winners is not None:
             rows = rows.join(winners, self.keys, "left_anti").unionByName(winners.select(*rows.columns))
         remaining = rows.where(~changes.is_delete())
@@ -57,29 +58,44 @@ class FedTable:
         self.apply(self.winners(feed))
 
 
-def _post_changes(posts: FedTable, post_feed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The winning changes, and those who own a changed post before or after them, possibly repeated."""
-    winners = checkpoint(posts.winners(post_feed, recall=["owner_id"]))
-    owners = winners.select("site", F.explode(F.array("owner_id", "previous_owner_id")).alias("owner_id"))
-    return winners, owners.dropna()
+class PostFacts(FedTable):
+    """What the metrics need of each post, stored twice so that it is found by post and also ``by_owner``."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, f"{path}/by_post", POST_KEY)
+        self.by_owner = KeyedTable(spark, f"{path}/by_owner", [*OWNER_KEY, "post_id"], cluster_by=OWNER_KEY)
+
+    def seed(self, dump: DataFrame) -> None:
+        super().seed(dump.select(*POST_FACTS))
+        self.by_owner.replace(drop_ownerless(self.read()).select(*POST_FACTS))
+
+    def update_owners(self, post_feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Bring ``by_owner`` up to date. Returns the winners to ``apply``, and their owners before and after."""
+        winners = checkpoint(self.winners(post_feed, recall=["owner_id"]))
+        owners = F.array_distinct(F.array_compact(F.array("owner_id", "previous_owner_id")))
+        entries = winners.withColumn("holder", F.explode(owners)).withColumns(
+            {"is_lost": changes.is_delete() | ~F.equal_null("holder", "owner_id"), "owner_id": F.col("holder")}
+        )
+        self.by_owner.upsert(entries, remove_if=F.col("is_lost"))
+        return winners, entries.select(*OWNER_KEY)
 
 
 class OwnerTotals:
     """Each owner's post total and last commented date, kept right under edits, handovers and deletes."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.posts = FedTable(spark, f"{path}/posts", POST_KEY)
+        self.posts = PostFacts(spark, f"{path}/posts")
         self.totals = KeyedTable(spark, f"{path}/totals", OWNER_KEY)
 
     def seed(self, posts: DataFrame) -> None:
-        self.posts.seed(posts.select(*POST_FACTS))
+        self.posts.seed(posts)
         self.totals.replace(owner_totals(self.posts.read()))
 
     def refresh(self, post_feed: DataFrame) -> None:
         """Recount the affected owners. The posts are committed last: until then a rerun finds the same work."""
-        winners, affected = _post_changes(self.posts, post_feed)
+        winners, affected = self.posts.update_owners(post_feed)
         owners = checkpoint(affected.distinct())
-        totals = owners.join(owner_totals(self.posts.read(winners, KeySet(owners))), OWNER_KEY, "left")
+        totals = owners.join(owner_totals(self.posts.by_owner.read(KeySet(owners))), OWNER_KEY, "left")
         self.totals.upsert(totals, remove_if=F.isnull("total_posts"))
         self.posts.apply(winners)
 
@@ -89,12 +105,12 @@ class UserStats:
 
     def __init__(self, spark: SparkSession, path: str):
         self.users = FedTable(spark, f"{path}/users", USER_KEY)
-        self.posts = FedTable(spark, f"{path}/posts", POST_KEY)
+        self.posts = PostFacts(spark, f"{path}/posts")
         self.metrics = KeyedTable(spark, f"{path}/metrics", USER_KEY)
 
     def seed(self, users: DataFrame, posts: DataFrame, rules: MetricRules) -> None:
         self.users.seed(user_keys(users))
-        self.posts.seed(posts.select(*POST_FACTS))
+        self.posts.seed(posts)
         metrics = metrics_per_user(self.users.read(), self.posts.read(), rules)
         self.metrics.replace(metrics, notes={"cutoff": rules.cutoff.isoformat()})
 
@@ -106,15 +122,15 @@ class UserStats:
         finds the same work.
         """
         user_winners = checkpoint(self.users.winners(user_feed))
-        post_winners, changed_owners = _post_changes(self.posts, post_feed)
+        post_winners, changed_owners = self.posts.update_owners(post_feed)
         cutoffs = sorted([datetime.fromisoformat(self.metrics.head().notes["cutoff"]), rules.cutoff])
-        passed = self.posts.read().where(F.col("created_at").between(*map(time_literal, cutoffs)))
-        owners = checkpoint(
-            changed_owners.union(passed.select(*OWNER_KEY).dropna()).union(user_winners.select(*USER_KEY)).distinct()
-        )
+        if cutoffs[0] != cutoffs[1]:
+            passed = self.posts.by_owner.read().where(F.col("created_at").between(*map(time_literal, cutoffs)))
+            changed_owners = changed_owners.union(passed.select(*OWNER_KEY))
+        owners = checkpoint(changed_owners.union(user_winners.select(*USER_KEY)).distinct())
         affected = owners.select(*owner_as_user())
         recounted = metrics_per_user(
-            self.users.read(user_winners, KeySet(affected)), self.posts.read(post_winners, KeySet(owners)), rules
+            self.users.read(user_winners, KeySet(affected)), self.posts.by_owner.read(KeySet(owners)), rules
         )
         rows = affected.join(recounted.withColumn("remains", F.lit(True)), USER_KEY, "left")
         self.metrics.upsert(rows, remove_if=F.isnull("remains"), notes={"cutoff": rules.cutoff.isoformat()})
@@ -128,8 +144,8 @@ class ProfileHistory:
     TRACKED = ("display_name", "reputation", "user_location")
 
     def __init__(self, spark: SparkSession, path: str):
-        self.changes = KeyedTable(spark, f"{path}/changes", [*USER_KEY, "change_id"])
-        self.periods = KeyedTable(spark, f"{path}/periods", [*USER_KEY, "valid_from"])
+        self.changes = KeyedTable(spark, f"{path}/changes", [*USER_KEY, "change_id"], cluster_by=USER_KEY)
+        self.periods = KeyedTable(spark, f"{path}/periods", [*USER_KEY, "valid_from"], cluster_by=USER_KEY)
 
     def refresh(self, user_feed: DataFrame) -> None:
         """Store the changes and rebuild their users' periods, so that a late change lands where it belongs."""

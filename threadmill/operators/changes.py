@@ -68,7 +68,7 @@ def feed_between(
         .dropna()
     )
     numbered, _ = number_rows(differing.orderBy(*keys), "position")
-    changed_rows = KeySet(differing.select(*keys)).narrow(new).dropDuplicates(list(keys))
+    changed_rows = KeySet(differing.select(*keys)).keep(new).dropDuplicates(list(keys))
     return numbered.join(changed_rows, list(keys), "left").select(
         (F.col("position") + (first_change_id - 1)).alias("change_id"),
         "op",

@@ -1,6 +1,7 @@
 """Small building blocks for keyed data."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,13 @@ from threadmill.schemas import USER_KEY
 
 # Up to this many keys (a site and an id each, some 100 MB in memory) may be sent to every executor.
 MAX_BROADCAST_KEYS = 1_000_000
+# Up to this many keys are spelled out in a filter for the scan.
+MAX_PRUNING_KEYS = 1_000
+
+
+def key_slot(keys: Sequence[str]) -> Column:
+    """A hash by which rows are sorted in files, so that those of a few keys can be found without reading all."""
+    return F.hash(*(F.col(name).cast("string") for name in keys))
 
 
 def user_keys(users: DataFrame) -> DataFrame:
@@ -37,7 +45,8 @@ class KeySet:
 
     def __init__(self, keys: DataFrame, max_keys: int = MAX_BROADCAST_KEYS):
         self.keys = keys
-        self.is_small = keys.count() <= max_keys
+        self.count = keys.count()
+        self.is_small = self.count <= max_keys
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Those ``rows`` whose key is in the set."""
@@ -47,9 +56,16 @@ class KeySet:
         """Those ``rows`` whose key is not in the set."""
         return self._filter(rows, "left_anti")
 
-    def narrow(self, rows: DataFrame) -> DataFrame:
-        """Like ``keep``, but only where that needs no shuffle. For rows that are joined to the keys later on."""
-        return self.keep(rows) if self.is_small else rows
+    def may_be_in(self, slot_column: str) -> Column:
+        """A test of a stored ``key_slot`` that Parquet can use to skip pages. Many keys touch all pages anyway."""
+        if not 0 < self.count <= MAX_PRUNING_KEYS:
+            return F.lit(self.count > 0)
+        # Parquet would look only at the lowest and highest value of an IN list.
+        return F.expr(" OR ".join(f"{slot_column} = {slot}" for slot in self._slots))
+
+    @cached_property
+    def _slots(self) -> set[int]:
+        return {slot for (slot,) in self.keys.select(key_slot(self.keys.columns)).collect()}
 
     def _filter(self, rows: DataFrame, how: str) -> DataFrame:
         if self.is_small:

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from threadmill.session import shuffle_partitions
 
-# A key is hot from this share of the rows on, which bounds the number of hot keys by its inverse.
-HOT_SHARE = 0.001
+# A key is hot if it would fill this many shuffle partitions, or from the larger of these shares of the rows on.
+# It is never hot below the smaller share, whose inverse bounds the number of hot keys.
+HOT_PARTITIONS = 4
+MIN_HOT_SHARE, MAX_HOT_SHARE = 0.00002, 0.001
 MIN_HOT_ROWS = 1_000
 
 _MIN_SALTS = 64
@@ -54,10 +56,11 @@ class HotKeys:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
         """Find the hot keys in one scan of the key columns."""
-        frequent = frequent_values(rows.select(*keys), F.xxhash64(*keys), HOT_SHARE, error=HOT_SHARE / 2)
+        partitions = shuffle_partitions(rows.sparkSession)
+        share = min(max(HOT_PARTITIONS / partitions, MIN_HOT_SHARE), MAX_HOT_SHARE)
+        frequent = frequent_values(rows.select(*keys), F.xxhash64(*keys), share, error=share / 2)
         hot = frequent.where(F.col("n_rows") >= MIN_HOT_ROWS).collect()
-        salts = max(_MIN_SALTS, shuffle_partitions(rows.sparkSession))
-        return cls(tuple(keys), tuple(sorted(row.value for row in hot)), salts)
+        return cls(tuple(keys), tuple(sorted(row.value for row in hot)), max(_MIN_SALTS, partitions))
 
     def __bool__(self) -> bool:
         return bool(self.hashes)

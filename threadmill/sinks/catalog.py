@@ -2,17 +2,15 @@
 
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from threadmill.operators.keys import latest
 from threadmill.storage import Location
 
-_BUCKET = "key_bucket"
-_BUCKETS_PROPERTY = "threadmill.key_buckets"
+_COMPACT_BYTES = "threadmill.compact_bytes"
 
 
 def _name(identifier: str) -> str:
@@ -36,9 +34,14 @@ class CatalogTable:
     def name(self) -> str:
         return f"{_name(self.database)}.{_name(self.table)}"
 
+    @property
+    def _versions(self) -> "CatalogTable":
+        return replace(self, table=f"{self.table}_versions")
+
     def read(self) -> DataFrame:
-        self.spark.catalog.refreshTable(self.name)
-        return self.spark.table(self.name).drop(_BUCKET)
+        for name in filter(self.spark.catalog.tableExists, (self._versions.name, self.name)):
+            self.spark.catalog.refreshTable(name)
+        return self.spark.table(self.name)
 
     def append(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Add ``rows``. The table is created, or given further columns, as needed; earlier rows are not touched."""
@@ -50,42 +53,53 @@ class CatalogTable:
                 self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({StructType(added).toDDL()})")
         rows.write.mode("append").partitionBy(*partition_by).saveAsTable(self.name)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], version: Sequence[str], buckets: int = 256) -> None:
+    def upsert(self, rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> None:
         """Keep, of the stored and the given rows of each key, the one with the highest ``version``.
 
-        The table is partitioned by a hash of the key; ``buckets`` counts only when it is created. Touched
-        partitions are written anew elsewhere and then pointed at, so a reader finds each of them whole, and
-        an upsert that stopped halfway can simply be repeated.
+        The rows are appended to ``<table>_versions``, and the table's own name is a view of the newest per key.
+        So an upsert writes only its own rows and can simply be repeated. Whenever the versions have doubled in
+        size, the newest are written to a new folder and the table is pointed at that.
         """
-        spark = rows.sparkSession
+        spark, versions = self.spark, self._versions.name
         if not spark.catalog.tableExists(self.name):
-            self._create_database()
-            spark.sql(
-                f"CREATE TABLE {self.name} ({rows.schema.toNullable().toDDL()}) USING parquet "
-                f"PARTITIONED BY ({_BUCKET} int) TBLPROPERTIES ('{_BUCKETS_PROPERTY}' = {buckets:d})"
-            )
-        buckets = int(spark.sql(f"SHOW TBLPROPERTIES {self.name} ('{_BUCKETS_PROPERTY}')").first().value)
-        fresh = rows.withColumn(_BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
-        touched = [bucket for (bucket,) in fresh.select(_BUCKET).distinct().collect()]
-        if not touched:
-            return
-
-        spark.catalog.refreshTable(self.name)
-        stored = spark.table(self.name).where(F.col(_BUCKET).isin(touched))
-        folder = (self._database_folder() / f"{self.table}.{uuid.uuid4().hex}").uri
-        merged = latest(stored.unionByName(fresh), keys, version)
-        merged.hint("rebalance", _BUCKET).write.partitionBy(_BUCKET).parquet(folder)
-
-        known = {partition for (partition,) in spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
-        for partition in (f"{_BUCKET}={bucket}" for bucket in touched):
-            change = f"PARTITION ({partition}) SET" if partition in known else f"ADD PARTITION ({partition})"
-            spark.sql(f"ALTER TABLE {self.name} {change} LOCATION {_text(f'{folder}/{partition}')}")
+            self._create_view_of_newest(rows, keys, version)
+        rows.sparkSession.catalog.refreshTable(versions)
+        latest(rows, keys, version).select(*spark.table(versions).columns).write.insertInto(versions)
+
+        size = self._versions._folder().size()
+        compact_size = int(spark.sql(f"SHOW TBLPROPERTIES {versions} ('{_COMPACT_BYTES}')").first().value)
+        if size > 2 * compact_size:
+            if compact_size:
+                folder = self._new_folder()
+                self.read().write.parquet(folder.uri)
+                spark.sql(f"ALTER TABLE {versions} SET LOCATION {_text(folder.uri)}")
+                size = folder.size()
+            spark.sql(f"ALTER TABLE {versions} SET TBLPROPERTIES ('{_COMPACT_BYTES}' = {size})")
 
     def unused_folders(self) -> list[str]:
-        """Partitions that upserts have superseded or never finished, for the storage's retention job to clear."""
-        used = {tuple(file.split("/")[-3:-1]) for file in self.read().inputFiles()}
-        written = self._database_folder().glob(f"{self.table}.*/{_BUCKET}=*")
-        return [folder.uri for folder in written if (folder.parent.name, folder.name) not in used]
+        """Folders that upserts have superseded or never finished, for the storage's retention job to clear."""
+        used = self._versions._folder().name
+        return [folder.uri for folder in self._database_folder().glob(f"{self.table}.*") if folder.name != used]
+
+    def _create_view_of_newest(self, rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> None:
+        self._create_database()
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self._versions.name} ({rows.schema.toNullable().toDDL()}) USING parquet "
+            f"LOCATION {_text(self._new_folder().uri)} TBLPROPERTIES ('{_COMPACT_BYTES}' = 0)"
+        )
+        key_list, row, order = (", ".join(map(_name, names)) for names in (keys, rows.columns, version))
+        shown = ", ".join(_name(name) if name in keys else f"newest.{_name(name)}" for name in rows.columns)
+        self.spark.sql(
+            f"CREATE VIEW {self.name} AS SELECT {shown} FROM (SELECT {key_list}, "
+            f"max_by(struct({row}), struct({order})) AS newest FROM {self._versions.name} GROUP BY {key_list})"
+        )
+
+    def _folder(self) -> Location:
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
+        return Location(self.spark, {row.col_name: row.data_type for row in described}["Location"])
+
+    def _new_folder(self) -> Location:
+        return self._database_folder() / f"{self.table}.{uuid.uuid4().hex}"
 
     def _database_folder(self) -> Location:
         return Location(self.spark, self.spark.catalog.getDatabase(self.database).locationUri)

@@ -7,6 +7,7 @@ then names the folders that make up the table. Nothing is ever deleted. A table
 
 import json
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
@@ -14,15 +15,17 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType
 
-from threadmill.operators.keys import KeySet, latest
+from threadmill.operators.keys import KeySet, key_slot, latest
 from threadmill.storage import Location, escape_glob
 
 Notes = Mapping[str, Any]
 
 # What an upsert adds to its rows: whether the key is removed, and the version of the table that it changed.
 _CHANGE_MARKS = (StructField("_gone", BooleanType()), StructField("_version", LongType()))
+_SLOT = StructField("_slot", IntegerType())
+_SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
 
 
 @dataclass(frozen=True)
@@ -36,13 +39,35 @@ class Commit:
     notes: Notes = field(default_factory=dict)
 
 
+def _partition_value(folder: str) -> str:
+    return unquote(folder.rpartition("=")[2])
+
+
+def _other_partitions(head: Commit, values: Collection) -> list[str]:
+    left_out = set(map(str, values))
+    return [folder for folder in head.folders if _partition_value(folder) not in left_out]
+
+
 class VersionedTable:
-    """A table to replace, append to, or replace partition by partition."""
+    """A table to replace, append to, or replace partition by partition.
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+    cluster_by: sort the files by a hash of these columns, so that a read of a few keys skips most pages.
+    compact_after: when appends have left more folders than this, in a partition, the small ones are merged.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str | None = None,
+        cluster_by: Sequence[str] = (),
+        compact_after: int = 16,
+    ):
         self.spark = spark
         self.path = path
         self.partition_by = partition_by
+        self.cluster_by = list(cluster_by)
+        self.compact_after = compact_after
         self._data = Location(spark, path) / "data"
         self._commits = Location(spark, path) / "commits"
         self._known = Commit()
@@ -60,29 +85,32 @@ class VersionedTable:
     def columns(self) -> list[str]:
         return self._schema(self.head()).names
 
-    def read(self) -> DataFrame:
+    def has_delivered(self, delivery_id: str | None) -> bool:
+        """Whether the last delivery had this id, as when a stream redoes a batch."""
+        return delivery_id is not None and self.head().notes.get("delivery_id") == delivery_id
+
+    def read(self, only: KeySet | None = None) -> DataFrame:
+        """The current rows, or ``only`` those with certain keys."""
         head = self.head()
-        return self._scan(head.folders, self._schema(head))
+        return self._scan(head.folders, self._schema(head), only)
 
     def replace(self, rows: DataFrame, notes: Notes | None = None) -> None:
-        self._commit(self.head(), rows, notes, folders=self._write(rows), change_folders=())
+        self._commit(self.head(), rows, notes, folders=self._write(self._by_slot(rows)), change_folders=())
 
-    def append(self, rows: DataFrame, delivery_id: str | None = None, notes: Notes | None = None) -> None:
-        """Add rows, unless ``delivery_id`` is that of the last append, as when a stream redoes a batch."""
+    def append(
+        self, rows: DataFrame, delivery_id: str | None = None, notes: Notes | None = None, replacing: Collection = ()
+    ) -> None:
+        """Add rows unless they have been delivered. The partitions with the values in ``replacing`` go meanwhile."""
         head = self.head()
-        if delivery_id is None or head.notes.get("delivery_id") != delivery_id:
-            notes = {**(notes or {}), **({"delivery_id": delivery_id} if delivery_id else {})}
-            self._commit(head, rows, notes, folders=[*head.folders, *self._write(rows)])
+        if not self.has_delivered(delivery_id):
+            rows, notes = self._fold(rows), {**(notes or {}), **({"delivery_id": delivery_id} if delivery_id else {})}
+            self._commit(head, rows, notes, folders=[*_other_partitions(head, replacing), *self._write(rows)])
+            self._merge_small_folders()
 
     def replace_partitions(self, rows: DataFrame, values: Collection, notes: Notes | None = None) -> None:
         """Replace the partitions with these ``values`` by ``rows``. One that gets no rows becomes empty."""
-
-        def value_of(folder: str) -> str:
-            return unquote(folder.rpartition("=")[2])
-
         head, written = self.head(), self._write(rows)
-        replaced = {*map(str, values), *map(value_of, written)}
-        kept = [folder for folder in head.folders if value_of(folder) not in replaced]
+        kept = _other_partitions(head, [*values, *map(_partition_value, written)])
         self._commit(head, rows, notes, folders=kept + written)
 
     def compact(self) -> None:
@@ -100,21 +128,49 @@ class VersionedTable:
             raise FileNotFoundError(f"no table has been written to {self.path}")
         return StructType.fromJson(head.schema)
 
-    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+    def _scan(self, folders: Sequence[str], schema: StructType, only: KeySet | None = None) -> DataFrame:
         paths = [escape_glob((self._data / folder).uri) for folder in folders]
-        reader = self.spark.read.schema(schema).option("basePath", self._data.uri)
-        return reader.parquet(*paths).select(*schema.names)
+        rows = self.spark.read.schema(StructType([*schema, _SLOT])).option("basePath", self._data.uri).parquet(*paths)
+        if only and only.keys.columns == self.head().notes.get("clustered_by"):
+            rows = rows.where(only.may_be_in(_SLOT.name))
+        return (only.keep(rows) if only else rows).select(*schema.names)
+
+    def _fold(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _by_slot(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionByRange(key_slot(self.cluster_by)) if self.cluster_by else rows
 
     def _write(self, rows: DataFrame) -> list[str]:
-        folder = self._data / f"write=w{uuid.uuid4().hex}"
+        folder, writer = self._data / f"write=w{uuid.uuid4().hex}", rows.write
+        if self.cluster_by:
+            in_order = rows.withColumn(_SLOT.name, key_slot(self.cluster_by)).sortWithinPartitions(_SLOT.name)
+            writer = in_order.write.options(**_SMALL_PAGES)
         if self.partition_by is None:
-            rows.write.parquet(folder.uri)
+            writer.parquet(folder.uri)
             return [folder.name]
-        rows.write.partitionBy(self.partition_by).parquet(folder.uri)
+        writer.partitionBy(self.partition_by).parquet(folder.uri)
         return [f"{folder.name}/{partition.name}" for partition in folder.glob(f"{self.partition_by}=*")]
 
+    def _worth_merging(self, folders: Sequence[str]) -> Sequence[str]:
+        """The newest folders, from the first that the later ones outweigh. A large one waits for as many new bytes."""
+        sizes = [(self._data / folder).size() for folder in folders]
+        outweighed = (index for index, size in enumerate(sizes) if size <= sum(sizes[index + 1 :]))
+        return folders[next(outweighed, -2) :]
+
+    def _merge_small_folders(self) -> None:
+        head, by_partition = self.head(), defaultdict(list)
+        for folder in head.folders:
+            by_partition[folder.partition("/")[2]].append(folder)
+        crowded = (own for own in by_partition.values() if len(own) > self.compact_after)
+        if small := {folder for own in crowded for folder in self._worth_merging(own)}:
+            rows = self._by_slot(self._fold(self._scan(sorted(small), self._schema(head))))
+            kept = [folder for folder in head.folders if folder not in small]
+            self._commit(head, rows, None, folders=kept + self._write(rows))
+
     def _commit(self, head: Commit, rows: DataFrame, notes: Notes | None, **folders: Sequence[str]) -> None:
-        notes = {**head.notes, **(notes or {})}
+        stays_clustered = head.notes.get("clustered_by", self.cluster_by) == self.cluster_by
+        notes = {**head.notes, **(notes or {}), "clustered_by": self.cluster_by if stays_clustered else None}
         commit = replace(head, version=head.version + 1, schema=rows.schema.jsonValue(), notes=notes, **folders)
         draft = self._commits / f"_draft-{uuid.uuid4().hex}"
         draft.write_text(json.dumps(asdict(commit)))
@@ -128,25 +184,31 @@ class VersionedTable:
 class KeyedTable(VersionedTable):
     """A table with one row per key, in which an upsert costs as much as its own rows.
 
-    Upserts are stored beside the table and take precedence when it is read. Every ``compact_after`` upserts
-    they are folded in. Keys must not be null.
+    Upserts are stored beside the table and take precedence when it is read. Every ``compact_after`` upserts they
+    are merged with each other, and with the table only once they outweigh it. Keys must not be null.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 16):
-        super().__init__(spark, path)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        compact_after: int = 16,
+        cluster_by: Sequence[str] | None = None,
+    ):
+        super().__init__(spark, path, cluster_by=cluster_by or keys, compact_after=compact_after)
         self.keys = list(keys)
-        self.compact_after = compact_after
 
-    def read(self, around: KeySet | None = None) -> DataFrame:
-        """The current rows; given ``around``, at least those that match it, with the rest dropped at the scan."""
-        head, narrow = self.head(), around.narrow if around else lambda rows: rows
-        schema = self._schema(head)
-        rows = narrow(self._scan(head.folders, schema))
-        if head.change_folders:
-            changes = self._scan(head.change_folders, StructType([*schema, *_CHANGE_MARKS]))
-            current = latest(changes, self.keys, ["_version"]).where(~F.col("_gone")).select(*schema.names)
-            rows = narrow(current).unionByName(rows.join(changes.select(*self.keys), self.keys, "left_anti"))
-        return rows.select(*schema.names)
+    def read(self, only: KeySet | None = None) -> DataFrame:
+        """The current rows, or ``only`` those with certain values in some of the key columns."""
+        if only and not set(only.keys.columns) <= set(self.keys):
+            raise ValueError(f"rows can only be looked up by {', '.join(self.keys)}")
+        rows, change_folders = super().read(only), self.head().change_folders
+        if not change_folders:
+            return rows
+        changes = self._changes(change_folders, only)
+        current = latest(changes, self.keys, ["_version"]).where(~F.col("_gone")).select(*rows.columns)
+        return current.unionByName(KeySet(changes.select(*self.keys)).drop(rows))
 
     def upsert(self, rows: DataFrame, remove_if: Column | None = None, notes: Notes | None = None) -> None:
         """Insert or replace ``rows``, one per key. Where ``remove_if`` holds, the key is taken out instead."""
@@ -159,30 +221,37 @@ class KeyedTable(VersionedTable):
         changes = rows.select(*columns, gone.alias("_gone"), F.lit(head.version).cast("long").alias("_version"))
         self._commit(head, rows.select(*columns), notes, change_folders=[*head.change_folders, *self._write(changes)])
         if len(head.change_folders) + 1 >= self.compact_after:
+            self._merge_changes()
+
+    def _by_slot(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionByRange(key_slot(self.cluster_by), *self.keys)
+
+    def _changes(self, folders: Sequence[str], only: KeySet | None = None) -> DataFrame:
+        return self._scan(folders, StructType([*self._schema(self.head()), *_CHANGE_MARKS]), only)
+
+    def _merge_changes(self) -> None:
+        head = self.head()
+        small = self._worth_merging([*head.folders, *head.change_folders])
+        if len(small) > len(head.change_folders):
             self.compact()
+            return
+        merged = self._by_slot(latest(self._changes(small), self.keys, ["_version"]))
+        folders = [*head.change_folders[: -len(small)], *self._write(merged)]
+        self._commit(head, merged.select(*self.columns()), None, change_folders=folders)
 
 
 class TallyTable(VersionedTable):
     """Running totals, kept as the partial totals of each addition, so that adding never reads the table.
 
-    ``fold`` combines rows of totals into fewer rows of the same shape. Every ``compact_after`` additions the
-    table is replaced by its folded form.
+    ``fold`` combines rows of totals into fewer rows of the same shape, in each addition and when folders are merged.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, fold: Callable[[DataFrame], DataFrame], compact_after: int = 16
-    ):
-        super().__init__(spark, path)
-        self.fold = fold
-        self.compact_after = compact_after
-
-    def partial_totals(self) -> DataFrame:
-        return super().read()
+    def __init__(self, spark: SparkSession, path: str, fold: Callable[[DataFrame], DataFrame], **layout):
+        super().__init__(spark, path, **layout)
+        self._fold = fold
 
-    def read(self) -> DataFrame:
-        return self.fold(self.partial_totals())
+    def partial_totals(self, only: KeySet | None = None) -> DataFrame:
+        return super().read(only)
 
-    def append(self, rows: DataFrame, delivery_id: str | None = None, notes: Notes | None = None) -> None:
-        super().append(self.fold(rows), delivery_id, notes)
-        if len(self.head().folders) > self.compact_after:
-            self.compact()
+    def read(self, only: KeySet | None = None) -> DataFrame:
+        return self._fold(self.partial_totals(only))
