@@ -17,13 +17,13 @@ from threadmill.streaming.comments import EarlyComments
 def enriched_users(spark: SparkSession, args: Namespace) -> None:
     """Keep a table of enriched users current while new Users and Posts files land in the site folders."""
     enriched = metrics.EnrichedUsers(spark, args.output, lambda: options.rules_from(args))
-    _follow(enriched.writer_from_xml(SiteFolders(spark, args.data_folder), args.max_bytes_per_batch), args)
+    _follow(enriched.writer_from_xml(SiteFolders(spark, args.data_folder), args.files_per_batch), args)
 
 
 def xml_posts(spark: SparkSession, args: Namespace) -> None:
-    """Append the cleaned posts of new Posts files to a Parquet folder."""
+    """Append the cleaned posts of new Posts files to a Parquet table."""
     folders, cleaned = SiteFolders(spark, args.data_folder), f"{args.output}/posts"
-    _follow(posts.ingest_xml_posts(folders, _checkpoint(args), cleaned, args.max_bytes_per_batch), args)
+    _follow(posts.ingest_xml_posts(folders, _checkpoint(args), cleaned, args.files_per_batch), args)
 
 
 def subscribe(spark: SparkSession, args: Namespace) -> None:
@@ -106,7 +106,7 @@ def _running(command: ArgumentParser) -> None:
 
 
 def _batch_size(command: ArgumentParser) -> None:
-    command.add_argument("--max-bytes-per-batch", type=int, help="default: all files that have landed")
+    command.add_argument("--files-per-batch", type=int, default=1_000)
 
 
 def _days(command: ArgumentParser) -> None:

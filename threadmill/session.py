@@ -12,7 +12,6 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STATE_STORES}.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-STATE_ON_HEAP = {"spark.sql.streaming.stateStore.providerClass": f"{_STATE_STORES}.HDFSBackedStateStoreProvider"}
 
 DEFAULT_SETTINGS = {
     **STATE_ON_DISK,

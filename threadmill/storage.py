@@ -1,6 +1,8 @@
 """Paths on shared storage, and the work area in which jobs keep intermediate results."""
 
+import atexit
 import re
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -10,6 +12,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from threadmill.session import runs_in_one_process
+
 
 def escape_glob(path: str) -> str:
     """Make ``path`` stand for itself where Spark or Hadoop would read it as a pattern."""
@@ -45,10 +49,6 @@ class Location:
     def parent(self) -> "Location":
         return Location(self.spark, self.uri.rpartition("/")[0])
 
-    @property
-    def scheme(self) -> str:
-        return self._fs.getUri().getScheme()
-
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -103,13 +103,17 @@ class Location:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a session without separate executors may leave it unset. It then gets a temporary one until Python exits.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not runs_in_one_process(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="threadmill-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder

@@ -6,41 +6,36 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from threadmill.functions.times import epoch_micros, interval_literal
+from threadmill.functions.times import interval_literal
+from threadmill.operators.keys import KeySet
 from threadmill.operators.metrics import owner_as_user
 from threadmill.operators.skew import balanced_join
 from threadmill.schemas import POST_KEY
 from threadmill.sinks.tables import VersionedTable
 from threadmill.storage import cached
-from threadmill.streaming.batches import for_each_batch
+from threadmill.streaming.batches import for_each_batch, time_span
 
 
 def _is_post() -> Column:
     return F.isnull("comment_id")
 
 
+def _month(moment: Column) -> Column:
+    return F.year(moment) * 12 + F.month(moment)
+
+
 class EarlyComments:
     """Appends to ``pairs`` each comment written ``within`` of its post, once, together with that post.
 
-    Each stream must come in order of creation, give or take ``max_disorder``. Either may run ahead: rows are
-    forgotten only when the slower one has passed them.
-
-    A join of two streams would keep all comments on a post in one task, and cannot be salted, because nobody
-    knows beforehand which post will be flooded. So the rows that may still find a partner wait in a table,
-    and each batch is a batch join that finds its own hot posts.
+    Rows may come in any order, and none is too late. Each is appended once to ``arrivals``, which is partitioned by
+    month, and a batch is joined to the stored rows of its own days. A join of two streams would drop what falls
+    behind its watermark, and would keep all comments on a flooded post in one task.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        within: timedelta = timedelta(hours=24),
-        max_disorder: timedelta = timedelta(hours=1),
-    ):
+    def __init__(self, spark: SparkSession, path: str, within: timedelta = timedelta(hours=24)):
         self.within = within
         self.pairs = VersionedTable(spark, f"{path}/pairs")
-        self.waiting = VersionedTable(spark, f"{path}/waiting")
-        self._micros_to_wait = (within + max_disorder) // timedelta(microseconds=1)
+        self.arrivals = VersionedTable(spark, f"{path}/arrivals", partition_by="month")
         self._checkpoint = f"{path}/checkpoint"
 
     def writer(self, posts: DataFrame, comments: DataFrame) -> DataStreamWriter:
@@ -49,25 +44,22 @@ class EarlyComments:
         return for_each_batch(written.unionByName(owned, allowMissingColumns=True), self._checkpoint, self._add)
 
     def _add(self, arrived: DataFrame, delivery_id: str) -> None:
-        """The pairs are committed first: until the waiting rows are too, a rerun finds the same work."""
-        clocks = dict(self.waiting.head().notes.get("clocks", {}))
-        rows = arrived.where(self._is_awaited(clocks)).withColumn("is_new", F.lit(True))
-        if self.waiting.exists():
-            rows = rows.unionByName(self.waiting.read().withColumn("is_new", F.lit(False)))
-
-        per_stream = arrived.groupBy(F.when(_is_post(), "posts").otherwise("comments"))
-        for stream, reached in per_stream.agg(epoch_micros(F.max("created_at"))).collect():
-            clocks[stream] = max(reached, clocks.get(stream, reached))
-
+        """The pairs are committed first: until the arrivals are too, a rerun finds the same work."""
+        rows = arrived.withColumn("is_new", F.lit(True))
+        if self.arrivals.exists():
+            rows = rows.unionByName(self._stored_near(arrived).withColumn("is_new", F.lit(False)))
         with cached(rows.groupBy(*arrived.columns).agg(F.bool_and("is_new").alias("is_new"))) as each_once:
             self.pairs.append(self._new_pairs(each_once), delivery_id)
-            self.waiting.replace(each_once.where(self._is_awaited(clocks)).drop("is_new"), {"clocks": clocks})
-
-    def _is_awaited(self, clocks: dict[str, int]) -> Column:
-        """Whether a partner or a repeat of a row can still come, going by the latest time seen in each stream."""
-        if len(clocks) < 2:
-            return F.lit(True)
-        return epoch_micros(F.col("created_at")) >= min(clocks.values()) - self._micros_to_wait
+            fresh = each_once.where("is_new").select(*arrived.columns, _month(F.col("created_at")).alias("month"))
+            self.arrivals.append(fresh.repartitionByRange("created_at", "comment_id", *POST_KEY), delivery_id)
+
+    def _stored_near(self, arrived: DataFrame) -> DataFrame:
+        """The stored rows that can be a partner or a repeat of one that has arrived."""
+        moment, reach = F.col("created_at"), interval_literal(self.within)
+        months = arrived.select(F.explode(F.sequence(_month(moment - reach), _month(moment + reach)))).distinct()
+        stored = self.arrivals.read().where(F.col("month").isin([month for (month,) in months.collect()]))
+        stored = stored.where(moment.between(*time_span(arrived, "created_at", self.within)))
+        return KeySet(arrived.select(*POST_KEY).distinct()).keep(stored).drop("month")
 
     def _new_pairs(self, rows: DataFrame) -> DataFrame:
         as_post = {"user_id": "owner_id", "created_at": "posted_at", "is_new": "post_is_new"}

@@ -6,24 +6,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from threadmill.functions.times import interval_literal
 from threadmill.operators.changes import is_new_owned_post
 from threadmill.operators.cleaning import clean_posts
 from threadmill.operators.keys import KeySet, latest
 from threadmill.operators.metrics import has_comments
-from threadmill.operators.skew import balanced_join
+from threadmill.operators.ordered import running_max, with_running
+from threadmill.operators.skew import HotKeys, balanced_join
 from threadmill.schemas import OWNER_KEY, POST_FACTS, POST_KEY, POSTS_XML
-from threadmill.sinks.tables import VersionedTable
-from threadmill.sources.dumps import stream_dump
-from threadmill.sources.site_folders import SiteFolders
-from threadmill.storage import spool
-from threadmill.streaming.batches import event_time, for_each_batch, thin_repeats, to_parquet
+from threadmill.sinks.tables import KeyedTable, VersionedTable
+from threadmill.sources.dumps import read_dump
+from threadmill.sources.site_folders import Landed, SiteFolders
+from threadmill.storage import cached, work_folder
+from threadmill.streaming.batches import drop_repeats, for_each_batch, for_each_landing, time_span
+
+_SESSION_KEY = [*OWNER_KEY, "started_at"]
 
 
 def ingest_xml_posts(
-    folders: SiteFolders, checkpoint: str, path: str, max_bytes_per_batch: int | None = None
+    folders: SiteFolders, checkpoint: str, path: str, files_per_batch: int = 1_000
 ) -> DataStreamWriter:
-    """Append the cleaned posts of Posts XML files to a Parquet folder as the files land."""
-    return to_parquet(clean_posts(stream_dump(folders, POSTS_XML, max_bytes_per_batch)), checkpoint, path)
+    """Append the cleaned posts of Posts XML files, as they land, to the ``VersionedTable`` at ``path``.
+
+    A file that replaces a site's earlier one also replaces that site's rows, in the same commit.
+    """
+    table = VersionedTable(folders.spark, path, partition_by="site")
+
+    def deliver(landed: Landed, delivery_id: str) -> None:
+        posts = clean_posts(read_dump(folders, POSTS_XML, landed.files))
+        table.append(posts, delivery_id, replacing=landed.replaced_sites(POSTS_XML.file_name))
+
+    return for_each_landing(folders, [POSTS_XML.file_name], files_per_batch, checkpoint, deliver)
 
 
 def new_posts_with_authors(
@@ -31,69 +44,74 @@ def new_posts_with_authors(
 ) -> DataStreamWriter:
     """Append each inserted post once, cleaned, with the name in its author's freshest row of static ``users``.
 
-    The authors are worked out once, not for every batch. A repeat may come any time later, so the ids of
-    inserts are remembered for good.
+    The authors are worked out once, not for every batch.
     """
     named = users.select("site", F.col("user_id").alias("owner_id"), "last_access_at", "display_name")
     freshest = latest(named.dropna(subset=["owner_id"]), OWNER_KEY, ["last_access_at", "display_name"])
-    authors = spool(freshest.select(*OWNER_KEY, F.lit(True).alias("author_known"), "display_name"))
+    authors = KeyedTable(users.sparkSession, work_folder(users.sparkSession), OWNER_KEY)
+    authors.replace(freshest.select(*OWNER_KEY, F.lit(True).alias("author_known"), "display_name"))
 
     def deliver(posts: DataFrame, delivery_id: str) -> None:
-        their_authors = KeySet(posts.select(*OWNER_KEY).distinct()).narrow(authors)
+        their_authors = authors.read(KeySet(posts.select(*OWNER_KEY).distinct()))
         joined = balanced_join(posts, their_authors, OWNER_KEY, "left", spread_by=["change_id"])
         table.append(joined.fillna(False, ["author_known"]), delivery_id)
 
-    new_posts = (
-        post_feed.where(is_new_owned_post())
-        .select("change_id", *POST_KEY, "owner_id", "created_at", "body")
-        .transform(thin_repeats, ["change_id"])
-        .dropDuplicates(["change_id"])
+    inserts = post_feed.where(is_new_owned_post()).select("change_id", *POST_KEY, "owner_id", "created_at", "body")
+    return for_each_batch(clean_posts(drop_repeats(inserts, ["change_id"])), checkpoint, deliver)
+
+
+def _combined(runs: DataFrame) -> DataFrame:
+    """One run for all that start together."""
+    return runs.groupBy(*_SESSION_KEY).agg(
+        F.max("ended_at").alias("ended_at"),
+        *(F.sum(name).alias(name) for name in ("n_posts", "n_commented")),
+        F.bool_or("is_stored").alias("is_stored"),
     )
-    return for_each_batch(clean_posts(new_posts), checkpoint, deliver)
 
 
 class PostingSessions:
-    """Each owner's runs of posts that are at most ``gap`` apart.
+    """Each owner's runs of posts that are at most ``gap`` apart, open ones included, in the table ``sessions``.
 
-    A session is appended to the Parquet folder ``closed`` once no later post can extend it. Until then it
-    lives in the stream's state, where ``read`` finds it too.
+    Posts may come in any order, and none is too late: one that falls between two stored sessions joins them.
     """
 
-    _COLUMNS = (
-        "site string, owner_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, "
-        "n_posts bigint, n_commented bigint"
-    )
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.closed = f"{path}/closed"
+    def __init__(self, spark: SparkSession, path: str, gap: timedelta = timedelta(minutes=30)):
+        self.gap = gap
+        self.sessions = KeyedTable(spark, f"{path}/sessions", _SESSION_KEY, cluster_by=OWNER_KEY)
         self._checkpoint = f"{path}/checkpoint"
 
-    def writer(
-        self, posts: DataFrame, gap: timedelta = timedelta(minutes=30), max_disorder: str = "1 hour"
-    ) -> DataStreamWriter:
-        """``posts`` must come in order of creation, give or take ``max_disorder``."""
-        # Each task merges its posts into sessions before the shuffle, so a busy owner's are few rows by then.
-        self.spark.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
-        sessions = (
-            posts.select(*POST_FACTS)
-            .dropna(subset=["owner_id", "created_at"])
-            .transform(thin_repeats, POST_KEY)
-            .withColumn("post_time", event_time(F.col("created_at")))
-            .withWatermark("post_time", max_disorder)
-            .dropDuplicates([*POST_KEY, "post_time"])
-            .groupBy(*OWNER_KEY, F.session_window("post_time", f"{gap.total_seconds()} seconds"))
-            .agg(
-                F.min("created_at").alias("started_at"),
-                F.max("created_at").alias("ended_at"),
-                F.count("*").alias("n_posts"),
-                F.sum(F.when(has_comments(), 1).otherwise(0)).alias("n_commented"),
-            )
+    def writer(self, posts: DataFrame) -> DataStreamWriter:
+        dated = posts.select(*POST_FACTS).dropna(subset=["owner_id", "created_at"])
+        runs_of_one = drop_repeats(dated, POST_KEY).select(
+            *OWNER_KEY,
+            *(F.col("created_at").alias(name) for name in ("started_at", "ended_at")),
+            F.lit(1).alias("n_posts"),
+            F.when(has_comments(), 1).otherwise(0).alias("n_commented"),
+            F.lit(False).alias("is_stored"),
         )
-        return to_parquet(sessions.drop("session_window"), self._checkpoint, self.closed)
+        return for_each_batch(runs_of_one, self._checkpoint, self._add)
 
     def read(self) -> DataFrame:
-        """All sessions, closed and open. Call it between runs, or a session may be seen in both places."""
-        state = self.spark.read.format("statestore").load(self._checkpoint).select("value.*")
-        still_open = state.select(*OWNER_KEY, "min", "max", "count", "sum")
-        return self.spark.read.schema(self._COLUMNS).parquet(self.closed).union(still_open)
+        return self.sessions.read()
+
+    def _add(self, runs: DataFrame, delivery_id: str) -> None:
+        if self.sessions.has_delivered(delivery_id):
+            return
+        if self.sessions.exists():
+            first, last = time_span(runs, "started_at", self.gap)
+            stored = self.sessions.read(KeySet(runs.select(*OWNER_KEY).distinct()))
+            in_reach = stored.where((F.col("ended_at") >= first) & (F.col("started_at") <= last))
+            runs = runs.unionByName(in_reach.withColumn("is_stored", F.lit(True)))
+        with cached(_combined(runs)) as runs, cached(self._with_session_start(runs)) as placed:
+            sessions = _combined(placed.withColumn("started_at", F.col("session_start"))).drop("is_stored")
+            absorbed = placed.where(F.col("is_stored") & (F.col("started_at") != F.col("session_start")))
+            changes = sessions.unionByName(absorbed.select(*_SESSION_KEY), allowMissingColumns=True)
+            self.sessions.upsert(changes, remove_if=F.isnull("n_posts"), notes={"delivery_id": delivery_id})
+
+    def _with_session_start(self, runs: DataFrame) -> DataFrame:
+        """A busy owner's runs are cut into slices of time that different tasks take."""
+        owners, start = HotKeys.of(runs, OWNER_KEY), F.col("started_at")
+        reach = {"reach": running_max(F.col("ended_at") + interval_literal(self.gap))}
+        reached = with_running(runs, owners, [start], reach, include_current=False)
+        opening = F.when(F.isnull("reach") | (start > F.col("reach")), start)
+        return with_running(reached, owners, [start], {"session_start": running_max(opening)})
