@@ -25,8 +25,10 @@ def control_totals(posts: DataFrame, rules: MetricRules) -> DataFrame:
         "n_recent": F.count_if(owned & is_recent(rules)),
     }
     per_site = posts.groupBy("site").agg(*(count.alias(name) for name, count in counts.items()))
-    overall = per_site.select(F.lit("all"), F.lit("*"), *(F.zeroifnull(F.sum(name)) for name in counts))
-    return per_site.select(F.lit("site").alias("scope"), "*").union(overall)
+    scopes = F.stack(F.lit(2), F.lit("site"), "site", F.lit("all"), F.lit("*")).alias("scope", "site")
+    if_empty = posts.sparkSession.range(0, 1, 1, 1).select(F.lit("all"), F.lit("*"), *(F.lit(0) for _ in counts))
+    in_scopes = per_site.select(scopes, *counts).union(if_empty)
+    return in_scopes.groupBy("scope", "site").agg(*(F.sum(name).alias(name) for name in counts))
 
 
 def stale_comment_counters(posts: DataFrame, comments: DataFrame) -> DataFrame:
