@@ -21,7 +21,7 @@ MARKED_UP = {
     None: "",
     "": "",
     "just  text,\n1 < 2": "just text, 1 < 2",
-    "﻿<title>t</title><P>a&amp;b&#233;&lt;p&gt;<BR>c<p>in<b>line</b> <i>x</i>": "a&bé<p> c\n\ninline x",
+    "\N{BOM}<title>t</title><P>a&amp;b&#233;&lt;p&gt;<BR>c<p>in<b>line</b> <i>x</i>": "a&bé<p> c\n\ninline x",
     '<script>var end = "</p>";</script><style>p{}</style><!-- <p>no</p> --><p title="a>b">yes</p>': "yes",
     "<nav>menu</nav><header>top</header><p>body</p><aside>side</aside><form>name</form><footer>end": "body",
     '<p>outside</p><article><header><h1>Title</h1></header><p>one <span class="ad">buy</span>two': "Title\n\none two",

@@ -1,7 +1,6 @@
 """Column expressions and plumbing that the corpus operators share."""
 
 import string
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,11 +37,6 @@ def uniform(*values: Column | str) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(*values), 12) + 0.5) / 2.0**52
 
 
-def let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value worked out once, even if it is used for every element of an array."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
-
-
 def store(rows: DataFrame, area: Location | None = None) -> DataFrame:
     """Write ``rows`` to the shared folder, free the shuffle files that led to them, and read them back.
 
