@@ -9,7 +9,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadmill.llm.arrays import GOLDEN, in_slices, per_text
@@ -24,6 +24,8 @@ _BUCKETS = 1 << _BUCKET_BITS
 _PRIOR_COUNT = 2.0
 # Weights are those of a passage of this many n-grams, or long documents would outweigh all others.
 _PASSAGE_NGRAMS = 512
+# Every text is taken with this many neutral n-grams, so that one odd word cannot condemn a short one.
+_NEUTRAL_NGRAMS = 32
 
 
 def _features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -80,7 +82,7 @@ def log_weight(ratios: np.ndarray) -> Column:
     def weigh(texts: list[bytes]) -> pa.Array:
         buckets, owners = _features(texts)
         total, count = np.bincount(owners, ratios[buckets], len(texts)), np.bincount(owners, minlength=len(texts))
-        return pa.array(np.where(count > 0, total * _PASSAGE_NGRAMS / np.maximum(count, 1), -np.inf))
+        return pa.array(np.where(count > 0, total * _PASSAGE_NGRAMS / (count + _NEUTRAL_NGRAMS), -np.inf))
 
     return per_text(weigh, "double")(text_bytes())
 
@@ -104,7 +106,7 @@ def resample_by_quality(
     """Draw ``k`` documents that look like those whose ``quality`` is 1 in ``labels`` (``doc_id``, ``quality``).
 
     Adds each document's ``log_weight``, its ``rank`` in the draw from 1, and whether it is ``kept``. Without ``k``
-    the draw goes on to where it best parts the good labelled documents from the bad ones. The raw model and the draw
+    the draw goes on to where it best parts held-out good documents from the bad ones. The raw model and the draw
     cover all documents. The target model and that choice use up to ``max_labels`` labels, chosen by hash, which also
     bounds what is broadcast and collected.
 
@@ -119,8 +121,10 @@ def resample_by_quality(
         verdicts = store(verdicts, area)
         luck = uniform(F.lit(seed), "doc_id")
         drawn = verdicts.where(luck * verdicts.count() < 2 * max_labels).orderBy(luck).limit(max_labels)
-        sample = F.broadcast(store(drawn, area))
-        ratios = fit_log_ratios(docs.select("doc_id", "text").join(sample, "doc_id", "left"), F.col("is_good"))
+        # Texts that the target model has seen score too well to judge a cut by, so every fourth is held out.
+        held_out = F.row_number().over(Window.partitionBy("is_good").orderBy(luck)) % 4 == 2
+        sample = F.broadcast(store(drawn.withColumn("is_target", F.col("is_good") & ~held_out), area))
+        ratios = fit_log_ratios(docs.select("doc_id", "text").join(sample, "doc_id", "left"), F.col("is_target"))
 
         gumbel = -F.log(-F.log(uniform(F.lit(seed), KEY)))
         weights = docs.select(document_key(), log_weight(ratios).alias("log_weight")).distinct()
@@ -128,6 +132,7 @@ def resample_by_quality(
         has_weight = F.col("log_weight") > float("-inf")
         if k is None:
             labelled = weights.where(has_weight).join(sample, F.col(KEY)["doc_id"] == F.col("doc_id"))
+            labelled = labelled.where(~F.col("is_target"))
             priorities, is_good = np.array(labelled.select("priority", "is_good").take(2 * max_labels)).reshape(-1, 2).T
             k = weights.where(F.col("priority") > best_cut(priorities, is_good == 1)).count()
         ranked, _ = number_rows(weights.orderBy(F.desc("priority"), KEY), "rank")
