@@ -223,7 +223,7 @@ def test_streamed_totals_reach_a_database_and_a_topic(spark, run, tables, path,
 
 def test_streams_from_xml_and_from_a_topic(spark, run, staged, path, table_name):
     run("stream-xml-posts", *staged, "--output", f"{path}/xml")
-    assert rows_of(spark.read.parquet(f"{path}/xml/posts"), "post_id") == bag((7,))
+    assert rows_of(VersionedTable(spark, f"{path}/xml/posts").read(), "post_id") == bag((7,))
     run("publish", *staged, "--topic-folder", path, *RULE_OPTIONS)
     to_catalog = ["--database", table_name, "--table", "users", "--location", f"{path}/database"]
     run("subscribe-catalog", "--topic-folder", path, *to_catalog, "--output", f"{path}/subscriber")
