@@ -16,7 +16,8 @@ _WHITE_SPACE = " \t\r\n"
 _SPACE = f"[{_WHITE_SPACE}]"
 _NAME = r"[A-Za-z_:\p{L}][A-Za-z0-9_:.\-·\p{L}\p{M}\p{Nd}]*+"
 _ENTITIES = {"lt": "<", "gt": ">", "amp": "&", "quot": '"', "apos": "'"}
-_FORBIDDEN = "".join(rf"\x{code:02X}" for code in range(32) if chr(code) not in _WHITE_SPACE) + r"\x{FFFE}-\x{FFFF}"
+_FORBIDDEN = "".join(rf"\x{code:02X}" for code in range(32) if chr(code) not in _WHITE_SPACE)
+_NON_CHARACTERS = (chr(0xFFFE), chr(0xFFFF))
 # The numbers that a reference may hold: 9, 10, 13, and 32 to 0x10FFFF without the surrogates, 0xFFFE and 0xFFFF.
 _HEX_CODE = r"(?i:[9AD]|[2-9A-F]\p{XDigit}|(?!D[89A-F]..;|FFF[EF];)\p{XDigit}{3,5}|10\p{XDigit}{4})"
 _DECIMAL_CODE = (
@@ -59,6 +60,9 @@ def _parse(text: Column, attributes: Iterable[str] | None, ends_well: Callable[[
         values = F.map_from_entries(F.transform(wanted, lambda part: F.struct(part["name"], _value(part["written"]))))
         return F.when(ends_well(F.try_element_at(parts, F.lit(-1))["written"]) & no_name_twice, values)
 
+    # The pattern runs twice as fast if all that it forbids is ASCII.
+    for non_character in _NON_CHARACTERS:
+        text = F.replace(text, F.lit(non_character), F.lit("\x01"))
     return let(F.transform(F.regexp_extract_all(text, F.lit(_NEXT_PART), 1), named), read)
 
 
@@ -90,4 +94,7 @@ def _value(written: Column) -> Column:
         character = F.coalesce(entities[reference], F.format_string("%c", code.cast("int")))
         return F.when(index == 0, piece).otherwise(F.concat(character, F.substr(piece, F.length(reference) + 2)))
 
-    return F.array_join(F.transform(F.split(text, "&"), decode), "")
+    # Most references are the brackets of HTML tags. Replacing those first cannot make or break another.
+    with_brackets = F.replace(F.replace(text, F.lit("&lt;"), F.lit("<")), F.lit("&gt;"), F.lit(">"))
+    decoded = F.array_join(F.transform(F.split(with_brackets, "&"), decode), "")
+    return F.when(written.contains("&"), decoded).otherwise(text)
