@@ -13,19 +13,22 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.llm.arrays import covered, offsets_of, per_text, true_runs
+from threadmill.llm.arrays import covered, expand, in_slices, offsets_of, owners_of, per_text, true_runs
 from threadmill.llm.corpus import store, text_bytes
 from threadmill.llm.html_blocks import ARTICLE, UNMARKED, Block, text_blocks
 from threadmill.llm.suffixes import SuffixArray
-from threadmill.llm.tokens import BETWEEN_BLANKS, ngrams, tokenize
+from threadmill.llm.tokens import BETWEEN_BLANKS, Ngrams, ngrams, tokenize
 from threadmill.storage import work_area
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]*)"
 # One part of a large host reports the strings that reach this fraction of the share that the whole host asks for.
 _REPORTED_FRACTION = 0.1
+# In the token stream, one mark opens a block and one closes it.
+_MARKS_PER_BLOCK = 2
 _COUNTS = "host string, part_pages long, string array<long>, n_pages array<long>"
 
 
@@ -117,34 +120,40 @@ def learn_templates(pages: DataFrame, rule: TemplateRule = TemplateRule()) -> Da
         return store(templates.agg(*lists))
 
 
-def _is_template(blocks: Sequence[Block], strings: np.ndarray, run_tokens: int) -> np.ndarray:
-    """For each block, whether template ``strings`` cover most of it and leave no unique run."""
-    tokens = tokenize([_stream(blocks)], BETWEEN_BLANKS)
-    runs = ngrams(tokens.hashes, tokens.bounds, run_tokens)
-    firsts = runs.firsts[np.isin(runs.hashes.view(np.int64), strings)]
-    is_unique = ~covered(len(tokens.hashes), firsts, firsts + run_tokens)
-    offsets = offsets_of([block.text.count(" ") + 3 for block in blocks])
-    verdicts = 2 * np.add.reduceat(is_unique, offsets[:-1], dtype=int) < np.diff(offsets)
-    for block in np.flatnonzero(verdicts):
-        begins, ends = true_runs(is_unique[offsets[block] + 1 : offsets[block + 1] - 1])
-        verdicts[block] = (ends - begins).max(initial=0) < min(run_tokens, offsets[block + 1] - offsets[block] - 2)
+def _is_template(runs: Ngrams, offsets: np.ndarray, strings: pa.ListArray, run_tokens: int) -> np.ndarray:
+    """For the blocks at these token ``offsets``: do their page's ``strings`` cover most and leave no unique run?"""
+    pages, _ = expand(strings.value_lengths().fill_null(0).to_numpy())
+    is_known = pc.is_in(runs.hashes.view(np.int64) + runs.texts, pa.array(strings.flatten().to_numpy() + pages))
+    firsts = runs.firsts[is_known.to_numpy(zero_copy_only=False)]
+    is_unique, sizes = ~covered(offsets[-1], firsts, firsts + run_tokens), np.diff(offsets)
+    verdicts = 2 * np.add.reduceat(is_unique, offsets[:-1], dtype=int) < sizes
+
+    is_unique[offsets[:-1]] = is_unique[offsets[1:] - 1] = False
+    begins, ends = true_runs(is_unique)
+    blocks = owners_of(begins, offsets)
+    verdicts[blocks[ends - begins >= np.minimum(run_tokens, sizes[blocks] - _MARKS_PER_BLOCK)]] = False
     return verdicts
 
 
-def _main_text(page: bytes, common: pa.ListScalar, pervasive: pa.ListScalar, run_tokens: int) -> str:
-    blocks = _blocks(page)
+def _main_text(blocks: Sequence[Block], is_common: np.ndarray, is_pervasive: np.ndarray) -> str:
     prose = [index for index, block in enumerate(blocks) if block.region == ARTICLE or not block.is_mostly_links]
     region = max([UNMARKED, *(blocks[index].region for index in prose)])
-    wanted = [index for index in prose if blocks[index].region == region]
-    # If the common strings leave nothing, the page is a much-copied article, and only the pervasive ones count.
-    for strings in [pervasive] if region == ARTICLE else [common, pervasive]:
-        kept = wanted
-        if wanted and strings.is_valid and len(strings):
-            is_template = _is_template(blocks, strings.values.to_numpy(), run_tokens)
-            kept = [index for index in wanted if not is_template[index]]
-        if kept:
-            break
-    return "\n\n".join(blocks[index].text for index in kept)
+    wanted = [index for index in prose if blocks[index].region == region and not is_pervasive[index]]
+    if region != ARTICLE:
+        # If the common strings leave nothing, the page is a much-copied article.
+        wanted = [index for index in wanted if not is_common[index]] or wanted
+    return "\n\n".join(blocks[index].text for index in wanted)
+
+
+def _main_texts(pages: Sequence[bytes], templates: Sequence[pa.ListArray], run_tokens: int) -> Iterator[str]:
+    """The main text of some pages, given the common and the pervasive strings of each."""
+    blocks = list(map(_blocks, pages))
+    tokens = tokenize(list(map(_stream, blocks)), BETWEEN_BLANKS)
+    runs = ngrams(tokens.hashes, tokens.bounds, run_tokens)
+    offsets = offsets_of([block.text.count(" ") + 1 + _MARKS_PER_BLOCK for own in blocks for block in own])
+    page_ends = offsets_of(list(map(len, blocks)))[1:]
+    verdicts = (np.split(_is_template(runs, offsets, strings, run_tokens), page_ends) for strings in templates)
+    return map(_main_text, blocks, *verdicts)
 
 
 def extract_main_text(
@@ -161,8 +170,11 @@ def extract_main_text(
 
     @F.arrow_udf("string")
     def main_text(html: pa.Array, common: pa.Array, pervasive: pa.Array) -> pa.Array:
-        rows = zip(html.to_pylist(), common, pervasive)
-        return pa.array([_main_text(*row, rule.run_tokens) for row in rows], pa.string())
+        texts: list[str] = []
+        for part in in_slices(html.to_pylist()):
+            strings = [column.slice(len(texts), len(part)) for column in (common, pervasive)]
+            texts += _main_texts(part, strings, rule.run_tokens)
+        return pa.array(texts, pa.string())
 
     templates = learn_templates(pages, rule) if templates is None else templates
     by_host = templates.select(F.col("host").alias("_host"), F.struct("common", "pervasive").alias("_template"))

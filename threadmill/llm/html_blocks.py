@@ -25,6 +25,9 @@ _FURNITURE_WORDS = frozenset(
     "navbar navigation newsletter notice pager pagination popup promo related replies reply share sharing "
     "sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+# Any other element, without these attributes, simply stays in the region in which it opens.
+_TELLING_ELEMENTS = _FURNITURE | {"article", "form", "main"}
+_TELLING_ATTRIBUTE = re.compile("class|hidden|id|itemprop|role|style", re.IGNORECASE)
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -58,6 +61,8 @@ class _Open(NamedTuple):
 
 def _describe(name: str, written: str, outer: int) -> tuple[str, int]:
     """The label and the region of an element with the ``written`` attributes that opens in the ``outer`` region."""
+    if name not in _TELLING_ELEMENTS and not _TELLING_ATTRIBUTE.search(written):
+        return name, outer
     attributes = {key: "".join(values) for key, *values in _ATTRIBUTE.findall(written.lower())}
     label = ".".join([name, *attributes.get("class", "").split()])
     names = " ".join(attributes.get(key, "") for key in ("class", "id", "role"))
@@ -78,6 +83,11 @@ def _describe(name: str, written: str, outer: int) -> tuple[str, int]:
     return label, FORM if name == "form" else outer
 
 
+def _collapse(text: str) -> str:
+    """One space for each run of white space. Most texts have no other, and need not be taken apart."""
+    return text.strip() if text.isprintable() and "  " not in text else " ".join(text.split())
+
+
 class _Reader:
     """Follows the open elements of a page, forgiving missing and stray end tags as browsers do."""
 
@@ -95,7 +105,9 @@ class _Reader:
             self._link_chars += len(self._pieces[-1].strip()) if self._depths["a"] else 0
 
     def end_block(self) -> None:
-        if self._pieces and (text := " ".join("".join(self._pieces).split())):
+        if not self._pieces:
+            return
+        if text := _collapse("".join(self._pieces)):
             element = self._open[self._open[-1].block]
             self.blocks.append(Block(text, element.label, element.region, 2 * self._link_chars > len(text)))
         self._pieces, self._link_chars = [], 0
