@@ -54,6 +54,7 @@ def test_edges_overlaps_a_hot_passage_and_odd_rows_match_brute_force(spark, keep
         (14, prose("long", 40_000)[-300:]),
         *((100 + index, f"{prose(index + 100, 30)} {passage} {prose(index + 500, 30)}") for index in range(60)),
         *((200 + index, prose("copied", 80)) for index in range(300)),
+        *[(15, prose("long and repeated", 12_000))] * 4,
         *odd_rows(),
     ]
     rule = RepeatRule(keep_first=keep_first, max_anchor_bytes=3_000)

@@ -72,9 +72,9 @@ def _lowest_in_reach(hashes: np.ndarray, reach: int) -> np.ndarray:
 def _cut_stretches(texts: list[bytes], window: int, anchor_bytes: int) -> Iterator[np.ndarray]:
     """The stretches of ``texts`` as columns: text, start, number of windows, anchor, occurrences of the anchor."""
     data, offsets = b"".join(texts), offsets_of([len(text) for text in texts])
-    borders = np.union1d(offsets, offsets - window + 1)
-    for base in range(0, len(data) - window + 1, _WINDOWS_AT_ONCE):
-        hashes = _gram_hashes(data[base : base + _WINDOWS_AT_ONCE + window - 1], anchor_bytes)
+    borders, base = np.union1d(offsets, offsets - window + 1), 0
+    while base + window <= len(data):
+        hashes = _gram_hashes(data[base : base + _WINDOWS_AT_ONCE + 2 * window], anchor_bytes)
         chosen = _lowest_in_reach(hashes, window - anchor_bytes + 1)
         is_cut = np.ones(len(chosen) + 1, bool)
         is_cut[1:-1] = chosen[1:] != chosen[:-1]
@@ -89,11 +89,17 @@ def _cut_stretches(texts: list[bytes], window: int, anchor_bytes: int) -> Iterat
         kinds = np.stack([owners, anchors, starts // _MAX_STRETCH_WINDOWS])
         heads = np.flatnonzero(np.diff(kinds, prepend=-1).any(axis=0))
         joined = np.add.reduceat(windows, heads)
-        yield np.stack([owners[heads], starts[heads], joined, anchors[heads], np.diff(heads, append=len(owners))])
+        found = np.stack([owners[heads], starts[heads], joined, anchors[heads], np.diff(heads, append=len(owners))])
+
+        # A stretch that may go on is left to the next turn, so that a text is cut alike wherever it lies in a batch.
+        base += len(chosen)
+        may_go_on = (offsets[owners[heads]] + starts[heads] + joined == base) & (base + window <= len(data))
+        base -= joined[may_go_on].sum()
+        yield found[:, ~may_go_on]
 
 
 def _contested_stretches(texts: DataFrame, window: int, anchor_bytes: int, area: Location) -> DataFrame:
-    """For each text, the list of its ``stretches`` whose anchor occurs more than once."""
+    """For each text, those ``stretches`` whose anchor occurs more than once, and how many ``rows`` hold it."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -107,8 +113,9 @@ def _contested_stretches(texts: DataFrame, window: int, anchor_bytes: int, area:
         stretches = store(texts.mapInArrow(cut, schema), scratch)
         counted = stretches.groupBy("anchor").agg(F.sum("occurrences").alias("total"))
         contested = stretches.join(store(counted.where("total > 1").select("anchor"), scratch), "anchor", "left_semi")
-        stretch = F.struct("start", "windows", "anchor", "occurrences")
-        return store(contested.groupBy(*_PLACE).agg(F.collect_list(stretch).alias("stretches")), area)
+        own = F.collect_set(F.struct("start", "windows", "anchor", "occurrences"))
+        lists = contested.groupBy(*_PLACE).agg(own.alias("stretches"), (F.count("*") / F.size(own)).alias("rows"))
+        return store(lists, area)
 
 
 def _match(pieces: list[bytes], rule: RepeatRule) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -148,11 +155,13 @@ def _repeated_ranges(texts: DataFrame, rule: RepeatRule, anchor_bytes: int, area
     begin = F.col("offset") + F.col("start")
 
     wanted = KeySet(lists.select(*_PLACE)).keep(texts).dropDuplicates(_PLACE)
-    stretches = wanted.join(lists, _PLACE).select(*_PLACE, "bytes", F.inline("stretches"))
+    stretches = wanted.join(lists, _PLACE).select(*_PLACE, "bytes", "rows", F.inline("stretches"))
     content = F.substring("bytes", (F.col("start") + 1).cast("int"), length.cast("int"))
-    distinct = stretches.select("anchor", content.alias("bytes"), KEY, begin.alias("offset"), "occurrences")
+    distinct = stretches.select("anchor", content.alias("bytes"), KEY, begin.alias("offset"), "occurrences", "rows")
     distinct = distinct.groupBy("anchor", "bytes").agg(
-        F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("copies"), F.max("occurrences").alias("occurrences")
+        F.min(F.struct(*_PLACE)).alias("first"),
+        F.sum("rows").alias("copies"),
+        F.max("occurrences").alias("occurrences"),
     )
     pieces = store(distinct.select("first.*", "*", F.length("bytes").alias("size")).drop("first"), area)
 
