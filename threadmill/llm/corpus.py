@@ -11,6 +11,8 @@ from threadmill.storage import Location, spool
 KEY = "_document"
 
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# The JVM and every Python worker hold on to buffers for a few times the largest batch that they have seen.
+_SMALL_ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 
 def whole_text(column: str = "text") -> Column:
@@ -43,7 +45,7 @@ def store(rows: DataFrame, area: Location | None = None) -> DataFrame:
     In a join of stored tables both sides come straight from a shuffle, which is what adaptive execution needs in
     order to split the partition of a hot key. Aggregates are therefore stored before they are joined back.
     """
-    with using_settings(rows.sparkSession, _DROP_SHUFFLE_FILES):
+    with using_settings(rows.sparkSession, _DROP_SHUFFLE_FILES | _SMALL_ARROW_BATCHES):
         return spool(rows, area)
 
 
