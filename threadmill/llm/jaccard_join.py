@@ -1,13 +1,14 @@
 """A self-join of documents on the Jaccard similarity of their word n-grams. ``minhash`` tells how it runs."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.llm.corpus import KEY, annotate, beside_rows, document_key, store, text_bytes
-from threadmill.llm.minhash import MinHashJoin, Similarity
+from threadmill.llm.minhash import MinHashJoin
+from threadmill.llm.similarity import Similarity
 from threadmill.llm.tokens import Ngrams, lower_words, padded_ngrams
 from threadmill.storage import work_area
 
@@ -23,13 +24,11 @@ class NgramSimilarity(Similarity):
         return padded_ngrams(words.hashes, words.bounds, self.words)
 
 
-def _texts(docs: DataFrame) -> DataFrame:
-    return docs.select(document_key(), text_bytes()).toDF("key", "bytes")
-
-
-def _classes(docs: DataFrame, similarity: NgramSimilarity) -> DataFrame:
+def _join(docs: DataFrame, similarity: NgramSimilarity, result: Callable[[MinHashJoin], DataFrame]) -> DataFrame:
+    """One ``result`` of the join, stored so that it outlasts the join's work area."""
+    texts = docs.select(document_key(), text_bytes()).toDF("key", "bytes")
     with work_area(docs.sparkSession) as area:
-        return store(MinHashJoin(_texts(docs), similarity, area).classes().withColumnRenamed("key", KEY))
+        return store(result(MinHashJoin(texts, similarity, area)).withColumnRenamed("key", KEY))
 
 
 def similar_pairs(docs: DataFrame, similarity: NgramSimilarity = NgramSimilarity()) -> DataFrame:
@@ -37,9 +36,8 @@ def similar_pairs(docs: DataFrame, similarity: NgramSimilarity = NgramSimilarity
 
     A text is named by its first document, the ``copy_of`` of ``link_similar``, which also tells how odd rows fare.
     """
-    with work_area(docs.sparkSession) as area:
-        pairs = MinHashJoin(_texts(docs), similarity, area).pairs()
-        return store(pairs.select("left.doc_id", "right.doc_id", "jaccard").toDF("left_id", "right_id", "jaccard"))
+    pairs = _join(docs, similarity, MinHashJoin.pairs)
+    return pairs.select("left.doc_id", "right.doc_id", "jaccard").toDF("left_id", "right_id", "jaccard")
 
 
 def link_similar(docs: DataFrame, similarity: NgramSimilarity = NgramSimilarity()) -> DataFrame:
@@ -53,7 +51,7 @@ def link_similar(docs: DataFrame, similarity: NgramSimilarity = NgramSimilarity(
     without words to nothing else; null is empty. A null ``doc_id`` is the lowest. Repeated rows count as links of each
     other and get the same result. Result columns replace input columns of their name; an empty corpus stays empty.
     """
-    linked = _classes(docs, similarity).select(
+    linked = _join(docs, similarity, MinHashJoin.classes).select(
         KEY,
         F.col("root.doc_id").alias("class_id"),
         "n_links",
@@ -66,5 +64,5 @@ def link_similar(docs: DataFrame, similarity: NgramSimilarity = NgramSimilarity(
 
 def drop_near_duplicates(docs: DataFrame, similarity: NgramSimilarity = NgramSimilarity()) -> DataFrame:
     """One unchanged row for each class of ``link_similar``: that with the lowest ``doc_id``, once if it repeats."""
-    others = _classes(docs, similarity).where(F.col(KEY) != F.col("root"))
+    others = _join(docs, similarity, MinHashJoin.roots).where(F.col(KEY) != F.col("root"))
     return beside_rows(docs, document_key()).join(others, KEY, "left_anti").dropDuplicates([KEY]).select("row.*")

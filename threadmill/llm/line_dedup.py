@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from threadmill.functions.values import let
 from threadmill.llm.arrays import offsets_of
 from threadmill.llm.corpus import KEY, annotate, document_key, store, whole_text
-from threadmill.llm.minhash import MinHashJoin, Similarity
+from threadmill.llm.minhash import MinHashJoin
+from threadmill.llm.similarity import Similarity
 from threadmill.llm.tokens import Ngrams, padded_ngrams
 from threadmill.storage import work_area
 
@@ -48,7 +49,7 @@ def repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity(
     )
     removal = F.struct("key.line_no", *(F.col("root")[name].alias(f"kept_{name}") for name in ("doc_id", "line_no")))
     with work_area(docs.sparkSession) as area:
-        later = MinHashJoin(lines, similarity, area).classes().where(F.col("key") != F.col("root"))
+        later = MinHashJoin(lines, similarity, area).roots().where(F.col("key") != F.col("root"))
         by_document = later.groupBy(F.col("key").dropFields("line_no").alias(KEY))
         return store(by_document.agg(F.sort_array(F.collect_list(removal)).alias("removed")))
 

@@ -2,16 +2,16 @@
 
 1. Every text gets a signature with enough bands to reach the wanted recall. Identical texts collapse into the first
    of them, their *original*, so a text with a billion copies is compared once.
-2. Originals are shuffled on their band hashes. A bucket that is too large for one task is cut into blocks, and each
-   pair of blocks is a *tile* of its own.
+2. Originals are shuffled on their band hashes, and each bucket is a *tile*. One that is too large for a task is thinned
+   out by ``crowds`` and cut into blocks, with a tile for each pair of blocks that may still hold an unknown link.
 3. A tile verifies its candidates on their full shingle sets. A pair is handled only in the first band that it agrees
    in, so it is counted exactly once and pairs never need to be shuffled.
 """
 
 import hashlib
-from abc import ABC, abstractmethod
+import math
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.llm.arrays import as_lists, expand, in_slices, mix, offsets_of, per_text
-from threadmill.llm.banding import Banding
 from threadmill.llm.components import connected_components, follow
 from threadmill.llm.corpus import store, with_fields
+from threadmill.llm.crowds import BUCKET, Crowds, thin_out
+from threadmill.llm.similarity import Similarity
 from threadmill.llm.tokens import Ngrams
 from threadmill.operators.keys import KeySet
 from threadmill.storage import Location
@@ -30,29 +31,6 @@ _SLICE_BYTES = 1 << 17
 _BITSET_WORDS_AT_ONCE = 1 << 16
 
 
-@dataclass(frozen=True)
-class Similarity(ABC):
-    """Texts are linked if their sets of shingles have a Jaccard similarity of ``threshold`` or more.
-
-    Bands and rows are chosen, within ``max_hashes``, to find a pair right at the threshold with the chance ``recall``;
-    closer pairs are safer. ``block_texts`` and ``block_bytes`` bound half a tile and have no effect on the result.
-    """
-
-    threshold: float = 0.8
-    recall: float = 0.9999
-    max_hashes: int = 192
-    block_texts: int = 512
-    block_bytes: int = 2 << 20
-
-    @property
-    def banding(self) -> Banding:
-        return Banding.sharpest(self.threshold, self.recall, self.max_hashes)
-
-    @abstractmethod
-    def shingles(self, texts: Sequence[bytes]) -> Ngrams:
-        """All shingles of ``texts``."""
-
-
 def _sign(texts: Sequence[bytes], similarity: Similarity) -> pa.Array:
     """A digest of each text, and one hash per band unless it has no shingles."""
     shingles, (bands, rows) = similarity.shingles(texts), similarity.banding
@@ -103,13 +81,16 @@ def _jaccard(shingles: Ngrams, tiles: np.ndarray, left: np.ndarray, right: np.nd
 
 
 def _new_pairs(tiles: pa.RecordBatch, seats: pa.StructArray, tile: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of ``seats`` that their ``tile`` answers for: those across its blocks that no earlier band has."""
+    """The pairs of ``seats`` that their ``tile`` answers for: across its blocks, in no circle or earlier band."""
     band, is_low = tiles["band"].to_numpy()[tile], seats.field("block").to_numpy() == tiles["low"].to_numpy()[tile]
     bounds = np.searchsorted(tile, np.arange(len(tiles) + 1))
     across = np.where(is_low, (bounds[:-1] + np.bincount(tile[is_low], minlength=len(tiles)))[tile], bounds[tile + 1])
     first_partner = np.where(np.equal(tiles["low"], tiles["high"])[tile], np.arange(len(tile)) + 1, across)
     left, step = expand(bounds[tile + 1] - first_partner)
     right = first_partner[left] + step
+    circle = seats.field("circle").fill_null(0).to_numpy()
+    is_open = (circle[left] == 0) | (circle[left] != circle[right])
+    left, right = left[is_open], right[is_open]
     for earlier, hashes in enumerate(seats.field("bands").flatten().to_numpy().reshape(len(tile), -1).T):
         is_new = (band[left] <= earlier) | (hashes[left] != hashes[right])
         left, right = left[is_new], right[is_new]
@@ -173,7 +154,8 @@ class MinHashJoin:
 
     def pairs(self) -> DataFrame:
         """Every linked pair of originals once: the keys ``left`` and ``right``, in this order, and ``jaccard``."""
-        links = self._from_tiles(_list_links, f"left {self._key_type}, right {self._key_type}, jaccard double")
+        schema = f"left {self._key_type}, right {self._key_type}, jaccard double"
+        links = self._from_tiles(self._crowds(closeness=math.inf), _list_links, schema)
         return links.withColumns({"left": F.least("left", "right"), "right": F.greatest("left", "right")})
 
     def classes(self) -> DataFrame:
@@ -181,10 +163,22 @@ class MinHashJoin:
 
         That is the lowest key that a chain of links leads to. Tiles pass on only spanning trees of their links.
         """
+        return self._classes(self._crowds(closeness=(1 + self._similarity.threshold) / 2))
+
+    def roots(self) -> DataFrame:
+        """Only ``key`` and ``root`` of ``classes``. With no links to count, a circle takes in all that link to it."""
+        return self._classes(self._crowds(closeness=self._similarity.threshold)).select("key", "root")
+
+    def _classes(self, crowds: Crowds) -> DataFrame:
+        text = ["digest", "original", "copies"]
         schema = f"digest binary, original {self._key_type}, copies long, links long, root {self._key_type}"
-        tallies = store(self._from_tiles(_tally_links, schema), self._area)
+        encircled = crowds.circles.join(self._candidates.select(*text), "original")
+        circles = encircled.groupBy("circle").agg(F.sum("copies").alias("members"), F.min("original").alias("root"))
+        encircled = encircled.join(store(circles, self._area), "circle")
+        in_circles = encircled.select(*text, F.col("members") - F.col("copies"), "root")
+        tallies = store(self._from_tiles(crowds, _tally_links, schema).union(in_circles), self._area)
+
         roots = connected_components(tallies.select("original", "root"), self._area)
-        text = ["digest", "original", "copies"]
         copied = self._originals.where("copies > 1").select(*text, F.lit(0))
         n_links = F.sum("links") + F.col("copies") - 1
         grouped = tallies.drop("root").union(copied).groupBy(*text).agg(n_links.alias("n_links"))
@@ -192,40 +186,47 @@ class MinHashJoin:
         members = KeySet(grouped.select("digest")).keep(self._signed).join(grouped, "digest")
         return members.select("key", "original", "n_links", "root").distinct()
 
-    def _seats(self) -> DataFrame:
+    def _shared_buckets(self) -> DataFrame:
         """For each original that shares a bucket, the list of those ``buckets``."""
-        entries = self._originals.select("original", "size", F.posexplode("bands").alias("band", "bucket"))
+        entries = self._originals.select("original", "size", F.posexplode("bands").alias(*BUCKET))
         shared = store(entries.groupBy("bucket").count().where("count > 1").select("bucket"), self._area)
         entries = store(KeySet(shared).keep(entries), self._area)
-        by_texts, by_bytes = F.count("*") / self._similarity.block_texts, F.sum("size") / self._similarity.block_bytes
-        buckets = entries.groupBy("band", "bucket").agg(
-            F.bit_xor(F.xxhash64("original")).alias("roster"),
-            F.sum("size").alias("size"),
-            F.least(F.ceil(F.greatest(by_texts, by_bytes)), F.count("*")).alias("blocks"),
+        buckets = entries.groupBy(*BUCKET).agg(
+            F.bit_xor(F.xxhash64("original")).alias("roster"), F.count("*").alias("texts"), F.sum("size").alias("size")
         )
+        buckets = buckets.withColumn("is_crowd", self._similarity.blocks(F.col("texts"), F.col("size")) > 1)
         # A bucket with the very texts of one in an earlier band has no new pair.
-        bucket = F.struct("band", "bucket", "blocks")
+        bucket = F.struct(*BUCKET, "texts", "is_crowd")
         buckets = buckets.groupBy("roster", "size").agg(F.min(bucket).alias("first")).select("first.*")
-        seats = entries.join(store(buckets, self._area), ["band", "bucket"])
-        return store(seats.groupBy("original").agg(F.collect_list(bucket).alias("buckets")), self._area)
-
-    def _tiles(self) -> DataFrame:
-        seats = self._seats()
-        seated = KeySet(seats.select("original"))
-        texts = seated.keep(self._texts.withColumnRenamed("key", "original")).dropDuplicates(["original"])
-        seat = F.struct("block", "original", "digest", "copies", "bands", "bytes")
+        entries = entries.join(store(buckets, self._area), BUCKET)
+        return store(entries.groupBy("original").agg(F.collect_list(bucket).alias("buckets")), self._area)
+
+    @cached_property
+    def _candidates(self) -> DataFrame:
+        """The originals that share a bucket, with those ``buckets`` and their ``bytes``."""
+        buckets = self._shared_buckets()
+        wanted = KeySet(buckets.select("original"))
+        texts = wanted.keep(self._texts.withColumnRenamed("key", "original")).dropDuplicates(["original"])
+        return store(buckets.join(wanted.keep(self._originals), "original").join(texts, "original"), self._area)
+
+    def _crowds(self, closeness: float) -> Crowds:
+        crowded = self._candidates.withColumn("buckets", F.filter("buckets", lambda bucket: bucket["is_crowd"]))
+        return thin_out(crowded.where(F.size("buckets") > 0), self._similarity, closeness, self._area)
+
+    def _tiles(self, crowds: Crowds) -> DataFrame:
+        in_one_block = self._candidates.select("original", F.inline("buckets")).where(~F.col("is_crowd"))
+        seats = crowds.seats.union(in_one_block.select("original", *BUCKET, F.lit(0), F.lit(1)))
+        seat = F.struct("block", "original", "digest", "copies", "circle", "bands", "bytes")
         return (
-            seats.join(seated.keep(self._originals), "original")
-            .join(texts, "original")
-            .select("*", F.inline("buckets"))
-            .withColumn("block", F.pmod(F.xxhash64("original"), "blocks"))
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            self._candidates.join(crowds.circles.withColumn("circle", F.xxhash64("circle")), "original", "left")
+            .join(seats, "original")
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
             .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-            .groupBy("bucket", "band", "low", "high")
+            .groupBy(*BUCKET, "low", "high")
             .agg(F.sort_array(F.collect_list(seat)).alias("seats"), (F.sum("size") + F.count("*") ** 2).alias("work"))
         )
 
-    def _from_tiles(self, report: Callable[..., dict], schema: str) -> DataFrame:
+    def _from_tiles(self, crowds: Crowds, report: Callable[..., dict], schema: str) -> DataFrame:
         """Verify every tile, and gather the columns that ``report`` makes of the result of ``_verify``."""
         similarity = self._similarity
 
@@ -235,4 +236,4 @@ class MinHashJoin:
                 for rows in in_slices(range(len(work)), _SLICE_BYTES, work.__getitem__):
                     yield pa.record_batch(report(*_verify(batch.slice(rows[0], len(rows)), similarity)))
 
-        return self._tiles().mapInArrow(verify, schema)
+        return self._tiles(crowds).mapInArrow(verify, schema)
