@@ -156,6 +156,28 @@ def test_a_recorded_delivery_is_not_appended_again(database, table_name, rows):
     assert database.read(table_name, "id").count() == 2
 
 
+@pytest.mark.parametrize("delivery_id", [None, "7"])
+def test_an_append_stopped_between_chunks_is_finished_by_its_rerun(
+    database, table_name, rows, monkeypatch, delivery_id
+):
+    database, copy_rows = replace(database, chunk_rows=8, max_connections=2), _Connection.copy_rows
+    values = [("a", n // 2, None) for n in range(24)]
+
+    def copy_only_once(*arguments):
+        copy_rows(*arguments)
+        patch.setattr(_Connection, "copy_rows", stop)
+
+    database.append(rows(), table_name)
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(_Connection, "copy_rows", copy_only_once)
+        database.append(rows(*values), table_name, delivery_id)
+    assert 0 < database.read(table_name, "id").count() < len(values)
+    database.append(rows(*reversed(values)).repartition(3), table_name, delivery_id)
+    assert rows_of(database.read(table_name, "id")) == bag(*values)
+    database.append(rows(*values), table_name, delivery_id)
+    assert rows_of(database.read(table_name, "id")) == bag(*values * (1 if delivery_id else 2))
+
+
 def test_a_load_doubled_by_a_repeated_task_is_done_over(database, table_name, rows, monkeypatch):
     write, loads = Database._write, []
 
@@ -234,6 +256,30 @@ def test_a_catalog_upsert_never_goes_back_to_an_older_version(spark, rows):
     assert stored.read().count() == 20_001 and spark.read.parquet(superseded).count() == 20_000
 
 
+def test_a_view_shows_one_commit_of_a_partitioned_table(spark, path, rows):
+    stored, view = VersionedTable(spark, path, partition_by="site"), scratch_catalog_table(spark, "current")
+    stored.replace(rows())
+    view.point_at(stored)
+    staying = [("007", 1, 1), ("a=/ ü%'", 1, 1), (None, 1, 1)]
+    stored.replace(rows(*staying, ("c", 1, 1)))
+    assert view.read().isEmpty()
+    view.point_at(stored)
+    stored.replace_partitions(rows(("c", 2, 2)), ["c"])
+    view.point_at(VersionedTable(spark, path))
+    assert rows_of(spark.sql(f"SELECT * FROM {view.name}")) == bag(*staying, ("c", 2, 2))
+
+
+def test_a_view_of_a_keyed_table_applies_its_upserts(spark, path, rows):
+    stored, view = KeyedTable(spark, path, ["site", "id"]), scratch_catalog_table(spark, "current")
+    stored.upsert(rows(("a", 1, 1), ("a", 2, 1), ("b", 1, 1)))
+    stored.upsert(rows(("a", 1, 2), ("a", 2, None)), remove_if=F.isnull("value"))
+    stored.upsert(rows(("a", 1, 3)))
+    view.point_at(stored)
+    assert rows_of(view.read()) == bag(("a", 1, 3), ("b", 1, 1))
+    with pytest.raises(ValueError, match="keys"):
+        view.point_at(VersionedTable(spark, path))
+
+
 def test_a_lost_connection_is_not_taken_for_a_missing_table(database):
     with database._connect() as connection:
         assert not connection.has_table("absent")

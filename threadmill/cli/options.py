@@ -69,12 +69,13 @@ def database(command: ArgumentParser) -> None:
     command.add_argument("--user", help=f"the password is taken from {PASSWORD_VARIABLE}")
     command.add_argument("--table", required=True)
     command.add_argument("--connections", type=int, default=Database.max_connections)
+    command.add_argument("--chunk-rows", type=int, default=Database.chunk_rows, help="rows appended per transaction")
     command.add_argument("--jdbc-option", action="append", default=[], type=name_and_value, metavar="NAME=VALUE")
 
 
 def database_from(spark: SparkSession, args: Namespace) -> Database:
-    password = os.environ.get(PASSWORD_VARIABLE)
-    return Database(spark, args.jdbc_url, args.user, password, args.connections, dict(args.jdbc_option))
+    password, jdbc_options = os.environ.get(PASSWORD_VARIABLE), dict(args.jdbc_option)
+    return Database(spark, args.jdbc_url, args.user, password, args.connections, jdbc_options, args.chunk_rows)
 
 
 def catalog_table(command: ArgumentParser) -> None:

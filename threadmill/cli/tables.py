@@ -17,6 +17,7 @@ from threadmill.operators.views import register_views
 from threadmill.plans import all_plans
 from threadmill.rules import MetricRules
 from threadmill.schemas import POST_KEY
+from threadmill.sinks.tables import KeyedTable, VersionedTable
 from threadmill.sources.tables import read_table, read_tables
 
 
@@ -83,6 +84,17 @@ def profile_history(spark: SparkSession, args: Namespace) -> None:
     ProfileHistory(spark, args.output).refresh(read_table(spark, args.tables, "user_feed"))
 
 
+def expose(spark: SparkSession, args: Namespace) -> None:
+    """Point a catalog view at the current rows of a Parquet table that another command has written."""
+    stored = KeyedTable(spark, args.path, args.keys) if args.keys else VersionedTable(spark, args.path)
+    options.catalog_table_from(spark, args).point_at(stored)
+
+
+def _stored_table(command: ArgumentParser) -> None:
+    command.add_argument("path", help="the table's folder, which holds commits/ and data/")
+    command.add_argument("--keys", nargs="+", metavar="COLUMN", help="the key of a table that takes upserts")
+
+
 def _plan_name(command: ArgumentParser) -> None:
     command.add_argument("name", choices=sorted(all_plans()), metavar="NAME", help="one of: %(choices)s")
 
@@ -115,4 +127,5 @@ COMMANDS = {
     "refresh": (refresh, options.tables, options.output, options.window),
     "merge-posts": (merge_posts, options.tables, options.output),
     "profile-history": (profile_history, options.tables, options.output),
+    "expose": (expose, _stored_table, options.catalog_table),
 }

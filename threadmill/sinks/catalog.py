@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from threadmill.operators.keys import latest
+from threadmill.sinks.tables import CHANGE_MARKS, Commit, KeyedTable, VersionedTable, partition_value
 from threadmill.storage import Location
 
 _COMPACT_BYTES = "threadmill.compact_bytes"
+# How Spark names the folder of a partition whose value is null.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def _name(identifier: str) -> str:
@@ -21,6 +24,10 @@ def _text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _digest(text: str) -> str:
+    return uuid.uuid5(uuid.NAMESPACE_URL, text).hex
+
+
 @dataclass(frozen=True)
 class CatalogTable:
     """A catalog table. A missing database is created at ``database_location``, by default in the warehouse."""
@@ -76,11 +83,57 @@ class CatalogTable:
                 size = folder.size()
             spark.sql(f"ALTER TABLE {versions} SET TBLPROPERTIES ('{_COMPACT_BYTES}' = {size})")
 
+    def point_at(self, stored: VersionedTable) -> None:
+        """Make this name a view of the newest commit of ``stored``, so that plain SQL can read it. No row is copied.
+
+        The view changes in one step, and stays at that commit until it is pointed again.
+        """
+        columns, head = ", ".join(map(_name, stored.columns())), stored.head()
+        if head.change_folders and not isinstance(stored, KeyedTable):
+            raise ValueError(f"{stored.path} has upserts and can be read only with its keys")
+        files = self._register_folders(Location(self.spark, stored.path).absolute() / "data", head)
+
+        def rows_in(folders: Sequence[str]) -> str:
+            listed = ", ".join(_text(_digest(folder)) for folder in folders) or "NULL"
+            return f"(SELECT * FROM {files} WHERE _folder IN ({listed}))"
+
+        query = f"SELECT {columns} FROM {rows_in(head.folders)}"
+        if head.change_folders:
+            keys, changes = ", ".join(map(_name, stored.keys)), rows_in(head.change_folders)
+            newest = f"SELECT max_by(struct({columns}, _gone), _version) AS newest FROM {changes} GROUP BY {keys}"
+            query += (
+                f" LEFT ANTI JOIN {changes} USING ({keys}) "
+                f"UNION ALL SELECT {columns} FROM (SELECT newest.* FROM ({newest})) WHERE NOT _gone"
+            )
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {query}")
+
     def unused_folders(self) -> list[str]:
         """Folders that upserts have superseded or never finished, for the storage's retention job to clear."""
         used = self._versions._folder().name
         return [folder.uri for folder in self._database_folder().glob(f"{self.table}.*") if folder.name != used]
 
+    def _register_folders(self, data: Location, head: Commit) -> str:
+        """The name of an external table that has each folder of a commit as a partition, known by its ``_folder``."""
+        self._create_database()
+        folders = [*head.folders, *head.change_folders]
+        split_by = {_name(folder.partition("/")[2].partition("=")[0]) for folder in folders if "/" in folder}
+        columns = StructType([*StructType.fromJson(head.schema), *CHANGE_MARKS]).toNullable().toDDL()
+        layout = (
+            f"({columns}, _folder string) USING parquet "
+            f"PARTITIONED BY ({', '.join(['_folder', *split_by])}) LOCATION {_text(data.uri)}"
+        )
+        files = replace(self, table=f"{self.table}_files_{_digest(layout)[:12]}").name
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {files} {layout}")
+
+        def partition(folder: str) -> str:
+            value = "NULL" if partition_value(folder) == _NULL_PARTITION else _text(partition_value(folder))
+            values = [f"_folder = {_text(_digest(folder))}", *(f"{column} = {value}" for column in split_by)]
+            return f"PARTITION ({', '.join(values)}) LOCATION {_text((data / folder).uri)}"
+
+        if folders:
+            self.spark.sql(f"ALTER TABLE {files} ADD IF NOT EXISTS {' '.join(map(partition, folders))}")
+        return files
+
     def _create_view_of_newest(self, rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> None:
         self._create_database()
         self.spark.sql(

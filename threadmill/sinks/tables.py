@@ -23,7 +23,7 @@ from threadmill.storage import Location, escape_glob
 Notes = Mapping[str, Any]
 
 # What an upsert adds to its rows: whether the key is removed, and the version of the table that it changed.
-_CHANGE_MARKS = (StructField("_gone", BooleanType()), StructField("_version", LongType()))
+CHANGE_MARKS = (StructField("_gone", BooleanType()), StructField("_version", LongType()))
 _SLOT = StructField("_slot", IntegerType())
 _SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
 
@@ -39,13 +39,13 @@ class Commit:
     notes: Notes = field(default_factory=dict)
 
 
-def _partition_value(folder: str) -> str:
+def partition_value(folder: str) -> str:
     return unquote(folder.rpartition("=")[2])
 
 
 def _other_partitions(head: Commit, values: Collection) -> list[str]:
     left_out = set(map(str, values))
-    return [folder for folder in head.folders if _partition_value(folder) not in left_out]
+    return [folder for folder in head.folders if partition_value(folder) not in left_out]
 
 
 class VersionedTable:
@@ -110,7 +110,7 @@ class VersionedTable:
     def replace_partitions(self, rows: DataFrame, values: Collection, notes: Notes | None = None) -> None:
         """Replace the partitions with these ``values`` by ``rows``. One that gets no rows becomes empty."""
         head, written = self.head(), self._write(rows)
-        kept = _other_partitions(head, [*values, *map(_partition_value, written)])
+        kept = _other_partitions(head, [*values, *map(partition_value, written)])
         self._commit(head, rows, notes, folders=kept + written)
 
     def compact(self) -> None:
@@ -227,7 +227,7 @@ class KeyedTable(VersionedTable):
         return rows.repartitionByRange(key_slot(self.cluster_by), *self.keys)
 
     def _changes(self, folders: Sequence[str], only: KeySet | None = None) -> DataFrame:
-        return self._scan(folders, StructType([*self._schema(self.head()), *_CHANGE_MARKS]), only)
+        return self._scan(folders, StructType([*self._schema(self.head()), *CHANGE_MARKS]), only)
 
     def _merge_changes(self) -> None:
         head = self.head()

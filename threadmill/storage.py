@@ -49,6 +49,10 @@ class Location:
     def parent(self) -> "Location":
         return Location(self.spark, self.uri.rpartition("/")[0])
 
+    def absolute(self) -> "Location":
+        """The same place, named so that it means the same to any process."""
+        return Location(self.spark, self._fs.makeQualified(self._path).toString())
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
