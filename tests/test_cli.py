@@ -183,6 +183,14 @@ def test_snapshot_and_backfill_share_a_table(spark, run, tables, path):
     )
 
 
+def test_expose_shows_a_rerun_snapshot_once(spark, run, tables, path, table_name):
+    for _ in range(2):
+        run("snapshot", *tables, "--output", path, *RULE_OPTIONS)
+    run("expose", path, "--database", table_name, "--table", "snapshots")
+    shown = rows_of(spark.table(f"{table_name}.snapshots"), "run_date", "user_id")
+    assert shown == bag((date(2024, 6, 1), 1), (date(2024, 6, 1), 2))
+
+
 def test_upsert(run, tables, database, table_name, to_database):
     run("upsert", *tables, *to_database, *RULE_OPTIONS, "--seen-since", "2024-05-01")
     assert rows_of(database.read(table_name, "user_id"), "user_id", "total_posts") == bag((1, 1))
