@@ -15,7 +15,7 @@ def follow(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:
     return rows.join(step, column, "left").withColumn(column, F.coalesce("_next", column)).select(*rows.columns)
 
 
-def _compress(parents: DataFrame, area: Location) -> DataFrame:
+def compress_paths(parents: DataFrame, area: Location) -> DataFrame:
     """Point every node of a forest straight at its root. Each pass shortens all paths by a constant factor."""
     while True:
         jumped = parents
@@ -43,7 +43,7 @@ def connected_components(links: DataFrame, area: Location) -> DataFrame:
     roots = edges.toDF("node", "root").limit(0)
     while not edges.isEmpty():
         hooks = store(edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("root")), area)
-        parents = _compress(hooks, area)
+        parents = compress_paths(hooks, area)
         roots = follow(roots, "root", parents).unionByName(parents)
         edges = store(_ordered(follow(follow(edges, "high", parents), "low", parents)), area)
     return roots

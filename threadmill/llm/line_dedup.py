@@ -1,57 +1,66 @@
-"""Removal of lines that repeat anywhere in a corpus, exactly or nearly.
+"""Removal of lines that repeat anywhere in a corpus, exactly or nearly. Built-in Spark functions only.
 
-Lines go through the join of ``minhash`` with shingles of characters: signatures, bands, exact verification and then
-union-find over the links. The first line of each component stays.
+1. Equal lines collapse into one *node* with a MinHash signature, so a line with a billion copies is compared once.
+2. Each band of a signature names a bucket. Only lines with a copy or a shared bucket are read a second time.
+3. ``line_links`` verifies the candidates by their exact Jaccard similarity and joins them by union-find.
+4. The first line of each component stays.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.functions.values import let
-from threadmill.llm.arrays import offsets_of
+from threadmill.llm.components import follow
 from threadmill.llm.corpus import KEY, annotate, document_key, store, whole_text
-from threadmill.llm.minhash import MinHashJoin
-from threadmill.llm.similarity import Similarity
-from threadmill.llm.tokens import Ngrams, padded_ngrams
-from threadmill.storage import work_area
+from threadmill.llm.line_links import link_lines
+from threadmill.llm.line_shingles import DIGEST, LineSimilarity, sign_lines, with_digest
+from threadmill.operators.keys import KeySet
+from threadmill.storage import Location, work_area
 
 
-@dataclass(frozen=True)
-class LineSimilarity(Similarity):
-    """Shingles are runs of ``shingle_chars`` characters."""
+def _split_lines() -> Column:
+    return F.split(whole_text(), "\n")
 
-    recall: float = 0.99
-    max_hashes: int = 36
-    block_bytes: int = 1 << 19
-    shingle_chars: int = 9
 
-    def shingles(self, texts: Sequence[bytes]) -> Ngrams:
-        lines = [text.decode(errors="replace") for text in texts]
-        points = np.frombuffer("".join(lines).encode("utf-32-le"), np.uint32) + np.uint64(1)
-        return padded_ngrams(points, offsets_of([len(line) for line in lines]), self.shingle_chars)
+def _lines(docs: DataFrame) -> DataFrame:
+    """Each ``line`` that is not blank, with its digest and its ``place``."""
+    lines = docs.select(document_key(), "text").select(KEY, F.posexplode(_split_lines()).alias("line_no", "line"))
+    lines = lines.where(F.ltrim("line", F.lit(" \t\r")) != "")
+    return with_digest(lines.select(F.struct(KEY, "line_no").alias("place"), "line"))
 
 
-def _split_lines() -> Column:
-    return F.split(whole_text(), "\n")
+def _bucket_members(nodes: DataFrame, area: Location) -> DataFrame:
+    """Each ``node`` in a ``bucket`` that has several, with the sum of the sizes of its buckets as ``company``."""
+    entries = nodes.select("node", F.explode("buckets").alias("bucket"))
+    shared = store(entries.groupBy("bucket").count().where("count > 1"), area)
+    by_node = KeySet(shared.select("bucket")).keep(entries).join(shared, "bucket").groupBy("node")
+    candidates = by_node.agg(F.sum("count").alias("company"), F.collect_list("bucket").alias("buckets"))
+    return store(candidates.select("node", "company", F.explode("buckets").alias("bucket")), area)
+
+
+def _doubtful_places(lines: DataFrame, nodes: DataFrame, members: DataFrame, area: Location) -> DataFrame:
+    """The ``place`` and ``node`` of each line with a copy or a candidate. Only candidates keep their ``line``."""
+    candidates = members.select("node", F.lit(True).alias("is_candidate")).distinct()
+    doubtful = store(nodes.drop("buckets").join(candidates, "node", "left").where("is_candidate OR copies > 1"), area)
+    found = KeySet(doubtful.select(*DIGEST)).keep(lines).join(doubtful, DIGEST)
+    return store(found.select("node", "place", F.when(F.col("is_candidate"), F.col("line")).alias("line")), area)
 
 
 def repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
     """For each document that loses lines, its key and the list of those ``removed``."""
-    lines = (
-        docs.select(document_key(), "text")
-        .select(f"{KEY}.*", F.posexplode(_split_lines()).alias("line_no", "line"))
-        .where(F.ltrim("line", F.lit(" \t\r")) != "")
-        .select(F.struct("doc_id", "text_hash", "line_no").alias("key"), F.col("line").cast("binary").alias("bytes"))
-    )
-    removal = F.struct("key.line_no", *(F.col("root")[name].alias(f"kept_{name}") for name in ("doc_id", "line_no")))
+    lines = _lines(docs)
     with work_area(docs.sparkSession) as area:
-        later = MinHashJoin(lines, similarity, area).roots().where(F.col("key") != F.col("root"))
-        by_document = later.groupBy(F.col("key").dropFields("line_no").alias(KEY))
-        return store(by_document.agg(F.sort_array(F.collect_list(removal)).alias("removed")))
+        nodes = sign_lines(lines, similarity, area)
+        members = _bucket_members(nodes, area)
+        places = _doubtful_places(lines, nodes, members, area)
+        texts = store(places.select("node", "line").dropna().distinct(), area)
+
+        places = follow(places.drop("line"), "node", link_lines(members, texts, similarity, area))
+        firsts = store(places.groupBy("node").agg(F.min("place").alias("first")), area)
+        later = places.join(firsts, "node").where(F.col("place") != F.col("first"))
+        kept = F.col(f"first.{KEY}.doc_id").alias("kept_doc_id"), F.col("first.line_no").alias("kept_line_no")
+        removed = F.sort_array(F.collect_list(F.struct("place.line_no", *kept)))
+        return store(later.groupBy(F.col(f"place.{KEY}").alias(KEY)).agg(removed.alias("removed")))
 
 
 def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
