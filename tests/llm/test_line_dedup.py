@@ -1,7 +1,10 @@
+import re
+
 from tests.helpers import bag, rows_of
 from tests.llm.corpora import by_id, corpus, edited, first_connected, grams, odd_rows, prose, similar_sets, stored_rows
 from threadmill.llm import plans
 from threadmill.llm.line_dedup import LineSimilarity, dedup_lines
+from threadmill.storage import spool
 
 CERTAIN = LineSimilarity(recall=0.99999, max_hashes=96, block_texts=16)
 
@@ -52,6 +55,27 @@ def test_a_crowded_bucket_loses_no_link_when_it_is_cut_into_tiles(spark, like_la
     assert outcome(dedup_lines(corpus(spark, rows), CERTAIN)) == bag(*brute_force(rows))
 
 
+def test_lines_that_quote_one_passage_are_linked_only_where_they_are_similar(spark):
+    quoting = [f"{prose('much quoted', 60)} {prose(seed, 20)}" for seed in range(120)]
+    close = [f"{prose('much quoted', 60)} {prose(-seed, seed)}" for seed in range(1, 16)]
+    rows = list(enumerate([*quoting, *close, edited(quoting[0], 1), quoting[1]]))
+    assert outcome(dedup_lines(corpus(spark, rows), CERTAIN)) == bag(*brute_force(rows))
+
+
+def test_no_step_runs_python_on_the_executors(spark, monkeypatch, capsys):
+    def explained(rows, area):
+        rows.explain()
+        return spool(rows, area)
+
+    monkeypatch.setattr("threadmill.llm.corpus.spool", explained)
+    rows = [(1, prose("line", 80)), (2, f"{edited(prose('line', 80), 1)}\nok\nok")]
+    result = dedup_lines(corpus(spark, rows))
+    result.explain()
+    steps = capsys.readouterr().out
+    assert steps.count("Physical Plan") > 1 and not re.search("EvalPython|InArrow|InPandas", steps)
+    assert outcome(result) == bag(*brute_force(rows))
+
+
 def test_the_default_banding_finds_pairs_just_above_the_threshold(spark):
     pairs = [(prose(seed, 22), edited(prose(seed, 22), seed)) for seed in range(600)]
     similarity = [similar_sets(dict(enumerate(grams(line, 9) for line in pair))).get((0, 1), 0) for pair in pairs]
