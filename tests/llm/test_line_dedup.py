@@ -2,7 +2,7 @@ import re
 
 from tests.helpers import bag, rows_of
 from tests.llm.corpora import by_id, corpus, edited, first_connected, grams, odd_rows, prose, similar_sets, stored_rows
-from threadmill.llm import plans
+from threadmill.llm import line_links, plans
 from threadmill.llm.line_dedup import LineSimilarity, dedup_lines
 from threadmill.storage import spool
 
@@ -62,6 +62,19 @@ def test_lines_that_quote_one_passage_are_linked_only_where_they_are_similar(spa
     assert outcome(dedup_lines(corpus(spark, rows), CERTAIN)) == bag(*brute_force(rows))
 
 
+def test_the_pairs_listed_for_a_crowd_are_few_for_each_of_its_lines(spark, monkeypatch):
+    listed, linked_circles = [], line_links._linked_circles
+
+    def counted(pairs, *others):
+        listed.append(pairs.count())
+        return linked_circles(pairs, *others)
+
+    monkeypatch.setattr(line_links, "_linked_circles", counted)
+    rows = [(seed, f"{prose('much quoted', 60)} {prose(seed, 4 + seed % 9)}") for seed in range(500)]
+    assert outcome(dedup_lines(corpus(spark, rows))) == bag(*brute_force(rows))
+    assert sum(listed) < 2 * len(rows)
+
+
 def test_no_step_runs_python_on_the_executors(spark, monkeypatch, capsys):
     def explained(rows, area):
         rows.explain()
